@@ -521,3 +521,153 @@ REPORTS = {
     "calendar_columns": CALENDAR_COLUMNS,
     "business_days": BUSINESS_DAYS,
 }
+
+# Incoming lines, classified: the first reason a line fails, or NULL when accepted.
+_LINES = r"""
+WITH t AS (
+  SELECT source_file, line_no, line, regexp_replace(line, '^[ \t\n\r]+|[ \t\n\r]+$', '', 'g') AS txt
+  FROM badge_lines
+), j AS (
+  SELECT *, json_valid(txt) AS ok FROM t
+), k AS (
+  SELECT *, CASE WHEN ok THEN json_type(txt::JSON) END AS top FROM j
+), f AS (
+  SELECT *,
+    CASE WHEN top = 'OBJECT' THEN json_type(txt::JSON, '$.empId') END AS et,
+    CASE WHEN top = 'OBJECT' THEN json_type(txt::JSON, '$.loginTime') END AS lt,
+    CASE WHEN top = 'OBJECT' THEN json_type(txt::JSON, '$.logoutTime') END AS ot,
+    CASE WHEN top = 'OBJECT' THEN txt::JSON->>'$.empId' END AS emp,
+    CASE WHEN top = 'OBJECT' THEN txt::JSON->>'$.loginTime' END AS li,
+    CASE WHEN top = 'OBJECT' THEN txt::JSON->>'$.logoutTime' END AS lo
+  FROM k
+), typed AS (
+  SELECT *,
+    CASE WHEN lt IN ('BIGINT', 'UBIGINT') OR (lt = 'VARCHAR' AND regexp_full_match(li, '-?[0-9]+')) THEN try_cast(li AS BIGINT) END AS login_ms,
+    CASE WHEN ot IN ('BIGINT', 'UBIGINT') OR (ot = 'VARCHAR' AND regexp_full_match(lo, '-?[0-9]+')) THEN try_cast(lo AS BIGINT) END AS logout_ms
+  FROM f
+), classified AS (
+  SELECT source_file, line_no, line,
+    CASE WHEN NOT ok THEN 'malformed'
+         WHEN top <> 'OBJECT' THEN 'not_object'
+         WHEN et IS DISTINCT FROM 'VARCHAR' THEN 'missing_emp'
+         WHEN login_ms IS NULL OR logout_ms IS NULL THEN 'bad_time' END AS reason,
+    emp, login_ms, logout_ms
+  FROM typed
+), accepted AS (
+  SELECT source_file, line_no, emp AS emp_id, login_ms, logout_ms,
+         DATE '1970-01-01' + CAST((login_ms - (((login_ms % 86400000) + 86400000) % 86400000)) // 86400000 AS INTEGER) AS work_date
+  FROM classified WHERE reason IS NULL
+), new_days AS (
+  SELECT emp_id AS empid, CAST(sum(logout_ms - login_ms) AS BIGINT) AS workingtime,
+         CAST(30600000 - sum(logout_ms - login_ms) AS BIGINT) AS absenttime, min(login_ms) AS arrivaltime,
+         strftime(work_date, '%Y-%m-%d') AS period, work_date
+  FROM accepted GROUP BY emp_id, work_date
+), store AS (
+  SELECT DISTINCT empid, workingtime, absenttime, arrivaltime, period FROM summary_store
+)
+"""
+
+SCAN_SESSIONS = _LINES + """
+SELECT source_file, line_no, emp_id, login_ms, logout_ms, work_date FROM accepted
+"""
+
+REJECT_LINES = _LINES + """
+SELECT source_file, line_no, line, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+UPSERT_SUMMARY = _LINES + """
+SELECT empid, workingtime, absenttime, arrivaltime, period FROM store
+WHERE (empid, period) NOT IN (SELECT (empid, period) FROM new_days)
+UNION ALL
+SELECT empid, workingtime, absenttime, arrivaltime, period FROM new_days
+"""
+
+# Shared tail of the day loads: upsert the chosen day rows, then recompute the month rows
+# of the (employee, month) pairs they touch from the updated store's day rows.
+_LOAD_TAIL = """
+, updated AS (
+  SELECT empid, workingtime, absenttime, arrivaltime, period FROM store
+  WHERE (empid, period) NOT IN (SELECT (empid, period) FROM chosen)
+  UNION ALL
+  SELECT empid, workingtime, absenttime, arrivaltime, period FROM chosen
+), touched AS (
+  SELECT DISTINCT empid, strftime(work_date, '%Y') || '-' || CAST(month(work_date) AS VARCHAR) AS m FROM chosen
+), month_rows AS (
+  SELECT u.empid, CAST(sum(u.workingtime) AS BIGINT) AS workingtime, CAST(sum(u.absenttime) AS BIGINT) AS absenttime,
+         CAST(floor(quantile_cont(u.arrivaltime, 0.5)) AS BIGINT) AS arrivaltime, t.m AS period
+  FROM updated u JOIN touched t ON t.empid = u.empid
+   AND regexp_full_match(u.period, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+   AND strftime(CAST(u.period AS DATE), '%Y') || '-' || CAST(month(CAST(u.period AS DATE)) AS VARCHAR) = t.m
+  GROUP BY u.empid, t.m
+)
+SELECT * FROM updated WHERE (empid, period) NOT IN (SELECT (empid, period) FROM month_rows)
+UNION ALL
+SELECT * FROM month_rows
+"""
+
+LOAD_DAY = _LINES + """
+, chosen AS (SELECT * FROM new_days WHERE work_date = (SELECT max(work_date) FROM accepted))
+""" + _LOAD_TAIL
+
+BACKFILL_RANGE = _LINES + """
+, chosen AS (SELECT * FROM new_days)
+""" + _LOAD_TAIL
+
+SCAN_SUMMARY = """
+WITH store AS (SELECT DISTINCT empid, workingtime, absenttime, arrivaltime, period FROM summary_store)
+SELECT empid, period,
+       CASE WHEN try_cast(period AS DATE) IS NOT NULL AND regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'day' ELSE 'month' END AS grain,
+       CASE WHEN regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(period AS DATE)
+            ELSE make_date(CAST(split_part(period, '-', 1) AS INTEGER), CAST(split_part(period, '-', 2) AS INTEGER), 1) END AS period_start,
+       workingtime, absenttime, arrivaltime
+FROM store
+WHERE (regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(period AS DATE) IS NOT NULL)
+   OR regexp_full_match(period, '[0-9]{4}-(0?[1-9]|1[0-2])')
+"""
+
+REFRESH_MONTHS = """
+WITH store AS (SELECT DISTINCT empid, workingtime, absenttime, arrivaltime, period FROM summary_store)
+, days AS (
+  SELECT *, CAST(period AS DATE) AS d FROM store
+  WHERE regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(period AS DATE) IS NOT NULL
+)
+, month_rows AS (
+  SELECT empid, CAST(sum(workingtime) AS BIGINT) AS workingtime, CAST(sum(absenttime) AS BIGINT) AS absenttime,
+         CAST(floor(quantile_cont(arrivaltime, 0.5)) AS BIGINT) AS arrivaltime,
+         strftime(d, '%Y') || '-' || CAST(month(d) AS VARCHAR) AS period
+  FROM days GROUP BY empid, strftime(d, '%Y') || '-' || CAST(month(d) AS VARCHAR)
+)
+SELECT * FROM store WHERE (empid, period) NOT IN (SELECT (empid, period) FROM month_rows)
+UNION ALL
+SELECT * FROM month_rows
+"""
+
+REBUILD_SUMMARY = _DAYS + """
+SELECT emp_id, 'day' AS grain, work_date AS period_start, period, working_ms, absent_ms, arrival_ms, arrival_tod_ms,
+       CAST(1 AS BIGINT) AS days_present
+FROM days
+UNION ALL
+SELECT emp_id, 'week', date_trunc('week', work_date)::DATE, strftime(date_trunc('week', work_date)::DATE, '%G-W%V'),
+       CAST(sum(working_ms) AS BIGINT), CAST(sum(absent_ms) AS BIGINT),
+       CAST(floor(quantile_cont(arrival_ms, 0.5)) AS BIGINT), CAST(floor(quantile_cont(arrival_tod_ms, 0.5)) AS BIGINT), count(*)
+FROM days GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT emp_id, 'month', date_trunc('month', work_date)::DATE,
+       strftime(work_date, '%Y') || '-' || CAST(month(work_date) AS VARCHAR),
+       CAST(sum(working_ms) AS BIGINT), CAST(sum(absent_ms) AS BIGINT),
+       CAST(floor(quantile_cont(arrival_ms, 0.5)) AS BIGINT), CAST(floor(quantile_cont(arrival_tod_ms, 0.5)) AS BIGINT), count(*)
+FROM days GROUP BY 1, 2, 3, 4
+"""
+
+# Query name -> reference SQL for the jobs over incoming lines and the summary store.
+STORE_JOBS = {
+    "scan_sessions": SCAN_SESSIONS,
+    "reject_lines": REJECT_LINES,
+    "scan_summary": SCAN_SUMMARY,
+    "upsert_summary": UPSERT_SUMMARY,
+    "load_day": LOAD_DAY,
+    "backfill_range": BACKFILL_RANGE,
+    "resume_backfill": BACKFILL_RANGE,
+    "refresh_months": REFRESH_MONTHS,
+    "rebuild_summary": REBUILD_SUMMARY,
+}

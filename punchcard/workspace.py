@@ -60,6 +60,14 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of all direct entries (files and folders) of a folder; empty if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record completed steps)."""
     fs, hpath = _fs_and_path(spark, path)
