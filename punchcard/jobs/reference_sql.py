@@ -671,3 +671,41 @@ STORE_JOBS = {
     "refresh_months": REFRESH_MONTHS,
     "rebuild_summary": REBUILD_SUMMARY,
 }
+
+EXPORT_SESSION_FILES = _DAYS + """
+SELECT emp_id, CAST(login_ms AS VARCHAR) AS login_time, CAST(logout_ms AS VARCHAR) AS logout_time, work_date FROM sessions
+"""
+
+APPEND_MISSING_DAYS = _LINES + """
+, stored AS (
+  SELECT DISTINCT CAST(substr(source_file, 1, 10) AS DATE) AS d FROM badge_sessions
+  WHERE regexp_full_match(source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}_eventsData\\.json')
+    AND try_cast(substr(source_file, 1, 10) AS DATE) IS NOT NULL
+)
+SELECT emp_id, login_ms, logout_ms, work_date FROM accepted WHERE work_date NOT IN (SELECT d FROM stored)
+"""
+
+INGEST_BADGE_FILES = _LINES + """
+SELECT c.source_file, count(*) AS lines, count(*) FILTER (WHERE c.reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE c.reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE c.reason IS NULL AND
+         DATE '1970-01-01' + CAST((c.login_ms - (((c.login_ms % 86400000) + 86400000) % 86400000)) // 86400000 AS INTEGER)
+         < try_cast(substr(c.source_file, 1, 10) AS DATE)) AS late_sessions,
+       count(DISTINCT c.emp) FILTER (WHERE c.reason IS NULL) AS employees
+FROM classified c GROUP BY c.source_file
+"""
+
+SYNTHETIC_ROSTER = _DAYS + """
+, n AS (SELECT count(*) AS n FROM staff)
+, cal AS (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY))::DATE AS work_date FROM sessions)
+SELECT 'emp_' || CAST(31800 + i AS VARCHAR) AS emp_id, cal.work_date
+FROM n, range(1, n.n + 1) r(i), cal
+"""
+
+# Query name -> reference SQL for the file-writing jobs with a fixed answer.
+FILE_JOBS = {
+    "export_session_files": EXPORT_SESSION_FILES,
+    "append_missing_days": APPEND_MISSING_DAYS,
+    "ingest_badge_files": INGEST_BADGE_FILES,
+    "synthetic_roster": SYNTHETIC_ROSTER,
+}
