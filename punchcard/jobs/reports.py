@@ -234,3 +234,13 @@ def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Monday-to-Friday dates of the archive's calendar."""
     return cal.business_days(cal.calendar_for(spark, sessions_of(spark, tables_dir)))
+
+
+def legacy_month_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy store after loading every archived file in order and reloading the last week,
+    beside the stored summary rows."""
+    from punchcard.operators import legacy
+
+    sessions = sessions_of(spark, tables_dir)
+    replayed = legacy.legacy_replay(sessions, legacy.load_series(sessions, reload_last=7))
+    return legacy.compare_with_store(replayed, read_table(spark, tables_dir, "summary_store"))
