@@ -61,11 +61,16 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of all direct entries (files and folders) of a folder; empty if it does not exist."""
+    """Names of the visible direct entries (files and folders) of a folder.
+
+    Hidden entries (leading '.' or '_', such as checksum side files) are skipped; a
+    missing folder gives an empty list.
+    """
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return [n for n in names if not n.startswith((".", "_"))]
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
