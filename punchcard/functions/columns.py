@@ -94,11 +94,24 @@ def business_day_index(day: Column) -> Column:
     return (weeks * F.lit(5) + within).cast("bigint")
 
 
+def median_of_values(values: Column) -> Column:
+    """Floor of the exact median of an array of integers (null for an empty array).
+
+    The middle value, or for an even count the floored mean of the two middle values,
+    computed in integer arithmetic so that it is exact for every 64-bit value.
+    """
+    ordered = F.array_sort(values)
+    n = F.size(ordered)
+    lower = F.element_at(ordered, F.call_function("div", n + F.lit(1), F.lit(2)).cast("int"))
+    upper = F.element_at(ordered, (F.call_function("div", n, F.lit(2)) + F.lit(1)).cast("int"))
+    return F.when(n > 0, lower + F.call_function("div", upper - lower, F.lit(2))).cast("bigint")
+
+
 def median_floor(value: Column) -> Column:
-    """Floor of the exact median of a group (mean of the middle two for even counts).
+    """Aggregate: floor of the exact median of a group's non-null values.
 
-    `percentile` keeps the group's distinct values, so use it for groups whose size is
-    bounded by the calendar, such as one employee's days. It is exact for values below
-    2**52 in magnitude, which covers every epoch-millisecond instant and time of day.
+    The group's values are gathered into one sorted array, so use it only where the
+    group size is bounded by the calendar, such as one employee's days of a month or of
+    a trailing horizon. Organisation-wide groups use ``grouped_median_floor``.
     """
-    return F.floor(F.percentile(value, F.lit(0.5))).cast("bigint")
+    return median_of_values(F.collect_list(value))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.columns import month_label
+from punchcard.functions.columns import median_of_values, month_label
 from punchcard.policy import DEFAULT_POLICY, Policy
 from punchcard.sources.archive import file_date
 
@@ -79,7 +79,7 @@ def legacy_replay(sessions: DataFrame, loads: DataFrame, policy: Policy = DEFAUL
     running = Window.partitionBy("emp_id").orderBy("seq", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     medians = (
         adds.unionByName(asks)
-        .withColumn("median", F.floor(F.percentile(F.col("arrival"), F.lit(0.5)).over(running)).cast("bigint"))
+        .withColumn("median", median_of_values(F.collect_list("arrival").over(running)))
         .where(F.col("kind") == 1)
         .select("emp_id", F.col("seq").alias("last_seq"), "median")
     )

@@ -70,19 +70,22 @@ def synthetic_sessions(attendance: DataFrame, seed: int, policy: Policy = DEFAUL
     steps = []
     frame = attendance.select("emp_id", "work_date")
     for k in range(1, max_sessions(policy) + 1):
-        active = active & (hi + F.lit(STOP_MARGIN_MS) < close)
+        # Draws are evaluated only for steps that happen, so a spent chain never
+        # divides by an empty range.
+        frame = frame.withColumn(f"__a{k}", F.coalesce(active & (hi + F.lit(STOP_MARGIN_MS) < close), F.lit(False)))
+        live = F.col(f"__a{k}")
         login = lo + F.pmod(_draw(seed, F.col("emp_id"), F.col("work_date"), F.lit(k), F.lit("in")), hi - lo + F.lit(1))
         logout = hi + F.pmod(_draw(seed, F.col("emp_id"), F.col("work_date"), F.lit(k), F.lit("out")), close - hi + F.lit(1))
-        frame = frame.withColumn(f"__a{k}", active).withColumn(f"__i{k}", login).withColumn(f"__o{k}", logout)
+        frame = frame.withColumn(f"__i{k}", F.when(live, login)).withColumn(f"__o{k}", F.when(live, logout))
         steps.append(
             F.struct(
                 F.lit(k).alias("session_no"),
-                F.col(f"__a{k}").alias("active"),
+                live.alias("active"),
                 F.col(f"__i{k}").alias("login_ms"),
                 F.col(f"__o{k}").alias("logout_ms"),
             )
         )
-        active = F.col(f"__a{k}")
+        active = live
         lo = F.col(f"__o{k}")
         hi = F.col(f"__o{k}") + F.lit(BREAK_MS)
     return (
