@@ -100,8 +100,7 @@ def backfill_in_runs(
     the range gives the same final store as one backfill.
     """
     _finish_open_runs(spark, store_path, state)
-    lo, hi = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
-    accepted = accepted_sessions(classify_lines(lines)).where(F.col("work_date").between(lo, hi))
+    accepted = _parsed_once(spark, lines, start, end, state)
     all_dates = sorted(str(r.work_date) for r in accepted.select("work_date").distinct().collect())
     done = set(list_names(spark, f"{state}/done"))
     pending = [d for d in all_dates if d not in done]
@@ -111,13 +110,31 @@ def backfill_in_runs(
     run = f"{state}/runs/{chunk[0]}_{chunk[-1]}"
     for d in chunk:
         write_marker(spark, f"{run}/dates/{d}/_")
-    todo = accepted.where(F.col("work_date").cast("string").isin(chunk))
+    todo = accepted.where(F.col("work_date").isin([dt.date.fromisoformat(d) for d in chunk]))
     upsert_days(spark, store_path, day_rows_for_store(todo, policy.expected_ms), run)
     for d in chunk:
         write_marker(spark, f"{state}/done/{d}")
     return len(pending) <= dates_per_run
 
 
+ACCEPTED_SCHEMA = "source_file string, line_no int, emp_id string, login_ms bigint, logout_ms bigint, work_date date"
+
+
+def _parsed_once(spark: SparkSession, lines: DataFrame, start, end, state: str) -> DataFrame:
+    """The accepted sessions of the range, parsed on the first run and kept in ``state``.
+
+    Later runs and restarts read this copy (pruned by work date) instead of parsing the
+    incoming lines again; the ``_PARSED`` marker makes a half-written copy redo itself.
+    """
+    path = f"{state}/accepted"
+    if not path_exists(spark, f"{state}/_PARSED"):
+        lo, hi = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
+        accepted = accepted_sessions(classify_lines(lines)).where(F.col("work_date").between(lo, hi))
+        accepted.write.mode("overwrite").partitionBy("work_date").parquet(path)
+        write_marker(spark, f"{state}/_PARSED")
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(path)
+
+
 def resume_backfill(
     spark: SparkSession,
     lines: DataFrame,

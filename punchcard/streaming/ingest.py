@@ -1,6 +1,7 @@
 """Continuous ingestion: sessions and quarantine, written idempotently per micro-batch.
 
-Each micro-batch is classified once; accepted sessions go to ``out/sessions`` and
+Each micro-batch is classified once (kept in memory for its two writes; a lost block is
+recomputed from the batch's files); accepted sessions go to ``out/sessions`` and
 rejected lines to ``out/quarantine``, both under a ``batch_id`` partition replaced by
 dynamic partition overwrite. If a batch is replayed after a crash, its partitions are
 rewritten with the same rows, so nothing is lost or duplicated.
@@ -32,11 +33,7 @@ def _overwrite_batch(df: DataFrame, path: str, *partitions: str) -> None:
 
 def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Classify one micro-batch and write its sessions and rejects under its batch id."""
-    spark = batch.sparkSession
-    classified = classify_lines(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    staging = f"{out}/_batches/{batch_id}"
-    classified.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = classify_lines(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     _overwrite_batch(
         staged.where(F.col("reason").isNull()).select(
             "source_file", "line_no", "emp_id", "login_ms", "logout_ms", "batch_id", "work_date"
@@ -51,6 +48,7 @@ def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         "batch_id",
         "reason",
     )
+    staged.unpersist()
 
 
 def ingest_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
