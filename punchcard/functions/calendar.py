@@ -1,8 +1,8 @@
 """Calendar tables: every date of a range with its weekday and shift boundaries.
 
-A calendar is generated from a one-row frame by ``explode(sequence(start, end))``, so
-its bounds may be scalar subqueries over the facts and nothing is collected to the
-Spark driver. Its size is bounded by the length of the range, not by the data.
+A calendar is generated from a one-row frame by ``explode(sequence(start, end))``; its
+bounds are literals (given, or resolved once from the facts by a one-row aggregate).
+Its size is bounded by the length of the range, not by the data.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.columns import (
+    date_bounds,
     day_start_ms,
     is_business_day,
     iso_weekday,
@@ -25,9 +26,8 @@ DateLike = str | dt.date | Column | None
 
 
 def work_date_bounds(sessions: DataFrame) -> tuple[Column, Column]:
-    """Least and greatest work date of the sessions, as scalar subqueries."""
-    b = sessions.select(F.struct(F.min("work_date").alias("lo"), F.max("work_date").alias("hi"))).scalar()
-    return b["lo"], b["hi"]
+    """Least and greatest work date of the sessions, resolved once as literals."""
+    return date_bounds(sessions)
 
 
 def _as_date(value: DateLike, default: Column) -> Column:

@@ -115,3 +115,18 @@ def median_floor(value: Column) -> Column:
     a trailing horizon. Organisation-wide groups use ``grouped_median_floor``.
     """
     return median_of_values(F.collect_list(value))
+
+
+def date_literal(value) -> Column:
+    """A date literal (null when ``value`` is None)."""
+    return F.lit(None if value is None else str(value)).cast("date")
+
+
+def date_bounds(df, column: str = "work_date") -> tuple[Column, Column]:
+    """Least and greatest value of a date column, fetched once and returned as literals.
+
+    One small aggregate job resolves both bounds; using them as literals lets every
+    filter that depends on them be planned (and pushed down) as a constant.
+    """
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    return date_literal(row["lo"]), date_literal(row["hi"])

@@ -37,7 +37,7 @@ def load_series(sessions: DataFrame, reload_last: int = 0) -> DataFrame:
     if reload_last <= 0:
         return first
     newest = Window.orderBy(F.col("work_date").desc())
-    total = first.select(F.max("seq")).scalar()
+    total = F.lit(first.agg(F.max("seq")).first()[0])
     again = (
         first.withColumn("__r", F.row_number().over(newest))
         .where(F.col("__r") <= reload_last)

@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.columns import business_day_index
+from punchcard.functions.columns import business_day_index, date_bounds
 from punchcard.operators.org import normalized_dept
 
 
 def session_range(sessions: DataFrame) -> tuple[Column, Column]:
-    """(first, last) work date of the sessions as scalar subqueries computed once."""
-    bounds = sessions.select(F.struct(F.min("work_date").alias("lo"), F.max("work_date").alias("hi"))).scalar()
-    return bounds["lo"], bounds["hi"]
+    """(first, last) work date of the sessions, resolved once as literals."""
+    return date_bounds(sessions)
 
 
 def employment_in_range(staff: DataFrame, lo: Column, hi: Column) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Horizon N covers the work dates as_of - (N - 1) through as_of. Averages divide by the
 days present unless stated otherwise; days without sessions add nothing. When no as-of
-date is given, the latest work date of the day rows is used as a scalar subquery, so it
-is computed inside the same plan and never travels through the Python driver.
+date is given, the latest work date of the day rows is fetched once by a one-row
+aggregate and then used as a literal, so every horizon filter is a constant range.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.columns import business_day_index, median_floor, median_of_values
+from punchcard.functions.columns import business_day_index, date_literal, median_floor, median_of_values
 
 EMPLOYEE_HORIZONS = (7, 30, 60, 90)
 ARRIVAL_HORIZONS = (30, 60, 90)
@@ -26,8 +26,8 @@ TOP_N = 10
 def as_of_column(days: DataFrame, as_of: str | dt.date | None) -> Column:
     """The as-of date as a column: a literal, or the latest work date of ``days``."""
     if as_of is None:
-        return days.select(F.max("work_date")).scalar()
-    return F.lit(as_of).cast("date")
+        return date_literal(days.agg(F.max("work_date")).first()[0])
+    return date_literal(as_of)
 
 
 def horizon_rows(days: DataFrame, as_of: Column, horizons: Sequence[int]) -> DataFrame:
