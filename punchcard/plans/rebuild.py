@@ -51,12 +51,13 @@ def summary_rows(days: DataFrame) -> DataFrame:
 def rebuild_summary(spark: SparkSession, days: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with all summaries, partitioned by grain and period_start.
 
-    Rows are clustered by (grain, period_start) before writing so each partition gets
-    one file; the whole table is overwritten, never appended to.
+    Rows are rebalanced by (grain, period_start) before writing, so partitions get few
+    files without any single task taking a very large one; the whole table is
+    overwritten, never appended to.
     """
     rows = summary_rows(days)
     (
-        rows.repartition("grain", "period_start")
+        rows.hint("rebalance", "grain", "period_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("grain", "period_start")

@@ -87,12 +87,12 @@ def scan_summary(store: DataFrame) -> DataFrame:
 def import_store(legacy: DataFrame, path: str) -> None:
     """Write a five-column legacy summary table as a partitioned store (replacing ``path``).
 
-    Rows that repeat an (empid, period) key are copies; one is kept. Each partition is
-    written by one task, giving one file per label.
+    Rows that repeat an (empid, period) key are copies; one is kept. The write is
+    rebalanced by label: small labels share a task, a very large one is split.
     """
     rows = legacy.select(*STORE_COLUMNS).dropDuplicates(["empid", "period"]).withColumn("grain", grain_of(F.col("period")))
     (
-        rows.repartition("grain", "period")
+        rows.hint("rebalance", "grain", "period")
         .write.mode("overwrite")
         .partitionBy("grain", "period")
         .parquet(path)
@@ -179,7 +179,7 @@ def stage_day_upsert(
         old_months = store.where((F.col("grain") == "month") & F.col("period").isin(month_labels))
         merged_months = _replace_keys(old_months, new_months).withColumn("grain", F.lit("month"))
         staged = staged.unionByName(merged_months)
-    staged.repartition("grain", "period").write.mode("overwrite").partitionBy("grain", "period").parquet(
+    staged.hint("rebalance", "grain", "period").write.mode("overwrite").partitionBy("grain", "period").parquet(
         f"{staging}/partitions"
     )
     write_marker(spark, f"{staging}/_STAGED")
@@ -189,7 +189,7 @@ def apply_staged(spark: SparkSession, store_path: str, staging: str) -> None:
     """Replace the store partitions present in the staging copy, then mark the upsert done."""
     staged = read_store(spark, f"{staging}/partitions")
     (
-        staged.repartition("grain", "period")
+        staged.hint("rebalance", "grain", "period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("grain", "period")
@@ -227,7 +227,7 @@ def refresh_all_months(spark: SparkSession, store_path: str, staging: str) -> No
         labels = sorted(r.period for r in new_months.select("period").distinct().collect())
         old_months = store.where((F.col("grain") == "month") & F.col("period").isin(labels))
         merged = _replace_keys(old_months, new_months).withColumn("grain", F.lit("month"))
-        merged.repartition("grain", "period").write.mode("overwrite").partitionBy("grain", "period").parquet(
+        merged.hint("rebalance", "grain", "period").write.mode("overwrite").partitionBy("grain", "period").parquet(
             f"{staging}/partitions"
         )
         write_marker(spark, f"{staging}/_STAGED")
