@@ -7,11 +7,11 @@ folder, performs its load there and returns the whole store afterwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from punchcard.operators.daily import day_rows
 from punchcard.plans import loads
 from punchcard.plans import store as st
+from punchcard.plans.ingest import stage_classified
 from punchcard.plans.rebuild import rebuild_summary as _rebuild
 from punchcard.sources.archive import valid_sessions
 from punchcard.sources.lines import accepted_sessions, classify_lines, rejected_lines
@@ -29,13 +29,6 @@ def _new_store(spark: SparkSession, tables_dir: str, run: str) -> str:
     return path
 
 
-def _accepted_bounds(spark: SparkSession, tables_dir: str):
-    """First and last UTC login date of the accepted incoming lines."""
-    acc = accepted_sessions(classify_lines(_lines(spark, tables_dir)))
-    row = acc.agg(F.min("work_date").alias("lo"), F.max("work_date").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
 def scan_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sessions from the accepted incoming lines."""
     return accepted_sessions(classify_lines(_lines(spark, tables_dir)))
@@ -57,7 +50,7 @@ def upsert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert or replace the day rows of all incoming lines in the store; month rows untouched."""
     run = run_folder(spark, "upsert")
     path = _new_store(spark, tables_dir, run)
-    accepted = accepted_sessions(classify_lines(_lines(spark, tables_dir)))
+    accepted = accepted_sessions(stage_classified(spark, _lines(spark, tables_dir), f"{run}/classified"))
     st.upsert_days(spark, path, st.day_rows_for_store(accepted, 30_600_000), f"{run}/staging", refresh_months=False)
     return st.store_rows(spark, path)
 
@@ -66,19 +59,15 @@ def load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the latest work date found in the incoming lines, then refresh its month rows."""
     run = run_folder(spark, "load-day")
     path = _new_store(spark, tables_dir, run)
-    _, last = _accepted_bounds(spark, tables_dir)
-    return loads.load_day(
-        spark, _lines(spark, tables_dir), path, last, f"{run}/staging", quarantine=f"{run}/quarantine"
-    )
+    return loads.load_day(spark, _lines(spark, tables_dir), path, None, f"{run}/work", quarantine=f"{run}/quarantine")
 
 
 def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill every work date of the incoming lines in one pass."""
     run = run_folder(spark, "backfill")
     path = _new_store(spark, tables_dir, run)
-    first, last = _accepted_bounds(spark, tables_dir)
     return loads.backfill_range(
-        spark, _lines(spark, tables_dir), path, first, last, f"{run}/staging", quarantine=f"{run}/quarantine"
+        spark, _lines(spark, tables_dir), path, None, None, f"{run}/work", quarantine=f"{run}/quarantine"
     )
 
 
@@ -86,8 +75,7 @@ def resume_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill every work date of the incoming lines in bounded, restartable runs."""
     run = run_folder(spark, "resume-backfill")
     path = _new_store(spark, tables_dir, run)
-    first, last = _accepted_bounds(spark, tables_dir)
-    return loads.resume_backfill(spark, _lines(spark, tables_dir), path, first, last, f"{run}/state")
+    return loads.resume_backfill(spark, _lines(spark, tables_dir), path, None, None, f"{run}/state")
 
 
 def refresh_months(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from punchcard.sources.archive import file_date
 from punchcard.sources.lines import classify_lines
+from punchcard.workspace import path_exists, write_marker
 
 CLASSIFIED_SCHEMA = (
     "source_file string, line_no int, line string, reason string, emp_id string, "
@@ -20,6 +21,18 @@ CLASSIFIED_SCHEMA = (
 )
 
 
+def stage_classified(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Classify lines once into a Parquet table at ``path`` and return that table.
+
+    A ``_CLASSIFIED`` marker records a complete copy, so a rerun with the same folder
+    reads it instead of parsing again.
+    """
+    if not path_exists(spark, f"{path}/_CLASSIFIED"):
+        classify_lines(lines).write.mode("overwrite").parquet(f"{path}/rows")
+        write_marker(spark, f"{path}/_CLASSIFIED")
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{path}/rows")
+
+
 def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Write ``out/sessions`` and ``out/quarantine``; return the per-file report.
 
@@ -27,8 +40,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     whose work date is before the date in the file name) and employees (distinct
     accepted empId values). Repeated lines count each time.
     """
-    classify_lines(lines).write.mode("overwrite").parquet(f"{out}/classified")
-    staged = spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{out}/classified")
+    staged = stage_classified(spark, lines, f"{out}/classified")
     accepted = staged.where(F.col("reason").isNull())
     (
         accepted.select("source_file", "line_no", "emp_id", "login_ms", "logout_ms", "work_date")

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punchcard.plans.ingest import stage_classified
 from punchcard.plans.store import apply_staged, day_rows_for_store, store_rows, upsert_days
 from punchcard.policy import DEFAULT_POLICY, Policy
 from punchcard.sources.lines import accepted_sessions, classify_lines, rejected_lines
@@ -30,26 +31,43 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
 
 
-def _accepted(spark: SparkSession, lines: DataFrame, quarantine: str | None) -> DataFrame:
-    classified = classify_lines(lines)
+def _classified_once(spark: SparkSession, lines: DataFrame, work: str, quarantine: str | None) -> DataFrame:
+    """Accepted sessions of the lines, classified once into ``work``; rejects quarantined."""
+    classified = stage_classified(spark, lines, f"{work}/classified")
     if quarantine is not None:
         write_quarantine(rejected_lines(classified), quarantine)
     return accepted_sessions(classified)
 
 
+def _in_range(start, end):
+    """Work dates from start to end inclusive; a missing bound leaves that side open."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("work_date") >= F.lit(str(start)).cast("date"))
+    if end is not None:
+        cond = cond & (F.col("work_date") <= F.lit(str(end)).cast("date"))
+    return cond
+
+
 def load_day(
     spark: SparkSession,
     lines: DataFrame,
     store_path: str,
-    day: str | dt.date,
-    staging: str,
+    day: str | dt.date | None,
+    work: str,
     quarantine: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Load one work date into the store and bring its month rows up to date; returns the store."""
-    d = F.lit(str(day)).cast("date")
-    accepted = _accepted(spark, lines, quarantine).where(F.col("work_date") == d)
-    upsert_days(spark, store_path, day_rows_for_store(accepted, policy.expected_ms), staging)
+    """Load one work date (default: the latest in the lines) and refresh its month rows; returns the store.
+
+    ``work`` is a folder reserved for this load: it keeps the classified lines and the
+    staged upsert, so a rerun after a failure resumes instead of starting over.
+    """
+    accepted = _classified_once(spark, lines, work, quarantine)
+    if day is None:
+        day = accepted.agg(F.max("work_date")).first()[0]
+    todo = accepted.where(F.col("work_date") == F.lit(str(day)).cast("date"))
+    upsert_days(spark, store_path, day_rows_for_store(todo, policy.expected_ms), f"{work}/upsert")
     return store_rows(spark, store_path)
 
 
@@ -57,16 +75,19 @@ def backfill_range(
     spark: SparkSession,
     lines: DataFrame,
     store_path: str,
-    start: str | dt.date,
-    end: str | dt.date,
-    staging: str,
+    start: str | dt.date | None,
+    end: str | dt.date | None,
+    work: str,
     quarantine: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Load every date from start to end (inclusive) in one pass; returns the store."""
-    lo, hi = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
-    accepted = _accepted(spark, lines, quarantine).where(F.col("work_date").between(lo, hi))
-    upsert_days(spark, store_path, day_rows_for_store(accepted, policy.expected_ms), staging)
+    """Load every date from start to end inclusive in one pass; returns the store.
+
+    Missing bounds default to the first and last work date of the accepted lines.
+    """
+    accepted = _classified_once(spark, lines, work, quarantine)
+    todo = accepted.where(_in_range(start, end))
+    upsert_days(spark, store_path, day_rows_for_store(todo, policy.expected_ms), f"{work}/upsert")
     return store_rows(spark, store_path)
 
 
@@ -85,8 +106,8 @@ def backfill_in_runs(
     spark: SparkSession,
     lines: DataFrame,
     store_path: str,
-    start: str | dt.date,
-    end: str | dt.date,
+    start: str | dt.date | None,
+    end: str | dt.date | None,
     state: str,
     dates_per_run: int,
     policy: Policy = DEFAULT_POLICY,
@@ -125,11 +146,11 @@ def _parsed_once(spark: SparkSession, lines: DataFrame, start, end, state: str)
 
     Later runs and restarts read this copy (pruned by work date) instead of parsing the
     incoming lines again; the ``_PARSED`` marker makes a half-written copy redo itself.
+    Missing bounds default to the first and last accepted work date.
     """
     path = f"{state}/accepted"
     if not path_exists(spark, f"{state}/_PARSED"):
-        lo, hi = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
-        accepted = accepted_sessions(classify_lines(lines)).where(F.col("work_date").between(lo, hi))
+        accepted = accepted_sessions(classify_lines(lines)).where(_in_range(start, end))
         accepted.write.mode("overwrite").partitionBy("work_date").parquet(path)
         write_marker(spark, f"{state}/_PARSED")
     return spark.read.schema(ACCEPTED_SCHEMA).parquet(path)
@@ -139,8 +160,8 @@ def resume_backfill(
     spark: SparkSession,
     lines: DataFrame,
     store_path: str,
-    start: str | dt.date,
-    end: str | dt.date,
+    start: str | dt.date | None,
+    end: str | dt.date | None,
     state: str,
     dates_per_run: int = 7,
     policy: Policy = DEFAULT_POLICY,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import statistics
 
 from punchcard.operators.legacy import legacy_replay
 from tests.helpers import archive

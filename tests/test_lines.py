@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import json
-import os
 import re
 
-import pytest
 
 from punchcard.sources.lines import classify_lines, reject_lines, scan_lines
 from punchcard.sources.tables import read_table
