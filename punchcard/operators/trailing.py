@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.columns import business_day_index, date_literal, median_floor, median_of_values
+from punchcard.functions.columns import business_day_index, date_literal, median_floor
 
 EMPLOYEE_HORIZONS = (7, 30, 60, 90)
 ARRIVAL_HORIZONS = (30, 60, 90)
@@ -174,7 +174,9 @@ def rolling_trailing_averages(days: DataFrame, horizons: Sequence[int] = EMPLOYE
             F.count(F.lit(1)).over(frame).alias(f"__n{n}"),
             F.sum("working_ms").over(frame).alias(f"__w{n}"),
             F.sum("absent_ms").over(frame).alias(f"__a{n}"),
-            median_of_values(F.collect_list("arrival_tod_ms").over(frame)).alias(f"__m{n}"),
+            # Sliding frames: percentile updates one buffer per frame instead of sorting a
+            # copy per row; exact here since times of day are far below 2**52.
+            F.percentile(F.col("arrival_tod_ms"), F.lit(0.5)).over(frame).alias(f"__m{n}"),
         ]
         stats.append(
             F.struct(
@@ -182,7 +184,7 @@ def rolling_trailing_averages(days: DataFrame, horizons: Sequence[int] = EMPLOYE
                 F.col(f"__n{n}").alias("days_present"),
                 (F.col(f"__w{n}") / F.col(f"__n{n}")).alias("avg_working_ms"),
                 (F.col(f"__a{n}") / F.col(f"__n{n}")).alias("avg_absent_ms"),
-                F.col(f"__m{n}").alias("median_arrival_tod_ms"),
+                F.floor(F.col(f"__m{n}")).cast("bigint").alias("median_arrival_tod_ms"),
             )
         )
     return (
