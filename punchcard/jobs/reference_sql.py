@@ -478,6 +478,83 @@ WHERE isodow(day) <= 5
 """
 
 # Query name -> reference SQL, for the reports whose answer is fully determined.
+DAILY_WORKING_TIME = _DAYS + """
+SELECT emp_id, work_date, working_ms FROM days
+"""
+
+DAILY_ABSENT_TIME = _DAYS + """
+SELECT emp_id, work_date, absent_ms FROM days
+"""
+
+DAILY_ARRIVAL = _DAYS + """
+SELECT emp_id, work_date, arrival_ms, arrival_tod_ms FROM days
+"""
+
+ASSIGN_WORK_DATE = _DAYS + """
+SELECT emp_id, login_ms, work_date, strftime(work_date, '%Y-%m-%d') AS period FROM sessions
+"""
+
+ASSIGN_MONTH = _DAYS + """
+SELECT emp_id, work_date, date_trunc('month', work_date)::DATE AS month_start,
+       strftime(work_date, '%Y') || '-' || CAST(month(work_date) AS VARCHAR) AS month
+FROM days
+"""
+
+DEPT_WEEKLY_SUMMARY = _DAYS + """
+, roster AS (
+  SELECT emp_id, upper(regexp_replace(dept_code, '^\\s+|\\s+$', '', 'g')) AS dept_code FROM staff
+)
+SELECT r.dept_code, dp.dept_name, date_trunc('week', d.work_date)::DATE AS period_start,
+       strftime(date_trunc('week', d.work_date)::DATE, '%G-W%V') AS period,
+       count(DISTINCT d.emp_id) AS employees, count(*) AS day_rows,
+       CAST(sum(d.working_ms) AS BIGINT) AS total_working_ms, sum(d.working_ms) / count(*) AS avg_working_ms,
+       CAST(floor(quantile_cont(d.arrival_tod_ms, 0.5)) AS BIGINT) AS median_arrival_tod_ms
+FROM days d JOIN roster r ON r.emp_id = d.emp_id
+LEFT JOIN departments dp ON dp.dept_code = r.dept_code
+GROUP BY 1, 2, 3, 4
+"""
+
+ABSENCE_ALERTS = _DAYS + _AS_OF + """
+, h AS (
+  SELECT days.* FROM days, as_of
+  WHERE days.work_date <= as_of.d AND days.work_date >= as_of.d - 29
+)
+SELECT emp_id, 30 AS horizon_days, count(*) AS days_present,
+       sum(absent_ms) / count(*) AS avg_absent_ms, sum(working_ms) / count(*) AS avg_working_ms,
+       CAST(floor(quantile_cont(arrival_tod_ms, 0.5)) AS BIGINT) AS expected_arrival_tod_ms
+FROM h GROUP BY emp_id HAVING sum(absent_ms) / count(*) > 3600000
+"""
+
+# The summary store decoded: grain and period start of every day or month label.
+_SCANNED = """
+scanned AS (
+  SELECT empid, period,
+         CASE WHEN try_cast(period AS DATE) IS NOT NULL AND regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'day' ELSE 'month' END AS grain,
+         CASE WHEN regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(period AS DATE)
+              ELSE make_date(CAST(split_part(period, '-', 1) AS INTEGER), CAST(split_part(period, '-', 2) AS INTEGER), 1) END AS period_start,
+         workingtime, absenttime, arrivaltime
+  FROM store
+  WHERE (regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(period AS DATE) IS NOT NULL)
+     OR regexp_full_match(period, '[0-9]{4}-(0?[1-9]|1[0-2])')
+)
+"""
+
+STORE_COVERAGE = """
+WITH store AS (SELECT DISTINCT empid, workingtime, absenttime, arrivaltime, period FROM summary_store),
+""" + _SCANNED + """
+, d AS (
+  SELECT empid, date_trunc('month', period_start)::DATE AS period_start, count(*) AS day_rows
+  FROM scanned WHERE grain = 'day' GROUP BY 1, 2
+)
+, m AS (SELECT empid, period_start, count(*) AS month_rows FROM scanned WHERE grain = 'month' GROUP BY 1, 2)
+SELECT coalesce(d.empid, m.empid) AS empid, coalesce(d.period_start, m.period_start) AS period_start,
+       strftime(coalesce(d.period_start, m.period_start), '%Y') || '-' || CAST(month(coalesce(d.period_start, m.period_start)) AS VARCHAR) AS period,
+       CASE WHEN m.empid IS NULL THEN 'days_without_month' ELSE 'month_without_days' END AS status,
+       CAST(coalesce(d.day_rows, 0) AS BIGINT) AS day_rows
+FROM d FULL OUTER JOIN m ON d.empid = m.empid AND d.period_start = m.period_start
+WHERE d.empid IS NULL OR m.empid IS NULL
+"""
+
 REPORTS = {
     "session_durations": SESSION_DURATIONS,
     "daily_summary": DAILY_SUMMARY,
@@ -520,6 +597,14 @@ REPORTS = {
     "calendar_days": CALENDAR_DAYS,
     "calendar_columns": CALENDAR_COLUMNS,
     "business_days": BUSINESS_DAYS,
+    "daily_working_time": DAILY_WORKING_TIME,
+    "daily_absent_time": DAILY_ABSENT_TIME,
+    "daily_arrival": DAILY_ARRIVAL,
+    "assign_work_date": ASSIGN_WORK_DATE,
+    "assign_month": ASSIGN_MONTH,
+    "dept_weekly_summary": DEPT_WEEKLY_SUMMARY,
+    "absence_alerts": ABSENCE_ALERTS,
+    "store_coverage": STORE_COVERAGE,
 }
 
 # Incoming lines, classified: the first reason a line fails, or NULL when accepted.
@@ -659,6 +744,76 @@ SELECT emp_id, 'month', date_trunc('month', work_date)::DATE,
 FROM days GROUP BY 1, 2, 3, 4
 """
 
+# The steps of a day load, with every accepted incoming line as the batch.
+_STEPS = _LINES + ", " + _SCANNED
+
+DROP_MALFORMED = _LINES + """
+SELECT source_file, line_no, line FROM classified WHERE reason IS NULL
+"""
+
+FILTER_GRAIN = _STEPS + """
+SELECT empid, period, grain, period_start, workingtime, absenttime, arrivaltime FROM scanned WHERE grain = 'day'
+"""
+
+FILTER_PERIOD = _STEPS + """
+SELECT empid, period, grain, period_start, workingtime, absenttime, arrivaltime FROM scanned
+WHERE grain = 'month' AND period_start = (SELECT date_trunc('month', max(work_date))::DATE FROM accepted)
+"""
+
+LOOKUP_SUMMARIES = _STEPS + """
+SELECT empid, period, grain, period_start, workingtime, absenttime, arrivaltime FROM scanned
+WHERE empid IN (SELECT empid FROM new_days)
+"""
+
+JOIN_DAY_TO_MONTH = _STEPS + """
+SELECT n.empid, n.period, n.workingtime, n.absenttime, n.arrivaltime,
+       m.period AS month_period, m.workingtime AS month_workingtime, m.absenttime AS month_absenttime,
+       m.arrivaltime AS month_arrivaltime
+FROM new_days n LEFT JOIN scanned m
+  ON m.grain = 'month' AND m.empid = n.empid AND m.period_start = date_trunc('month', n.work_date)::DATE
+"""
+
+MONTH_SEED = _STEPS + """
+SELECT n.empid, CAST(sum(n.workingtime) AS BIGINT) AS workingtime, CAST(sum(n.absenttime) AS BIGINT) AS absenttime,
+       CAST(floor(quantile_cont(n.arrivaltime, 0.5)) AS BIGINT) AS arrivaltime,
+       strftime(n.work_date, '%Y') || '-' || CAST(month(n.work_date) AS VARCHAR) AS period
+FROM new_days n
+WHERE NOT EXISTS (
+  SELECT 1 FROM scanned m
+  WHERE m.grain = 'month' AND m.empid = n.empid AND m.period_start = date_trunc('month', n.work_date)::DATE
+)
+GROUP BY n.empid, strftime(n.work_date, '%Y') || '-' || CAST(month(n.work_date) AS VARCHAR)
+"""
+
+ATTACH_MEDIAN_ARRIVAL = _STEPS + """
+, history AS (
+  SELECT empid, arrivaltime FROM scanned s
+  WHERE grain = 'day' AND NOT EXISTS (SELECT 1 FROM new_days n WHERE n.empid = s.empid AND n.work_date = s.period_start)
+  UNION ALL
+  SELECT empid, arrivaltime FROM new_days
+)
+, med AS (
+  SELECT empid, count(*) AS history_days, CAST(floor(quantile_cont(arrivaltime, 0.5)) AS BIGINT) AS median_arrival
+  FROM history GROUP BY empid
+)
+SELECT n.empid, n.period, n.arrivaltime, med.history_days, med.median_arrival
+FROM new_days n LEFT JOIN med ON med.empid = n.empid
+"""
+
+PERIOD_EXISTS = _STEPS + """
+, labels AS (
+  SELECT DISTINCT 'day' AS grain, work_date AS period_start FROM new_days
+  UNION
+  SELECT DISTINCT 'month', date_trunc('month', work_date)::DATE FROM new_days
+)
+, counts AS (SELECT grain, period_start, count(*) AS stored_rows FROM scanned GROUP BY 1, 2)
+SELECT l.grain, l.period_start,
+       CASE WHEN l.grain = 'day' THEN strftime(l.period_start, '%Y-%m-%d')
+            ELSE strftime(l.period_start, '%Y') || '-' || CAST(month(l.period_start) AS VARCHAR) END AS period,
+       coalesce(c.stored_rows, 0) > 0 AS loaded, CAST(coalesce(c.stored_rows, 0) AS BIGINT) AS stored_rows
+FROM labels l LEFT JOIN counts c ON c.grain = l.grain AND c.period_start = l.period_start
+"""
+
 # Query name -> reference SQL for the jobs over incoming lines and the summary store.
 STORE_JOBS = {
     "scan_sessions": SCAN_SESSIONS,
@@ -670,6 +825,14 @@ STORE_JOBS = {
     "resume_backfill": BACKFILL_RANGE,
     "refresh_months": REFRESH_MONTHS,
     "rebuild_summary": REBUILD_SUMMARY,
+    "drop_malformed": DROP_MALFORMED,
+    "filter_grain": FILTER_GRAIN,
+    "filter_period": FILTER_PERIOD,
+    "lookup_summaries": LOOKUP_SUMMARIES,
+    "join_day_to_month": JOIN_DAY_TO_MONTH,
+    "month_seed": MONTH_SEED,
+    "attach_median_arrival": ATTACH_MEDIAN_ARRIVAL,
+    "period_exists": PERIOD_EXISTS,
 }
 
 EXPORT_SESSION_FILES = _DAYS + """

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from punchcard.functions import calendar as cal
+from punchcard.functions.columns import day_label, month_label, month_start
 from punchcard.operators import compliance, daily, intervals, org, quality, rollup, roster, trailing
+from punchcard.plans.store import scan_summary
 from punchcard.sources.archive import session_durations as _durations
 from punchcard.sources.archive import valid_sessions
 from punchcard.sources.tables import read_table
@@ -29,6 +32,38 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_summary(sessions_of(spark, tables_dir))
 
 
+def daily_working_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and work date: the sum of session durations."""
+    return days_of(spark, tables_dir).select("emp_id", "work_date", "working_ms")
+
+
+def daily_absent_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and work date: contracted time minus working time (negative on overtime)."""
+    return days_of(spark, tables_dir).select("emp_id", "work_date", "absent_ms")
+
+
+def daily_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and work date: the first login, as an instant and as a time of day."""
+    return days_of(spark, tables_dir).select("emp_id", "work_date", "arrival_ms", "arrival_tod_ms")
+
+
+def assign_work_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid session's login with its UTC work date and day label."""
+    return sessions_of(spark, tables_dir).select(
+        "emp_id", "login_ms", "work_date", day_label(F.col("work_date")).alias("period")
+    )
+
+
+def assign_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day row's month: first day of the month and the unpadded yyyy-M label."""
+    return days_of(spark, tables_dir).select(
+        "emp_id",
+        "work_date",
+        month_start(F.col("work_date")).alias("month_start"),
+        month_label(F.col("work_date")).alias("month"),
+    )
+
+
 def daily_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct employees present per work date."""
     return daily.daily_headcount(sessions_of(spark, tables_dir))
@@ -161,6 +196,18 @@ def dept_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dept_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department and ISO week: employees present, day rows, working time, median arrival."""
+    return org.dept_weekly_summary(
+        days_of(spark, tables_dir), read_table(spark, tables_dir, "staff"), read_table(spark, tables_dir, "departments")
+    )
+
+
+def absence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees averaging more than an hour of absence a day over the last 30 days."""
+    return trailing.absence_alerts(days_of(spark, tables_dir))
+
+
 def approx_arrival_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate arrival time-of-day quantiles per month."""
     return org.approx_arrival_quantiles(days_of(spark, tables_dir))
@@ -216,6 +263,11 @@ def reconcile_day_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.reconcile_day_rows(days_of(spark, tables_dir), read_table(spark, tables_dir, "summary_store"))
 
 
+def store_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(employee, month) pairs with stored day rows but no month row, or the reverse."""
+    return quality.store_coverage(scan_summary(read_table(spark, tables_dir, "summary_store")))
+
+
 def stale_month_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored month rows whose sums disagree with the store's own day rows."""
     return quality.stale_month_rows(read_table(spark, tables_dir, "summary_store"))

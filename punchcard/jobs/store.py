@@ -1,18 +1,22 @@
 """Jobs over the incoming lines (badge_lines) and the summary store (summary_store).
 
-Each job imports the given summary table into a new partitioned store under the run
-folder, performs its load there and returns the whole store afterwards.
+Each load job imports the given summary table into a new partitioned store under the
+run folder, performs its load there and returns the whole store afterwards. The load-step
+jobs at the end only read: they show what a load of the incoming lines would touch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from punchcard.operators import load_steps
 from punchcard.operators.daily import day_rows
 from punchcard.plans import loads
 from punchcard.plans import store as st
 from punchcard.plans.ingest import stage_classified
 from punchcard.plans.rebuild import rebuild_summary as _rebuild
+from punchcard.policy import DEFAULT_POLICY
 from punchcard.sources.archive import valid_sessions
 from punchcard.sources.lines import accepted_sessions, classify_lines, rejected_lines
 from punchcard.sources.tables import read_table
@@ -91,3 +95,59 @@ def rebuild_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "rebuild")
     days = day_rows(valid_sessions(read_table(spark, tables_dir, "badge_sessions")))
     return _rebuild(spark, days, f"{run}/summary")
+
+
+# The steps of a day load, each on its own, with every accepted incoming line as the
+# batch: what the load would look up, join, seed and compute in the store.
+
+
+def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-column day rows of every accepted incoming line."""
+    accepted = accepted_sessions(classify_lines(_lines(spark, tables_dir)))
+    return st.day_rows_for_store(accepted, DEFAULT_POLICY.expected_ms)
+
+
+def _scanned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.scan_summary(read_table(spark, tables_dir, "summary_store"))
+
+
+def drop_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming lines that become sessions, unchanged; every other line is dropped."""
+    return load_steps.well_formed_lines(classify_lines(_lines(spark, tables_dir)))
+
+
+def filter_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored day rows."""
+    return load_steps.rows_of_grain(_scanned(spark, tables_dir), "day")
+
+
+def filter_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored month rows of the month a load of the latest incoming work date updates."""
+    latest = accepted_sessions(classify_lines(_lines(spark, tables_dir))).agg(F.max("work_date")).first()[0]
+    month = None if latest is None else latest.replace(day=1)
+    return load_steps.rows_of_period(_scanned(spark, tables_dir), "month", month)
+
+
+def lookup_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows, of every grain, of the employees with accepted incoming lines."""
+    return load_steps.summaries_of_employees(_scanned(spark, tables_dir), _batch(spark, tables_dir))
+
+
+def join_day_to_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each incoming day row beside its employee's stored month row."""
+    return load_steps.day_to_month(_batch(spark, tables_dir), _scanned(spark, tables_dir))
+
+
+def month_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month rows a load would create because the store has none for that employee and month."""
+    return load_steps.month_seeds(_batch(spark, tables_dir), _scanned(spark, tables_dir))
+
+
+def attach_median_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each incoming day row with its employee's median arrival over the updated day history."""
+    return load_steps.with_history_median(_batch(spark, tables_dir), _scanned(spark, tables_dir))
+
+
+def period_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each day and month of the incoming lines: whether the store holds it already."""
+    return load_steps.period_presence(_batch(spark, tables_dir), _scanned(spark, tables_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.functions.columns import month_label, month_start
+from punchcard.functions.columns import month_label, month_start, week_label, week_start
 from punchcard.functions.quantiles import grouped_median_floor
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -69,14 +69,10 @@ def normalized_dept(code) -> F.Column:
     return F.upper(F.regexp_replace(code, r"^\s+|\s+$", ""))
 
 
-def dept_monthly_summary(days: DataFrame, staff: DataFrame, departments: DataFrame) -> DataFrame:
-    """Per department and month: employees present, day rows, working time and median arrival.
-
-    Day rows are matched to staff by exact emp_id; unmatched rows are left out and a
-    null department forms its own group.
-    """
+def _dept_period_summary(days: DataFrame, staff: DataFrame, departments: DataFrame, start) -> DataFrame:
+    """Per department and period (``start`` maps a work date to its period start)."""
     roster = staff.select("emp_id", normalized_dept(F.col("dept_code")).alias("dept_code"))
-    matched = days.join(roster, "emp_id").withColumn("period_start", month_start(F.col("work_date")))
+    matched = days.join(roster, "emp_id").withColumn("period_start", start(F.col("work_date")))
     keys = ["dept_code", "period_start"]
     totals = matched.groupBy(*keys).agg(
         F.count_distinct("emp_id").alias("employees"),
@@ -98,6 +94,28 @@ def dept_monthly_summary(days: DataFrame, staff: DataFrame, departments: DataFra
     )
 
 
+def dept_monthly_summary(days: DataFrame, staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department and month: employees present, day rows, working time and median arrival.
+
+    Day rows are matched to staff by exact emp_id; unmatched rows are left out and a
+    null department forms its own group.
+    """
+    return _dept_period_summary(days, staff, departments, month_start)
+
+
+def dept_weekly_summary(days: DataFrame, staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department and ISO week: employees present, day rows, working time and median arrival.
+
+    The weekly counterpart of ``dept_monthly_summary`` for weekly department reviews;
+    ``period`` is the ISO week label (2017-W01).
+    """
+    out = _dept_period_summary(days, staff, departments, week_start)
+    return out.select(
+        "dept_code", "dept_name", "period_start", week_label(F.col("period_start")).alias("period"),
+        *[c for c in out.columns if c not in ("dept_code", "dept_name", "period_start")],
+    )
+
+
 def approx_arrival_quantiles(days: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate arrival time-of-day quantiles per month from a bounded-size sketch.
 

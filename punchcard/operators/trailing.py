@@ -21,6 +21,9 @@ ARRIVAL_HORIZONS = (30, 60, 90)
 ORG_HORIZONS = (7, 30)
 TOP_WINDOW_DAYS = 30
 TOP_N = 10
+ALERT_HORIZON_DAYS = 30
+# Default alert threshold: an average absence of more than one hour a day.
+ALERT_THRESHOLD_MS = 3_600_000
 
 
 def as_of_column(days: DataFrame, as_of: str | dt.date | None) -> Column:
@@ -92,6 +95,27 @@ def trailing_employee_report(days: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def absence_alerts(
+    days: DataFrame, as_of=None, horizon_days: int = ALERT_HORIZON_DAYS, threshold_ms: int = ALERT_THRESHOLD_MS
+) -> DataFrame:
+    """Employees whose average daily absence over the trailing horizon exceeds ``threshold_ms``.
+
+    The average divides by the days present, as in the trailing reports; the employee's
+    expected arrival (median arrival time of day over the same horizon) is given so a
+    manager can follow up. Strictly greater than the threshold raises an alert.
+    """
+    t = trailing_by_employee(days, as_of, [horizon_days])
+    avg_absent = F.col("total_absent_ms") / F.col("days_present")
+    return t.where(avg_absent > F.lit(threshold_ms)).select(
+        "emp_id",
+        "horizon_days",
+        "days_present",
+        avg_absent.alias("avg_absent_ms"),
+        (F.col("total_working_ms") / F.col("days_present")).alias("avg_working_ms"),
+        F.col("expected_arrival_tod_ms").cast("bigint").alias("expected_arrival_tod_ms"),
+    )
+
+
 def trailing_fixed_divisor(days: DataFrame, as_of=None, horizons: Sequence[int] = EMPLOYEE_HORIZONS) -> DataFrame:
     """Trailing totals divided by the calendar days, and by the business days, of the horizon."""
     as_of_col = as_of_column(days, as_of)
