@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from punchcard.functions.columns import time_of_day
 from punchcard.policy import DEFAULT_POLICY, Policy
 from punchcard.sources.lines import accepted_sessions, classify_lines
-from punchcard.streaming.sources import line_stream, run_available
+from punchcard.streaming.sources import BATCH_BYTES, line_stream, run_available
 from punchcard.workspace import path_exists
 
 DAY_TABLE_SCHEMA = (
@@ -56,15 +56,20 @@ def merge_by_key(
     )
 
 
-def _accepted_stream(spark: SparkSession, landing: str) -> DataFrame:
-    return accepted_sessions(classify_lines(line_stream(spark, landing)))
+def _accepted_stream(spark: SparkSession, landing: str, batch_bytes: int) -> DataFrame:
+    return accepted_sessions(classify_lines(line_stream(spark, landing, batch_bytes)))
 
 
 def stream_day_rows(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    policy: Policy = DEFAULT_POLICY,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep ``table`` (emp_id, work_date, working_ms, absent_ms, arrival_ms, arrival_tod_ms) current."""
-    totals = _accepted_stream(spark, landing).groupBy("emp_id", "work_date").agg(
+    totals = _accepted_stream(spark, landing, batch_bytes).groupBy("emp_id", "work_date").agg(
         F.sum(F.col("logout_ms") - F.col("login_ms")).alias("working_ms"),
         F.min("login_ms").alias("arrival_ms"),
     )
@@ -91,10 +96,12 @@ def read_day_table(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def stream_headcount(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
+def stream_headcount(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
+) -> None:
     """Keep ``table`` (work_date, headcount) current: distinct employees per date, late lines included."""
     counts = (
-        _accepted_stream(spark, landing)
+        _accepted_stream(spark, landing, batch_bytes)
         .select("work_date", "emp_id")
         .dropDuplicates(["work_date", "emp_id"])
         .groupBy("work_date")

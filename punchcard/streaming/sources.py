@@ -8,11 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 from punchcard.sources.tables import BADGE_LINES
 
 
-def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the landed line files with the declared line schema (nothing is inferred)."""
+# Input bytes per micro-batch: large enough to amortise the fixed cost of a batch (state
+# commit, staged merges), small enough that one batch's shuffle fits the executors.
+BATCH_BYTES = 1 << 30
+
+
+def line_stream(spark: SparkSession, landing: str, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Stream the landed line files with the declared line schema (nothing is inferred).
+
+    Each micro-batch takes the oldest unprocessed files up to ``max_bytes_per_batch``
+    bytes (always at least one file).
+    """
     return (
         spark.readStream.schema(BADGE_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", str(int(max_bytes_per_batch)))
         .parquet(landing)
     )
 

@@ -1,6 +1,6 @@
 """Summary-store upserts driven by the line stream.
 
-For each micro-batch (one incoming file): classify the lines, append accepted sessions
+For each micro-batch (the oldest landed files, up to a byte budget): classify the lines, append accepted sessions
 to an archive partitioned by work date and batch, quarantine the rejects, then recompute
 the day rows of every (employee, work date) the batch touched from all archived
 sessions of those keys, upsert them into the store and refresh those employees' month
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from punchcard.plans.store import day_rows_for_store, upsert_days
 from punchcard.policy import DEFAULT_POLICY, Policy
 from punchcard.streaming.ingest import SESSIONS_SCHEMA, write_batch
-from punchcard.streaming.sources import line_stream, run_available
+from punchcard.streaming.sources import BATCH_BYTES, line_stream, run_available
 
 
 def upsert_batch(
@@ -33,10 +33,12 @@ def upsert_batch(
     upsert_days(spark, store_path, day_rows_for_store(history, policy.expected_ms), f"{work}/_upserts/{batch_id}")
 
 
-def stream_upsert_store(spark: SparkSession, landing: str, store_path: str, work: str, checkpoint: str) -> None:
-    """Apply every landed file not yet in the checkpoint to the store, one file per micro-batch."""
+def stream_upsert_store(
+    spark: SparkSession, landing: str, store_path: str, work: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
+) -> None:
+    """Apply every landed file not yet in the checkpoint to the store, in byte-bounded micro-batches."""
     writer = (
-        line_stream(spark, landing)
+        line_stream(spark, landing, batch_bytes)
         .writeStream.foreachBatch(lambda df, i: upsert_batch(df, i, store_path, work))
         .option("checkpointLocation", checkpoint)
     )

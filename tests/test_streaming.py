@@ -120,3 +120,17 @@ def test_store_stream_equals_backfill(spark, run):
     assert got == want
     months = {r.empid: r.workingtime for r in st.store_rows(spark, f"{run}/store").where(F.col("period") == "2017-1").collect()}
     assert months["emp_1"] == 5 + 12_600_000 + 28_000_000
+
+
+def test_batch_size_does_not_change_results(spark, run):
+    """One file per micro-batch and all files in one micro-batch give the same tables."""
+    landing = f"{run}/landing"
+    land(spark, landing, sorted(FILES))
+    tables = {}
+    for name, budget in {"small": 1, "large": 1 << 30}.items():
+        sdaily.stream_day_rows(spark, landing, f"{run}/days-{name}", f"{run}/ck-{name}", batch_bytes=budget)
+        commits = [n for n in os.listdir(f"{run}/ck-{name}/commits") if n.isdigit()]
+        tables[name] = (len(commits), Counter(tuple(r) for r in sdaily.read_day_table(spark, f"{run}/days-{name}").collect()))
+    assert tables["small"][0] == len(FILES)
+    assert tables["large"][0] == 1
+    assert tables["small"][1] == tables["large"][1]
