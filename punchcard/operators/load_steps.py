@@ -13,10 +13,17 @@ grouping bounded by the calendar, so no group grows with the number of employees
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.columns import date_literal, day_label, median_floor, month_label, month_start
+from punchcard.functions.columns import (
+    date_literal,
+    day_label,
+    median_floor,
+    median_of_values,
+    month_label,
+    month_start,
+)
 
 MEASURES = ["workingtime", "absenttime", "arrivaltime"]
 SCANNED = ["empid", "period", "grain", "period_start", *MEASURES]
@@ -105,19 +112,36 @@ def with_history_median(batch: DataFrame, scanned: DataFrame) -> DataFrame:
     The history is the stored day rows with the batch applied: a batch row replaces the
     stored row of its (employee, day). An employee has at most one day row per date, so
     the history is bounded by the calendar.
+
+    Stored and batch days are unioned and partitioned by employee once; the choice of
+    row per (employee, day) and the per-employee window then run without another
+    shuffle, and the batch is read a single time.
     """
-    dated = _batch_dates(batch)
+    batch_days = _batch_dates(batch).select(
+        "empid", "work_date", "period", "arrivaltime", F.lit(1).alias("from_batch")
+    )
     stored_days = rows_of_grain(scanned, "day").select(
-        "empid", F.col("period_start").alias("work_date"), "arrivaltime"
+        "empid",
+        F.col("period_start").alias("work_date"),
+        F.col("period"),
+        "arrivaltime",
+        F.lit(0).alias("from_batch"),
     )
-    history = stored_days.join(dated.select("empid", "work_date"), ["empid", "work_date"], "left_anti").unionByName(
-        dated.select("empid", "work_date", "arrivaltime")
+    # One row per (employee, day); a batch row wins over the stored one.
+    history = (
+        batch_days.unionByName(stored_days)
+        .repartition("empid")
+        .groupBy("empid", "work_date")
+        .agg(F.max_by(F.struct("period", "arrivaltime", "from_batch"), F.col("from_batch")).alias("h"))
+        .select("empid", "h.*")
     )
-    medians = history.groupBy("empid").agg(
-        F.count(F.lit(1)).alias("history_days"),
-        median_floor(F.col("arrivaltime")).alias("median_arrival"),
+    per_employee = Window.partitionBy("empid")
+    return (
+        history.withColumn("history_days", F.count(F.lit(1)).over(per_employee))
+        .withColumn("median_arrival", median_of_values(F.collect_list("arrivaltime").over(per_employee)))
+        .where(F.col("from_batch") == 1)
+        .select("empid", "period", "arrivaltime", "history_days", "median_arrival")
     )
-    return dated.join(medians, "empid", "left").select("empid", "period", "arrivaltime", "history_days", "median_arrival")
 
 
 def period_presence(batch: DataFrame, scanned: DataFrame) -> DataFrame:
@@ -126,12 +150,11 @@ def period_presence(batch: DataFrame, scanned: DataFrame) -> DataFrame:
     The labels come from the batch (bounded by the calendar); the stored counts are one
     aggregate over the store, combined map-side.
     """
-    dated = _batch_dates(batch)
-    labels = dated.select(
-        F.lit("day").alias("grain"), F.col("work_date").alias("period_start")
-    ).unionByName(
-        dated.select(F.lit("month").alias("grain"), F.col("month_start").alias("period_start"))
-    ).distinct()
+    both = F.array(
+        F.struct(F.lit("day").alias("grain"), F.col("work_date").alias("period_start")),
+        F.struct(F.lit("month").alias("grain"), F.col("month_start").alias("period_start")),
+    )
+    labels = _batch_dates(batch).select(F.inline(both)).distinct()
     counts = scanned.groupBy("grain", "period_start").agg(F.count(F.lit(1)).alias("stored_rows"))
     out = labels.join(counts, ["grain", "period_start"], "left")
     label = F.when(F.col("grain") == "day", day_label(F.col("period_start"))).otherwise(
