@@ -12,6 +12,7 @@ from punchcard.plans.store import scan_summary
 from punchcard.sources.archive import session_durations as _durations
 from punchcard.sources.archive import valid_sessions
 from punchcard.sources.tables import read_table
+from punchcard.workspace import staged
 
 
 def sessions_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,6 +23,11 @@ def days_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.day_rows(sessions_of(spark, tables_dir))
 
 
+def staged_days_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day rows written once, for reports whose plan reads them in several branches."""
+    return staged(days_of(spark, tables_dir), "day-rows")
+
+
 def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid archived session with typed instants, work date and signed duration."""
     return _durations(read_table(spark, tables_dir, "badge_sessions"))
@@ -181,25 +187,25 @@ def arrival_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def org_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per work date, organisation-wide totals, averages and median arrival."""
-    return org.org_daily_summary(days_of(spark, tables_dir))
+    return org.org_daily_summary(staged_days_of(spark, tables_dir))
 
 
 def org_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, organisation-wide totals, averages and median arrival."""
-    return org.org_monthly_summary(days_of(spark, tables_dir))
+    return org.org_monthly_summary(staged_days_of(spark, tables_dir))
 
 
 def dept_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department and month: employees, day rows, working time and median arrival."""
     return org.dept_monthly_summary(
-        days_of(spark, tables_dir), read_table(spark, tables_dir, "staff"), read_table(spark, tables_dir, "departments")
+        staged_days_of(spark, tables_dir), read_table(spark, tables_dir, "staff"), read_table(spark, tables_dir, "departments")
     )
 
 
 def dept_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department and ISO week: employees present, day rows, working time, median arrival."""
     return org.dept_weekly_summary(
-        days_of(spark, tables_dir), read_table(spark, tables_dir, "staff"), read_table(spark, tables_dir, "departments")
+        staged_days_of(spark, tables_dir), read_table(spark, tables_dir, "staff"), read_table(spark, tables_dir, "departments")
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -84,3 +84,18 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new run folder and read it back.
+
+    For an intermediate that several branches of one plan consume, such as day rows
+    that feed both totals and a two-level median: every branch then reads the written
+    table, with column pruning, instead of recomputing the whole lineage (a scan and
+    aggregation of the raw sessions) once per branch, and a lost executor re-reads the
+    table rather than rerunning the upstream stages.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, name)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
