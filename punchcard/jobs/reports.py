@@ -299,6 +299,8 @@ def legacy_month_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     beside the stored summary rows."""
     from punchcard.operators import legacy
 
-    sessions = sessions_of(spark, tables_dir)
-    replayed = legacy.legacy_replay(sessions, legacy.load_series(sessions, reload_last=7))
+    # The per-file rows feed the load series and every branch of the replay; written once,
+    # the archive is read a single time.
+    per_file = staged(legacy.file_day_rows(sessions_of(spark, tables_dir)), "legacy-file-days")
+    replayed = legacy.replay_file_days(per_file, legacy.load_series(per_file, reload_last=7))
     return legacy.compare_with_store(replayed, read_table(spark, tables_dir, "summary_store"))

@@ -27,11 +27,27 @@ from punchcard.policy import DEFAULT_POLICY, Policy
 from punchcard.sources.archive import file_date
 
 
-def load_series(sessions: DataFrame, reload_last: int = 0) -> DataFrame:
-    """Loads (seq, work_date): every archived file date once in order, then the last ``reload_last`` again."""
-    dates = sessions.select(file_date(F.col("source_file")).alias("work_date")).where(
-        F.col("work_date").isNotNull()
-    ).distinct()
+def file_day_rows(sessions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What one legacy load stores per employee: (emp_id, work_date, working, arrival, absent).
+
+    ``sessions`` are valid archived sessions with source_file. The file defines the day
+    (``work_date`` is the file date, whatever the login dates). This is the only step
+    that reads the sessions; callers that replay several series may write it once.
+    """
+    return (
+        sessions.withColumn("work_date", file_date(F.col("source_file")))
+        .groupBy("emp_id", "work_date")
+        .agg(
+            F.sum(F.col("logout_ms") - F.col("login_ms")).alias("working"),
+            F.min("login_ms").alias("arrival"),
+        )
+        .withColumn("absent", F.lit(policy.expected_ms).cast("bigint") - F.col("working"))
+    )
+
+
+def load_series(per_file: DataFrame, reload_last: int = 0) -> DataFrame:
+    """Loads (seq, work_date): every file date of ``file_day_rows`` once in order, then the last ``reload_last`` again."""
+    dates = per_file.select("work_date").where(F.col("work_date").isNotNull()).distinct()
     ordered = Window.orderBy("work_date")
     first = dates.select("work_date", F.row_number().over(ordered).alias("seq"))
     if reload_last <= 0:
@@ -52,15 +68,11 @@ def legacy_replay(sessions: DataFrame, loads: DataFrame, policy: Policy = DEFAUL
     ``sessions`` are valid archived sessions with source_file; ``loads`` holds (seq,
     work_date), the order in which files were loaded (a date may repeat).
     """
-    per_file = (
-        sessions.withColumn("work_date", file_date(F.col("source_file")))
-        .groupBy("emp_id", "work_date")
-        .agg(
-            F.sum(F.col("logout_ms") - F.col("login_ms")).alias("working"),
-            F.min("login_ms").alias("arrival"),
-        )
-        .withColumn("absent", F.lit(policy.expected_ms).cast("bigint") - F.col("working"))
-    )
+    return replay_file_days(file_day_rows(sessions, policy), loads)
+
+
+def replay_file_days(per_file: DataFrame, loads: DataFrame) -> DataFrame:
+    """``legacy_replay`` from the output of ``file_day_rows``."""
     batches = per_file.join(loads, "work_date").withColumn("month", month_label(F.col("work_date")))
     month_first = loads.groupBy(month_label(F.col("work_date")).alias("month")).agg(F.min("seq").alias("first_seq"))
     days = batches.groupBy("emp_id", "work_date").agg(
