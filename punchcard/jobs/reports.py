@@ -102,7 +102,7 @@ def arrival_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day and month summaries in the legacy five-column store format."""
-    return rollup.summary_export(days_of(spark, tables_dir))
+    return rollup.summary_export(staged_days_of(spark, tables_dir))
 
 
 def week_over_week_change(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ def sweep_events(sessions: DataFrame, starts_first: bool, bucket_ms: int = SWEEP
     sessions do not overlap), and logins first when it is true (touching sessions form
     one covered piece). Also returns ``next_t``, the instant of the following event.
     """
-    s = _positive_sessions(sessions)
-    events = s.select(*_KEYS, F.col("login_ms").alias("t"), F.lit(1).alias("delta")).unionByName(
-        s.select(*_KEYS, F.col("logout_ms").alias("t"), F.lit(-1).alias("delta"))
+    # Both events of a session come from one row, so the sessions are read once per use.
+    both = F.array(
+        F.struct(F.col("login_ms").alias("t"), F.lit(1).alias("delta")),
+        F.struct(F.col("logout_ms").alias("t"), F.lit(-1).alias("delta")),
     )
-    events = events.withColumn(
+    events = _positive_sessions(sessions).select(*_KEYS, F.inline(both)).withColumn(
         "b", F.call_function("div", F.col("t") - F.pmod(F.col("t"), F.lit(bucket_ms)), F.lit(bucket_ms))
     )
     by_bucket = Window.partitionBy(*_KEYS).orderBy("b")
@@ -81,15 +82,17 @@ def session_overlaps(sessions: DataFrame, bucket_ms: int = SWEEP_BUCKET_MS) -> D
 
 
 def presence_time(sessions: DataFrame, bucket_ms: int = SWEEP_BUCKET_MS) -> DataFrame:
-    """Per employee-day: time covered by the union of sessions and the breaks between pieces."""
-    s = _positive_sessions(sessions)
-    basics = s.groupBy(*_KEYS).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.min("login_ms").alias("first_login"),
-        F.max("logout_ms").alias("last_logout"),
-    )
+    """Per employee-day: time covered by the union of sessions and the breaks between pieces.
+
+    Session count, first login and last logout come from the same aggregation over the
+    sweep's events (each session gives exactly one login and one logout event).
+    """
     ev = sweep_events(sessions, starts_first=True, bucket_ms=bucket_ms)
+    login = F.col("delta") == 1
     covered = ev.groupBy(*_KEYS).agg(
+        F.count(F.when(login, F.lit(1))).alias("sessions"),
+        F.min(F.when(login, F.col("t"))).alias("first_login"),
+        F.max(F.when(~login, F.col("t"))).alias("last_logout"),
         F.coalesce(
             F.sum(F.when(F.col("open_after") > 0, F.col("next_t") - F.col("t"))), F.lit(0).cast("bigint")
         ).alias("covered_ms"),
@@ -97,7 +100,7 @@ def presence_time(sessions: DataFrame, bucket_ms: int = SWEEP_BUCKET_MS) -> Data
         .cast("bigint")
         .alias("pieces"),
     )
-    return basics.join(covered, _KEYS).select(
+    return covered.select(
         *_KEYS,
         "sessions",
         "first_login",
