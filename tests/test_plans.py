@@ -50,3 +50,32 @@ def test_store_lookups_prune_partitions(spark, sf0001):
     text = plan_text(lookup)
     assert "PartitionFilters: [isnotnull(grain" in text and "2017-01-05" in text
     assert lookup._jdf.queryExecution().executedPlan().collectLeaves().head().toString().count("PartitionFilters") == 1
+
+
+def table_scans(df, table: str) -> int:
+    """Number of Parquet scans of ``table`` in the executed plan."""
+    import re
+
+    df.write.format("noop").mode("overwrite").save()
+    return len(re.findall(rf"Location: InMemoryFileIndex[^\n]*?/{table}\.parquet", plan_text(df)))
+
+
+@pytest.mark.parametrize("name, table, most", [
+    ("session_overlaps", "badge_sessions", 2),
+    ("presence_time", "badge_sessions", 2),
+    ("legacy_month_replay", "badge_sessions", 0),
+    ("org_monthly_summary", "badge_sessions", 0),
+    ("dept_weekly_summary", "badge_sessions", 0),
+    ("summary_export", "badge_sessions", 0),
+    ("store_coverage", "summary_store", 1),
+])
+def test_large_tables_are_read_few_times(spark, sf0001, name, table, most):
+    """Reports that need day rows in several branches read the written copy, not the archive."""
+    assert table_scans(getattr(reports, name)(spark, sf0001), table) <= most
+
+
+@pytest.mark.parametrize("name", ["attach_median_arrival", "period_exists", "join_day_to_month", "month_seed"])
+def test_load_steps_parse_the_lines_once(spark, sf0001, name):
+    from punchcard.jobs import store
+
+    assert table_scans(getattr(store, name)(spark, sf0001), "badge_lines") == 1
