@@ -525,6 +525,25 @@ SELECT emp_id, 30 AS horizon_days, count(*) AS days_present,
 FROM h GROUP BY emp_id HAVING sum(absent_ms) / count(*) > 3600000
 """
 
+MONTHLY_HEADCOUNT_TREND = _DAYS + """
+, m AS (SELECT date_trunc('month', work_date)::DATE AS period_start, count(DISTINCT emp_id) AS employees FROM days GROUP BY 1)
+SELECT m.period_start, strftime(m.period_start, '%Y') || '-' || CAST(month(m.period_start) AS VARCHAR) AS period,
+       m.employees, p.employees AS previous_employees, m.employees - p.employees AS change
+FROM m LEFT JOIN m p ON p.period_start = (m.period_start - INTERVAL 1 MONTH)::DATE
+"""
+
+ROSTER_ACTIVITY_SPAN = _DAYS + """
+, a AS (
+  SELECT d.emp_id, min(d.work_date) AS first_work_date, max(d.work_date) AS last_work_date, count(*) AS days_present,
+         count(*) FILTER (WHERE d.work_date < s.hired_on OR (s.left_on IS NOT NULL AND d.work_date > s.left_on)) AS days_outside_employment
+  FROM days d JOIN staff s ON s.emp_id = d.emp_id GROUP BY d.emp_id
+)
+SELECT s.emp_id, s.hired_on, s.left_on, a.first_work_date, a.last_work_date,
+       CAST(coalesce(a.days_present, 0) AS BIGINT) AS days_present,
+       CAST(coalesce(a.days_outside_employment, 0) AS BIGINT) AS days_outside_employment
+FROM staff s LEFT JOIN a ON a.emp_id = s.emp_id
+"""
+
 # The summary store decoded: grain and period start of every day or month label.
 _SCANNED = """
 scanned AS (
@@ -605,6 +624,8 @@ REPORTS = {
     "dept_weekly_summary": DEPT_WEEKLY_SUMMARY,
     "absence_alerts": ABSENCE_ALERTS,
     "store_coverage": STORE_COVERAGE,
+    "monthly_headcount_trend": MONTHLY_HEADCOUNT_TREND,
+    "roster_activity_span": ROSTER_ACTIVITY_SPAN,
 }
 
 # Incoming lines, classified: the first reason a line fails, or NULL when accepted.

@@ -202,6 +202,16 @@ def dept_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_headcount_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct employees present per month beside the previous month's count."""
+    return org.monthly_headcount_trend(days_of(spark, tables_dir))
+
+
+def roster_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rostered employee's first and last work date beside hire and leave dates."""
+    return roster.roster_activity_span(days_of(spark, tables_dir), read_table(spark, tables_dir, "staff"))
+
+
 def dept_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department and ISO week: employees present, day rows, working time, median arrival."""
     return org.dept_weekly_summary(

@@ -64,6 +64,31 @@ def org_monthly_summary(days: DataFrame) -> DataFrame:
     )
 
 
+def monthly_headcount_trend(days: DataFrame) -> DataFrame:
+    """Per month: distinct employees present, beside the previous calendar month's count.
+
+    ``previous_employees`` and ``change`` are null when the previous calendar month has
+    no day rows. The (month, employee) pairs are deduplicated map-side before the count;
+    the per-month table is bounded by the calendar, so its self-join is small.
+    """
+    monthly = (
+        days.select(month_start(F.col("work_date")).alias("period_start"), "emp_id")
+        .distinct()
+        .groupBy("period_start")
+        .agg(F.count(F.lit(1)).alias("employees"))
+    )
+    previous = monthly.select(
+        F.add_months(F.col("period_start"), 1).alias("period_start"), F.col("employees").alias("previous_employees")
+    )
+    return monthly.join(previous, "period_start", "left").select(
+        "period_start",
+        month_label(F.col("period_start")).alias("period"),
+        "employees",
+        "previous_employees",
+        (F.col("employees") - F.col("previous_employees")).alias("change"),
+    )
+
+
 def normalized_dept(code) -> F.Column:
     """Department code with surrounding white space removed and letters upper-cased; null stays null."""
     return F.upper(F.regexp_replace(code, r"^\s+|\s+$", ""))

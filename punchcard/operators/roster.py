@@ -154,3 +154,39 @@ def unknown_badge_ids(sessions: DataFrame, staff: DataFrame) -> DataFrame:
         .join(likely, "__k", "left")
         .select("emp_id", "sessions", "first_work_date", "last_work_date", "likely_emp_id")
     )
+
+
+def roster_activity_span(days: DataFrame, staff: DataFrame) -> DataFrame:
+    """Each rostered employee's first and last work date beside their employment dates.
+
+    Day rows are matched to staff by exact emp_id. ``days_outside_employment`` counts
+    work dates before ``hired_on`` or after ``left_on`` (a null ``left_on`` means still
+    employed); staff without any day row get zero counts and null dates. For roster
+    clean-up: leavers still badging in, hires badging before their start, dormant rows.
+    Day rows are aggregated per employee before the join back to the roster, and an
+    employee has at most one day row per date, so no group outgrows the calendar.
+    """
+    employment = staff.select("emp_id", "hired_on", "left_on")
+    outside = (F.col("work_date") < F.col("hired_on")) | (
+        F.col("left_on").isNotNull() & (F.col("work_date") > F.col("left_on"))
+    )
+    activity = (
+        days.select("emp_id", "work_date")
+        .join(employment, "emp_id")
+        .groupBy("emp_id")
+        .agg(
+            F.min("work_date").alias("first_work_date"),
+            F.max("work_date").alias("last_work_date"),
+            F.count(F.lit(1)).alias("days_present"),
+            F.count(F.when(outside, F.lit(1))).alias("days_outside_employment"),
+        )
+    )
+    return employment.join(activity, "emp_id", "left").select(
+        "emp_id",
+        "hired_on",
+        "left_on",
+        "first_work_date",
+        "last_work_date",
+        F.coalesce(F.col("days_present"), F.lit(0)).cast("bigint").alias("days_present"),
+        F.coalesce(F.col("days_outside_employment"), F.lit(0)).cast("bigint").alias("days_outside_employment"),
+    )
