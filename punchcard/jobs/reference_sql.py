@@ -544,6 +544,24 @@ SELECT s.emp_id, s.hired_on, s.left_on, a.first_work_date, a.last_work_date,
 FROM staff s LEFT JOIN a ON a.emp_id = s.emp_id
 """
 
+DEPT_ABSENCE_TREND = _DAYS + """
+, roster AS (
+  SELECT emp_id, upper(regexp_replace(dept_code, '^\\s+|\\s+$', '', 'g')) AS dept_code FROM staff
+)
+, m AS (
+  SELECT r.dept_code, date_trunc('month', d.work_date)::DATE AS period_start, count(*) AS day_rows,
+         CAST(sum(d.absent_ms) AS BIGINT) AS total_absent_ms, sum(d.absent_ms) / count(*) AS avg_absent_ms
+  FROM days d JOIN roster r ON r.emp_id = d.emp_id GROUP BY 1, 2
+)
+SELECT m.dept_code, dp.dept_name, m.period_start,
+       strftime(m.period_start, '%Y') || '-' || CAST(month(m.period_start) AS VARCHAR) AS period,
+       m.day_rows, m.total_absent_ms, m.avg_absent_ms, p.avg_absent_ms AS previous_avg_absent_ms,
+       m.avg_absent_ms - p.avg_absent_ms AS change_ms
+FROM m
+LEFT JOIN m p ON p.dept_code IS NOT DISTINCT FROM m.dept_code AND p.period_start = (m.period_start - INTERVAL 1 MONTH)::DATE
+LEFT JOIN departments dp ON dp.dept_code = m.dept_code
+"""
+
 # The summary store decoded: grain and period start of every day or month label.
 _SCANNED = """
 scanned AS (
@@ -626,6 +644,7 @@ REPORTS = {
     "store_coverage": STORE_COVERAGE,
     "monthly_headcount_trend": MONTHLY_HEADCOUNT_TREND,
     "roster_activity_span": ROSTER_ACTIVITY_SPAN,
+    "dept_absence_trend": DEPT_ABSENCE_TREND,
 }
 
 # Incoming lines, classified: the first reason a line fails, or NULL when accepted.

@@ -219,6 +219,13 @@ def dept_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dept_absence_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department and month: average absence per employee-day beside the previous month's."""
+    return org.dept_absence_trend(
+        days_of(spark, tables_dir), read_table(spark, tables_dir, "staff"), read_table(spark, tables_dir, "departments")
+    )
+
+
 def absence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees averaging more than an hour of absence a day over the last 30 days."""
     return trailing.absence_alerts(days_of(spark, tables_dir))

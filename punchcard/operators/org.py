@@ -141,6 +141,45 @@ def dept_weekly_summary(days: DataFrame, staff: DataFrame, departments: DataFram
     )
 
 
+def dept_absence_trend(days: DataFrame, staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department and month: average absence per employee-day beside the previous month's.
+
+    Day rows are matched to staff by exact emp_id (unmatched rows left out, a null
+    department is its own group). ``previous_avg_absent_ms`` and ``change_ms`` are null
+    when the department has no day rows in the previous calendar month. The per
+    (department, month) table is bounded by departments x months, so its self-join is
+    small; the day rows are reduced by one aggregation, combined map-side.
+    """
+    roster = staff.select("emp_id", normalized_dept(F.col("dept_code")).alias("dept_code"))
+    monthly = (
+        days.join(roster, "emp_id")
+        .groupBy("dept_code", month_start(F.col("work_date")).alias("period_start"))
+        .agg(F.count(F.lit(1)).alias("day_rows"), F.sum("absent_ms").alias("total_absent_ms"))
+        .withColumn("avg_absent_ms", F.col("total_absent_ms") / F.col("day_rows"))
+    )
+    previous = monthly.select(
+        F.col("dept_code").alias("__prev_dept"),
+        F.add_months(F.col("period_start"), 1).alias("__prev_start"),
+        F.col("avg_absent_ms").alias("previous_avg_absent_ms"),
+    )
+    same = monthly["dept_code"].eqNullSafe(previous["__prev_dept"]) & (
+        monthly["period_start"] == previous["__prev_start"]
+    )
+    names = departments.select("dept_code", "dept_name").dropDuplicates(["dept_code"])
+    trend = monthly.join(previous, same, "left")
+    return _null_safe_join(trend, names, ["dept_code"]).select(
+        "dept_code",
+        "dept_name",
+        "period_start",
+        month_label(F.col("period_start")).alias("period"),
+        "day_rows",
+        "total_absent_ms",
+        "avg_absent_ms",
+        "previous_avg_absent_ms",
+        (F.col("avg_absent_ms") - F.col("previous_avg_absent_ms")).alias("change_ms"),
+    )
+
+
 def approx_arrival_quantiles(days: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate arrival time-of-day quantiles per month from a bounded-size sketch.
 
