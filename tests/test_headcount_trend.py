@@ -43,3 +43,19 @@ def test_activity_span_against_employment_dates(spark):
         ("b", D(2017, 1, 4), D(2017, 2, 1), 3, 2),
         ("c", None, None, 0, 0),
     }
+
+
+def test_absence_alert_is_strictly_above_the_threshold(spark):
+    from punchcard.operators import trailing
+
+    # Absence 1 h exactly (no alert), 1 h + 1 ms (alert), and a day outside the 30-day horizon.
+    days = spark.createDataFrame(
+        [
+            ("a", D(2017, 1, 31), 27_000_000, 3_600_000, 32_400_000),
+            ("b", D(2017, 1, 31), 26_999_999, 3_600_001, 36_000_000),
+            ("b", D(2016, 12, 1), 0, 30_600_000, 36_000_000),
+        ],
+        "emp_id string, work_date date, working_ms bigint, absent_ms bigint, arrival_tod_ms bigint",
+    )
+    got = as_set(trailing.absence_alerts(days, as_of="2017-01-31"), "emp_id", "days_present", "avg_absent_ms")
+    assert got == {("b", 1, 3_600_001.0)}
