@@ -854,6 +854,17 @@ SELECT l.grain, l.period_start,
 FROM labels l LEFT JOIN counts c ON c.grain = l.grain AND c.period_start = l.period_start
 """
 
+LATE_LINE_BACKLOG = _STEPS + """
+, pairs AS (SELECT source_file, emp_id, work_date, count(*) AS lines FROM accepted GROUP BY 1, 2, 3)
+, sd AS (SELECT empid, period_start FROM scanned WHERE grain = 'day')
+SELECT p.source_file, CAST(sum(p.lines) AS BIGINT) AS accepted_lines,
+       CAST(coalesce(sum(p.lines) FILTER (WHERE sd.empid IS NOT NULL), 0) AS BIGINT) AS lines_on_stored_days,
+       count(*) FILTER (WHERE sd.empid IS NOT NULL) AS stored_days_changed,
+       count(*) FILTER (WHERE sd.empid IS NULL) AS new_days
+FROM pairs p LEFT JOIN sd ON sd.empid = p.emp_id AND sd.period_start = p.work_date
+GROUP BY p.source_file
+"""
+
 # Query name -> reference SQL for the jobs over incoming lines and the summary store.
 STORE_JOBS = {
     "scan_sessions": SCAN_SESSIONS,
@@ -873,6 +884,7 @@ STORE_JOBS = {
     "month_seed": MONTH_SEED,
     "attach_median_arrival": ATTACH_MEDIAN_ARRIVAL,
     "period_exists": PERIOD_EXISTS,
+    "late_line_backlog": LATE_LINE_BACKLOG,
 }
 
 EXPORT_SESSION_FILES = _DAYS + """

@@ -151,3 +151,9 @@ def attach_median_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each day and month of the incoming lines: whether the store holds it already."""
     return load_steps.period_presence(_batch(spark, tables_dir), _scanned(spark, tables_dir))
+
+
+def late_line_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per incoming file: lines on days already stored, and stored and new day rows a load would touch."""
+    accepted = accepted_sessions(classify_lines(_lines(spark, tables_dir)))
+    return load_steps.file_backlog(accepted, _scanned(spark, tables_dir))

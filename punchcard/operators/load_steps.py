@@ -162,3 +162,36 @@ def period_presence(batch: DataFrame, scanned: DataFrame) -> DataFrame:
     )
     rows = F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint")
     return out.select("grain", "period_start", label.alias("period"), (rows > 0).alias("loaded"), rows.alias("stored_rows"))
+
+
+def file_backlog(accepted: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Per incoming file: how much of it lands on days the store already holds.
+
+    ``accepted`` holds accepted sessions (source_file, emp_id, work_date, ...). For each
+    file: accepted lines, lines whose (employee, work date) already has a stored day row,
+    the number of such stored day rows a load of the file would rewrite, and the number
+    of new day rows it would add. Sizes a reload before running it. Lines are first
+    reduced to (file, employee, day) counts, combined map-side, before the one join.
+    """
+    pairs = accepted.groupBy("source_file", "emp_id", "work_date").agg(F.count(F.lit(1)).alias("lines"))
+    stored = rows_of_grain(scanned, "day").select(
+        F.col("empid").alias("emp_id"), F.col("period_start").alias("work_date"), F.lit(True).alias("stored")
+    )
+    on_stored = F.col("stored").isNotNull()
+    return (
+        pairs.join(stored, ["emp_id", "work_date"], "left")
+        .groupBy("source_file")
+        .agg(
+            F.sum("lines").alias("accepted_lines"),
+            F.coalesce(F.sum(F.when(on_stored, F.col("lines"))), F.lit(0)).alias("lines_on_stored_days"),
+            F.count(F.when(on_stored, F.lit(1))).alias("stored_days_changed"),
+            F.count(F.when(~on_stored, F.lit(1))).alias("new_days"),
+        )
+        .select(
+            "source_file",
+            F.col("accepted_lines").cast("bigint").alias("accepted_lines"),
+            F.col("lines_on_stored_days").cast("bigint").alias("lines_on_stored_days"),
+            "stored_days_changed",
+            "new_days",
+        )
+    )

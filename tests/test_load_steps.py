@@ -126,3 +126,15 @@ def test_well_formed_lines_drop_the_rest(spark):
     ]
     kept = load_steps.well_formed_lines(classify_lines(lines(spark, rows)))
     assert as_set(kept, "line_no") == {(1,)}
+
+
+def test_file_backlog_counts_stored_and_new_days(spark, scanned):
+    accepted = spark.createDataFrame(
+        [
+            ("f1", "e1", dt.date(2017, 1, 3)), ("f1", "e1", dt.date(2017, 1, 3)), ("f1", "e4", dt.date(2017, 1, 4)),
+            ("f2", "e2", dt.date(2017, 1, 2)), ("f2", "e5", dt.date(2017, 1, 9)), ("f2", "e1", dt.date(2017, 1, 3)),
+        ],
+        "source_file string, emp_id string, work_date date",
+    )
+    got = as_set(load_steps.file_backlog(accepted, scanned))
+    assert got == {("f1", 3, 2, 1, 1), ("f2", 3, 3, 3, 0)}
