@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +28,9 @@ def _listed(spans: Column, kind) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["start"], s["end"])), ",")
 
 
-def _counts(spans: Column, kinds: Sequence[str], is_kind) -> list[Column]:
-    return [F.size(F.filter(spans, lambda s, k=k: is_kind(s, k))).cast("long").alias(f"n_{k}") for k in kinds]
+def _counts(spans: Column, values: dict[str, str | int]) -> list[Column]:
+    """A column n_<name> for each name: how many spans have its value as kind."""
+    return [F.size(F.filter(spans, lambda s: s["kind"] == value)).cast("long").alias(f"n_{name}") for name, value in values.items()]
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts, all spans, and a digest of those of the base kinds."""
     found, base = F.col("private"), private_data.KINDS[:4]
     return private_data.private_spans(read(spark, tables_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", *_counts(found, base, lambda s, k: s["kind"] == k),
+        "doc_id", *_counts(found, dict(zip(base, base, strict=True))),
         F.sha2(_listed(F.filter(found, lambda s: s["kind"].isin(*base)), lambda s: s["kind"]), 256).alias("base_sha256"),
         _listed(found, lambda s: s["kind"]).alias("spans"))
 
@@ -69,7 +69,7 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     found, base = F.col("secrets"), secrets.KINDS[:3]
     name = lambda s: F.element_at(F.array(*map(F.lit, secrets.KINDS)), s["kind"] + 1)
     return secrets.secret_spans(read(spark, tables_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", *_counts(found, base, lambda s, k: s["kind"] == secrets.KINDS.index(k)),
+        "doc_id", *_counts(found, {k: i for i, k in enumerate(base)}),
         F.sha2(_listed(F.filter(found, lambda s: s["kind"] < len(base)), name), 256).alias("base_sha256"),
         _listed(found, name).alias("spans"))
 
