@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.llm import exact_dedup, mixing, packing, private_data, search, secrets, tokens, toxicity
+from punchcard.llm import exact_dedup, mixing, near_dedup, packing, passages, private_data, search, secrets, tokens, toxicity
 from punchcard.workspace import staged
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -39,11 +39,21 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.count_tokens(docs, tokenizer_path()).select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that occur elsewhere too."""
+    return passages.remove_repeated_passages(read(spark, tables_dir, "documents"), 35, keep_text=False).drop("kept_text")
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal texts, and which of each group stays."""
     return exact_dedup.exact_duplicates(read(spark, tables_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 80 % of their runs of four words, and which of each group stays."""
+    return near_dedup.near_duplicates(read(spark, tables_dir, "documents"), 4, 80)
+
+
 def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts, all spans, and a digest of those of the base kinds."""
     found, base = F.col("private"), private_data.KINDS[:4]
