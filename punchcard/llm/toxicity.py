@@ -117,55 +117,82 @@ class ToxicityModel:
 
     def scores(self, words: Words, marginals: np.ndarray) -> np.ndarray:
         """Chance that any word is toxic, calibrated on the training documents."""
-        return 1 / (1 + np.exp(-(self.scale[0] + self.scale[1] * _any_toxic(words, marginals))))
+        return 1 / (1 + np.exp(-(self.scale[0] + self.scale[1] * _any_toxic(words.first, marginals))))
 
 
-def _any_toxic(words: Words, marginals: np.ndarray) -> np.ndarray:
+def _any_toxic(first: np.ndarray, marginals: np.ndarray) -> np.ndarray:
     """Log-odds, within bounds, that some word of each text is toxic."""
     clean = np.append(0, np.cumsum(np.log1p(-np.minimum(marginals, 1 - 1e-9))))
-    clean = np.clip(clean[words.first[1:]] - clean[words.first[:-1]], -12, -6e-6)
+    clean = np.clip(clean[first[1:]] - clean[first[:-1]], -12, -6e-6)
     return np.log(-np.expm1(clean)) - clean
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 30, rate: float = 2.0) -> ToxicityModel:
     """Fit a field to labelled documents. Without both labels, every score is the share of toxic ones."""
     share = float(np.mean(toxic)) if len(toxic) else 0.0
-    words = words_of(texts, lower=True)
-    if share in (0.0, 1.0) or not len(words.hashes):
+    counts, rows = [np.zeros(0, np.int64)], []
+    for part in slices(texts):  # one part's words at a time; only their hashes stay
+        words = words_of(part, lower=True)
+        counts.append(np.diff(words.first))
+        rows.append(_features(words))
+    counts = np.concatenate(counts)
+    if share in (0.0, 1.0) or not counts.sum():
         level = np.log((share + 1e-6) / (1 - share + 1e-6))
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -5.0, np.zeros((2, 2)), np.zeros(2), (level, 0.0))
-    doc = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    found = np.stack(_features(words))
-    features, at = np.unique(found, return_inverse=True)
-    at = at.reshape(found.shape).astype(np.int32)
-    pair = np.unique((at * np.int64(len(texts)) + doc).ravel())
-    docs = np.bincount(pair // len(texts), minlength=len(features))
-    bad = np.bincount(pair // len(texts), toxic[pair % len(texts)], len(features))
-    inside = np.flatnonzero(toxic[doc[1:]] > 0) + 1
-    contexts = np.unique((at[:, inside] * np.int64(len(features)) + at[0, inside - 1]).ravel()) // len(features)
-    telling = (bad >= LEAST_TOXIC) & (np.bincount(contexts, minlength=len(features)) >= LEAST_CONTEXTS) & ((bad + 0.5) / toxic.sum() >= ODDS * (docs - bad + 0.5) / (len(toxic) - toxic.sum()))
-    tags = telling[at].any(0) & (toxic[doc] > 0)
-    known = np.flatnonzero(docs >= LEAST_DOCS)
-    place = np.full(len(features), len(known), np.int32)
-    place[known] = np.arange(len(known))
-    at = place[at]
-    first = np.unique(words.first[:-1][np.diff(words.first) > 0])
-    inner = np.setdiff1d(np.arange(len(tags)), first)
+    text_starts = np.append(0, np.cumsum(counts))
+    first = text_starts[:-1][counts > 0]
+    doc = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    tags, found, known = np.zeros(len(doc), bool), [], 0
+    for kind in range(1 + len(HEADS)):
+        names, at = np.unique(np.concatenate([r[kind] for r in rows]), return_inverse=True)
+        if not kind:
+            before = np.append(0, at[:-1])
+        telling, common = _telling(at, doc, before, toxic, len(names))
+        tags |= telling[at] & (toxic[doc] > 0)
+        place = np.full(len(names), -1, np.int32)
+        place[common] = known + np.arange(len(common))
+        found.append((names[common], place[at]))
+        known += len(common)
+    del rows
+    inner = np.ones(len(tags), bool)
+    inner[first] = False
+    inner = np.flatnonzero(inner)
     seen = np.bincount(tags[inner - 1] * 2 + tags[inner], minlength=4).reshape(2, 2)
     starts = np.bincount(tags[first].astype(int), minlength=2)
-    weights, moves, start, bias = np.zeros(len(known) + 1), np.zeros((2, 2)), np.zeros(2), np.log((tags.sum() + 0.1) / len(tags)) - 2
-    power = [1e-8 + np.zeros(len(known) + 1), 1e-8 + np.zeros((2, 2)), 1e-8 + np.zeros(2), 1e-8]
+    # The last weight is that of features too rare to have one; it stays 0.
+    values = [np.zeros(known + 1), np.zeros((2, 2)), np.zeros(2), np.log((tags.sum() + 0.1) / len(tags)) - 2]
+    power = [1e-8 + 0 * v for v in values]
     for _ in range(rounds):
-        chance, moved = forward_backward(bias + weights[at].sum(0), first, moves, start)
+        weights, moves, start, bias = values
+        emission = np.full(len(tags), bias)
+        for _, at in found:
+            emission += weights[at]
+        chance, moved = forward_backward(emission, first, moves, start)
         gap = tags - chance
-        steps = [np.bincount(at.ravel(), np.tile(gap, len(at)), len(known) + 1) - 1e-3 * weights, seen - moved, starts - np.array([(1 - chance[first]).sum(), chance[first].sum()]), gap.sum()]
-        steps[0][-1] = 0
+        pull = sum(np.bincount(np.where(at < 0, known, at), gap, known + 1) for _, at in found) - 1e-3 * weights
+        pull[-1] = 0
+        steps = [pull, seen - moved, starts - np.array([(1 - chance[first]).sum(), chance[first].sum()]), gap.sum()]
         power = [p + s**2 for p, s in zip(power, steps, strict=True)]
-        weights, moves, start, bias = (x + rate * s / np.sqrt(p) for x, s, p in zip((weights, moves, start, bias), steps, power, strict=True))
-    model = ToxicityModel(features[known], weights[:-1], float(bias), moves, start, (0.0, 1.0))
-    model.scale = _calibrated(_any_toxic(words, model.marginals(words)), toxic)
-    del model.slots
-    return model
+        values = [x + rate * s / np.sqrt(p) for x, s, p in zip(values, steps, power, strict=True)]
+    weights, moves, start, bias = values
+    chance = forward_backward(bias + sum(weights[at] for _, at in found), first, moves, start)[0]
+    scale = _calibrated(_any_toxic(text_starts, chance), toxic)
+    return ToxicityModel(np.concatenate([names for names, _ in found]), weights[:-1].astype(np.float32), float(bias), moves, start, scale)
+
+
+def _telling(at: np.ndarray, doc: np.ndarray, before: np.ndarray, toxic: np.ndarray, features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which features mark toxic words, and the numbers of those in enough documents to get a weight.
+
+    For each word, `at` is its feature, `doc` its document and `before` the word before it.
+    """
+    pair = np.unique(at * np.int64(len(toxic)) + doc)
+    docs = np.bincount(pair // len(toxic), minlength=features)
+    bad = np.bincount(pair // len(toxic), toxic[pair % len(toxic)], features)
+    inside = toxic[doc] > 0
+    contexts = np.unique(at[inside] * np.int64(len(doc)) + before[inside]) // len(doc)
+    varied = np.bincount(contexts, minlength=features) >= LEAST_CONTEXTS
+    likelier = (bad + 0.5) / toxic.sum() >= ODDS * (docs - bad + 0.5) / (len(toxic) - toxic.sum())
+    return (bad >= LEAST_TOXIC) & varied & likelier, np.flatnonzero(docs >= LEAST_DOCS)
 
 
 def _calibrated(odds: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
