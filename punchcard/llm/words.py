@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,27 +36,28 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=8)
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    """The first powers of a base, from a table that grows when more are needed."""
+    if len(_POWERS.get(base, ())) < size:
+        table = np.full(1 << max(10, int(size).bit_length()), base, np.uint64)
+        table[0] = 1
+        _POWERS[base] = np.multiply.accumulate(table)
+    return _POWERS[base][:size]
 
 
 def _sums(codes: np.ndarray, base: int) -> np.ndarray:
     """Prefix sums of code times power, whose differences hash any run of codes."""
     out = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _powers(base, _room(len(codes)))[: len(codes)], out=out[1:])
+    np.cumsum(codes * _powers(base, len(codes)), out=out[1:])
     return out
 
 
-def _room(n: int) -> int:
-    return 1 << max(10, int(n).bit_length())
-
-
 def _runs(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Hash of codes[start:end] for every pair, the same wherever the run stands."""
-    back = _powers(pow(base, -1, 1 << 64), _room(len(sums)))
+    back = _powers(pow(base, -1, 1 << 64), len(sums))
     return (sums[ends] - sums[starts]) * back[starts]
 
 
