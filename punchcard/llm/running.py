@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one task orders at a time, on average.
-ROWS_PER_SLOT = 50_000
+ROWS_PER_SLOT = 10_000
 
 
 def running_before(rows: DataFrame, group: str, value: str, draw: str, ties: list[Column], total_rows: int) -> DataFrame:
