@@ -31,17 +31,21 @@ ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|test|x{5,}|0{
 _MARK, _STAND_IN = "\x01", "\x02"
 
 
+def let(value: Column, use) -> Column:
+    """use(value), with the value computed once, however often `use` or the lambdas inside it refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def running_starts(lengths: Column) -> Column:
     """Sum of the elements before each element; blocks keep the work near n * sqrt(n)."""
     block = 128
-    count = F.ceil(F.size(lengths) / block).cast("int")
     add = lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b)
-    sums = F.transform(F.sequence(F.lit(0), count - 1), lambda k: add(F.slice(lengths, k * block + 1, block)))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / block).cast("int")), lambda k: F.slice(lengths, k * block + 1, block))
     before = F.aggregate(
-        sums, F.struct(F.array(F.lit(0)).alias("starts"), F.lit(0).alias("total")),
-        lambda a, b: F.struct(F.concat(a["starts"], F.array(a["total"] + b)).alias("starts"), (a["total"] + b).alias("total")),
+        blocks, F.struct(F.array().cast("array<int>").alias("starts"), F.lit(0).alias("total")),
+        lambda a, part: F.struct(F.concat(a["starts"], F.array(a["total"])).alias("starts"), (a["total"] + add(part)).alias("total")),
         lambda a: a["starts"])
-    return F.transform(lengths, lambda _, i: F.get(before, F.floor(i / block).cast("int")) + add(F.slice(lengths, F.floor(i / block).cast("int") * block + 1, i % block)))
+    return F.flatten(F.zip_with(blocks, before, lambda part, start: F.transform(part, lambda _, i: start + add(F.slice(part, 1, i)))))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -51,32 +55,33 @@ def matches(text: Column, pattern: str) -> Column:
     replaced by another control character, which no pattern here accepts either.
     """
     clean = F.when(F.contains(text, F.lit(_MARK)), F.translate(text, _MARK, _STAND_IN)).otherwise(text)
-    parts = F.split(F.regexp_replace(clean, f"({pattern})", f"{_MARK}$1{_MARK}"), _MARK)
-    starts = running_starts(F.transform(parts, F.char_length))
-    spans = F.transform(parts, lambda part, i: F.struct(F.get(starts, i).alias("start"), (F.get(starts, i) + F.char_length(part)).alias("end"), part.alias("found")))
-    every_other = F.filter(spans, lambda _, i: i % 2 == 1)
+    split = F.split(F.regexp_replace(clean, f"({pattern})", f"{_MARK}$1{_MARK}"), _MARK)
+    span = lambda part, start: F.struct(start.alias("start"), (start + F.char_length(part)).alias("end"), part.alias("found"))
+    placed = let(split, lambda parts: F.zip_with(parts, let(F.transform(parts, F.char_length), running_starts), span))
     none = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    return F.when(F.regexp_like(text, F.lit(pattern)), every_other).otherwise(none)
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.filter(placed, lambda _, i: i % 2 == 1)).otherwise(none)
 
 
 def peak_entropy(candidate: Column) -> Column:
     """The most bits a character in any window of the candidate."""
-    chars = F.split(candidate, "")
     gain = F.array(*[F.lit(k * math.log2(k) if k else 0.0) for k in range(WINDOW + 2)])
 
-    def step(state: Column, i: Column) -> Column:
-        """Character i enters; the one WINDOW places before it, if any, leaves."""
-        enters, leaves, full = F.get(chars, i), F.get(chars, i - WINDOW), i >= WINDOW
-        window = F.slice(chars, F.greatest(i - WINDOW, F.lit(0)) + 1, F.least(i, F.lit(WINDOW)))
-        held = lambda char: F.size(F.filter(window, lambda c: c == char))
-        gone = F.when(full, F.get(gain, held(leaves)) - F.get(gain, held(leaves) - 1)).otherwise(0.0)
-        now = held(enters) - F.when(full & (enters == leaves), 1).otherwise(0)
-        total = state["total"] - gone + F.get(gain, now + 1) - F.get(gain, now)
-        bits = F.when(i >= WINDOW - 1, F.lit(math.log2(WINDOW)) - total / WINDOW).otherwise(0.0)
-        return F.struct(total.alias("total"), F.greatest(state["peak"], bits).alias("peak"))
+    def peak(chars: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            """Character i enters; the one WINDOW places before it, if any, leaves."""
+            enters, leaves, full = F.get(chars, i), F.get(chars, i - WINDOW), i >= WINDOW
+            window = F.slice(chars, F.greatest(i - WINDOW, F.lit(0)) + 1, F.least(i, F.lit(WINDOW)))
+            held = lambda char: F.size(F.filter(window, lambda c: c == char))
+            gone = F.when(full, F.get(gain, held(leaves)) - F.get(gain, held(leaves) - 1)).otherwise(0.0)
+            now = held(enters) - F.when(full & (enters == leaves), 1).otherwise(0)
+            total = state["total"] - gone + F.get(gain, now + 1) - F.get(gain, now)
+            bits = F.when(i >= WINDOW - 1, F.lit(math.log2(WINDOW)) - total / WINDOW).otherwise(0.0)
+            return F.struct(total.alias("total"), F.greatest(state["peak"], bits).alias("peak"))
+
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), start, step, lambda s: s["peak"])
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
-    return F.aggregate(F.sequence(F.lit(0), F.char_length(candidate) - 1), start, step, lambda s: s["peak"])
+    return let(F.split(candidate, ""), peak)
 
 
 def is_random(candidate: Column) -> Column:
@@ -98,6 +103,5 @@ def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     assigned = F.filter(matches(whole, ASSIGN), lambda s: F.char_length(F.regexp_extract(s["found"], ASSIGN, 1)) >= 6)
     known = F.concat(tagged(assigned, "assign"), tagged(matches(whole, ACCESS), "access"), tagged(matches(whole, HEX), "hex"))
     apart = lambda s, spans: ~F.exists(spans, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    found = docs.withColumn("secrets", known)
-    random = F.filter(matches(whole, CANDIDATE), lambda s: apart(s, F.col("secrets")) & is_random(s["found"]))
-    return found.withColumn("secrets", F.array_sort(F.concat("secrets", tagged(random, "random"))))
+    others = lambda spans: F.filter(matches(whole, CANDIDATE), lambda s: apart(s, spans) & is_random(s["found"]))
+    return docs.withColumn("secrets", let(known, lambda spans: F.array_sort(F.concat(spans, tagged(others(spans), "random")))))
