@@ -34,7 +34,9 @@ def utc_date(ms: Column) -> Column:
     not depend on the session time zone. Instants outside the representable date range
     give null.
     """
-    days = F.call_function("div", ms - time_of_day(ms), F.lit(DAY_MS))
+    # Division truncates towards zero; a started day before 1970 counts down to the next one.
+    started = F.when((ms < 0) & (time_of_day(ms) > 0), F.lit(1)).otherwise(F.lit(0))
+    days = F.call_function("div", ms, F.lit(DAY_MS)) - started
     return F.date_from_unix_date(days.try_cast("int"))
 
 
@@ -100,7 +102,7 @@ def median_of_values(values: Column) -> Column:
     The middle value, or for an even count the floored mean of the two middle values,
     computed in integer arithmetic so that it is exact for every 64-bit value.
     """
-    ordered = F.array_sort(values)
+    ordered = F.sort_array(values)
     n = F.size(ordered)
     lower = F.element_at(ordered, F.call_function("div", n + F.lit(1), F.lit(2)).cast("int"))
     upper = F.element_at(ordered, (F.call_function("div", n, F.lit(2)) + F.lit(1)).cast("int"))
@@ -122,11 +124,21 @@ def date_literal(value) -> Column:
     return F.lit(None if value is None else str(value)).cast("date")
 
 
+def day_number_literal(days: int | None) -> Column:
+    """A date literal from days since 1970; unlike Python's dates it can lie beyond the year 9999."""
+    return F.date_from_unix_date(F.lit(days).cast("int"))
+
+
+def latest_date(df, column: str = "work_date") -> Column:
+    """Greatest value of a date column, fetched once and returned as a literal."""
+    return day_number_literal(df.agg(F.unix_date(F.max(column))).first()[0])
+
+
 def date_bounds(df, column: str = "work_date") -> tuple[Column, Column]:
     """Least and greatest value of a date column, fetched once and returned as literals.
 
     One small aggregate job resolves both bounds; using them as literals lets every
     filter that depends on them be planned (and pushed down) as a constant.
     """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return date_literal(row["lo"]), date_literal(row["hi"])
+    row = df.agg(F.unix_date(F.min(column)).alias("lo"), F.unix_date(F.max(column)).alias("hi")).first()
+    return day_number_literal(row["lo"]), day_number_literal(row["hi"])

@@ -8,8 +8,8 @@ jobs at the end only read: they show what a load of the incoming lines would tou
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from punchcard.functions.columns import latest_date, month_start
 from punchcard.operators import load_steps
 from punchcard.operators.daily import day_rows
 from punchcard.plans import loads
@@ -42,7 +42,7 @@ def reject_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming lines that cannot become sessions, with the first reason, written as a quarantine table."""
     path = f"{run_folder(spark, 'quarantine')}/rejects"
     loads.write_quarantine(rejected_lines(classify_lines(_lines(spark, tables_dir))), path)
-    return spark.read.parquet(path).select("source_file", "line_no", "line", "reason")
+    return spark.read.schema("source_file string, line_no int, line string, reason string").parquet(path)
 
 
 def scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,9 +123,8 @@ def filter_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored month rows of the month a load of the latest incoming work date updates."""
-    latest = accepted_sessions(classify_lines(_lines(spark, tables_dir))).agg(F.max("work_date")).first()[0]
-    month = None if latest is None else latest.replace(day=1)
-    return load_steps.rows_of_period(_scanned(spark, tables_dir), "month", month)
+    latest = latest_date(accepted_sessions(classify_lines(_lines(spark, tables_dir))))
+    return load_steps.rows_of_period(_scanned(spark, tables_dir), "month", month_start(latest).cast("date"))
 
 
 def lookup_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:

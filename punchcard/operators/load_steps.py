@@ -13,7 +13,7 @@ grouping bounded by the calendar, so no group grows with the number of employees
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.columns import (
@@ -54,9 +54,9 @@ def rows_of_period(scanned: DataFrame, grain: str, period_start) -> DataFrame:
     """Stored rows of one period, matched on grain and period start.
 
     Matching on the decoded start rather than the label text treats 2017-1 and 2017-01
-    as the same month. A ``period_start`` of None selects nothing.
+    as the same month. ``period_start`` is a date, its text or a column; None selects nothing.
     """
-    start = date_literal(period_start)
+    start = period_start if isinstance(period_start, Column) else date_literal(period_start)
     return scanned.where((F.col("grain") == F.lit(grain)) & (F.col("period_start") == start)).select(*SCANNED)
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.columns import business_day_index, date_literal, median_floor
+from punchcard.functions.columns import business_day_index, date_literal, latest_date, median_floor
 
 EMPLOYEE_HORIZONS = (7, 30, 60, 90)
 ARRIVAL_HORIZONS = (30, 60, 90)
@@ -29,7 +29,7 @@ ALERT_THRESHOLD_MS = 3_600_000
 def as_of_column(days: DataFrame, as_of: str | dt.date | None) -> Column:
     """The as-of date as a column: a literal, or the latest work date of ``days``."""
     if as_of is None:
-        return date_literal(days.agg(F.max("work_date")).first()[0])
+        return latest_date(days)
     return date_literal(as_of)
 
 

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punchcard.functions.columns import date_literal, latest_date
 from punchcard.plans.ingest import stage_classified
 from punchcard.plans.store import apply_staged, day_rows_for_store, store_rows, upsert_days
 from punchcard.policy import DEFAULT_POLICY, Policy
@@ -64,9 +65,8 @@ def load_day(
     staged upsert, so a rerun after a failure resumes instead of starting over.
     """
     accepted = _classified_once(spark, lines, work, quarantine)
-    if day is None:
-        day = accepted.agg(F.max("work_date")).first()[0]
-    todo = accepted.where(F.col("work_date") == F.lit(str(day)).cast("date"))
+    loaded = latest_date(accepted) if day is None else date_literal(day)
+    todo = accepted.where(F.col("work_date") == loaded)
     upsert_days(spark, store_path, day_rows_for_store(todo, policy.expected_ms), f"{work}/upsert")
     return store_rows(spark, store_path)
 

@@ -15,7 +15,6 @@ and re-running a finished upsert changes nothing.
 from __future__ import annotations
 
 import calendar as pycal
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,11 +112,12 @@ def _month_label_of(day: Column) -> Column:
     return F.date_format(day, "yyyy-M")
 
 
-def _days_of_months(month_starts: Iterable[dt.date]) -> list[str]:
+def _days_of_months(months: Iterable[tuple[str, str]]) -> list[str]:
+    """Day labels of months given as the year and month parts of such labels; years may exceed 9999."""
     labels = []
-    for m in month_starts:
-        last = pycal.monthrange(m.year, m.month)[1]
-        labels += [dt.date(m.year, m.month, d).isoformat() for d in range(1, last + 1)]
+    for year, month in months:
+        last = pycal.monthrange(abs(int(year)), int(month))[1]
+        labels += [f"{year}-{month}-{day:02d}" for day in range(1, last + 1)]
     return labels
 
 
@@ -161,8 +161,8 @@ def stage_day_upsert(
     merged_days = _replace_keys(old_days, new_days).withColumn("grain", F.lit("day"))
     staged = merged_days
     if refresh_months and touched:
-        months = sorted({dt.date.fromisoformat(p).replace(day=1) for p in touched})
-        month_labels = [f"{m.year}-{m.month}" for m in months]
+        months = sorted({tuple(p.rsplit("-", 2)[:2]) for p in touched})
+        month_labels = [f"{year}-{int(month)}" for year, month in months]
         untouched_days = store.where(
             (F.col("grain") == "day")
             & F.col("period").isin(_days_of_months(months))
@@ -235,8 +235,11 @@ def refresh_all_months(spark: SparkSession, store_path: str, staging: str) -> No
 
 
 def day_rows_for_store(accepted: DataFrame, expected_ms: int) -> DataFrame:
-    """Five-column day rows from accepted sessions (emp_id, login_ms, logout_ms, work_date)."""
-    return accepted.groupBy("emp_id", "work_date").agg(
+    """Five-column day rows from accepted sessions (emp_id, login_ms, logout_ms, work_date).
+
+    Sessions whose login lies beyond all dates have no work date and give no row.
+    """
+    return accepted.where(F.col("work_date").isNotNull()).groupBy("emp_id", "work_date").agg(
         F.sum(F.col("logout_ms") - F.col("login_ms")).alias("workingtime"),
         F.min("login_ms").alias("arrivaltime"),
     ).select(

@@ -91,10 +91,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     emp_kind = _field_type(vv, "empId")
     login = _time_value(vv, "loginTime")
     logout = _time_value(vv, "logoutTime")
-    typed = parsed.select(
-        "source_file",
-        "line_no",
-        "line",
+    # A generated row is computed once; a filter on it can't make Spark parse the line again.
+    verdict = F.struct(
         F.when(vv.isNull() | ~single_value, F.lit("malformed"))
         .when(first != "{", F.lit("not_object"))
         .when(F.coalesce(emp_kind, F.lit("")) != "STRING", F.lit("missing_emp"))
@@ -104,6 +102,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         login.alias("login_ms"),
         logout.alias("logout_ms"),
     )
+    typed = parsed.select("source_file", "line_no", "line", F.inline(F.array(verdict)))
     accepted = F.col("reason").isNull()
     return typed.select(
         "source_file",
