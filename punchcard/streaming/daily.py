@@ -20,7 +20,7 @@ from punchcard.functions.columns import time_of_day
 from punchcard.policy import DEFAULT_POLICY, Policy
 from punchcard.sources.lines import accepted_sessions, classify_lines
 from punchcard.streaming.sources import BATCH_BYTES, line_stream, run_available
-from punchcard.workspace import path_exists
+from punchcard.workspace import path_exists, write_marker
 
 DAY_TABLE_SCHEMA = (
     "emp_id string, working_ms bigint, absent_ms bigint, arrival_ms bigint, arrival_tod_ms bigint, work_date date"
@@ -33,21 +33,23 @@ def merge_by_key(
 ) -> None:
     """Replace the rows of ``table`` whose keys appear in ``updates`` (partitioned by work_date).
 
-    Only the work-date partitions present in ``updates`` are read and rewritten; the
-    merged partitions are staged first so the table is never read and overwritten by the
-    same job.
+    Only the work-date partitions present in ``updates`` are read and rewritten. Their new
+    content is staged in full, and marked so, before the table is touched. A merge that
+    stopped while it replaced partitions, and so may have left some missing, is repeated
+    from the staged copy. Rows without a work date are left out.
     """
-    dates = [r.work_date for r in updates.select("work_date").distinct().collect()]
-    if not dates:
-        return
-    merged = updates
-    if path_exists(spark, table):
-        old = spark.read.schema(schema).parquet(table).where(F.col("work_date").isin(dates))
+    # Written on a repeat too: the stream's state needs the whole batch to be read.
+    updates.where(F.col("work_date").isNotNull()).write.mode("overwrite").parquet(f"{staging}/updates")
+    if not path_exists(spark, f"{staging}/_STAGED"):
+        updates = spark.read.schema(schema).parquet(f"{staging}/updates")
+        # Day numbers, as dates beyond the year 9999 don't fit Python's.
+        dates = [r[0] for r in updates.select(F.unix_date("work_date")).distinct().collect()]
+        old = spark.read.schema(schema).parquet(table).where(F.unix_date("work_date").isin(dates))
         kept = old.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*old.columns))
-    merged.write.mode("overwrite").parquet(staging)
+        kept.unionByName(updates).write.mode("overwrite").parquet(f"{staging}/merged")
+        write_marker(spark, f"{staging}/_STAGED")
     (
-        spark.read.schema(schema).parquet(staging)
+        spark.read.schema(schema).parquet(f"{staging}/merged")
         .hint("rebalance", "work_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -56,6 +58,12 @@ def merge_by_key(
     )
 
 
+def _create_table(spark: SparkSession, table: str, schema: str) -> None:
+    """Create an empty table where there is none, so that it can be read before any line is accepted."""
+    if not path_exists(spark, table):
+        spark.createDataFrame([], schema).write.partitionBy("work_date").parquet(table)
+
+
 def _accepted_stream(spark: SparkSession, landing: str, batch_bytes: int) -> DataFrame:
     return accepted_sessions(classify_lines(line_stream(spark, landing, batch_bytes)))
 
@@ -69,6 +77,7 @@ def stream_day_rows(
     batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep ``table`` (emp_id, work_date, working_ms, absent_ms, arrival_ms, arrival_tod_ms) current."""
+    _create_table(spark, table, DAY_TABLE_SCHEMA)
     totals = _accepted_stream(spark, landing, batch_bytes).groupBy("emp_id", "work_date").agg(
         F.sum(F.col("logout_ms") - F.col("login_ms")).alias("working_ms"),
         F.min("login_ms").alias("arrival_ms"),
@@ -100,6 +109,7 @@ def stream_headcount(
     spark: SparkSession, landing: str, table: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Keep ``table`` (work_date, headcount) current: distinct employees per date, late lines included."""
+    _create_table(spark, table, HEADCOUNT_SCHEMA)
     counts = (
         _accepted_stream(spark, landing, batch_bytes)
         .select("work_date", "emp_id")

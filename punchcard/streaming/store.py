@@ -26,10 +26,10 @@ def upsert_batch(
     write_batch(batch, batch_id, work)
     sessions = spark.read.schema(SESSIONS_SCHEMA).parquet(f"{work}/sessions")
     touched = sessions.where(F.col("batch_id") == batch_id).select("emp_id", "work_date").distinct()
-    dates = [r.work_date for r in touched.select("work_date").distinct().collect()]
+    dates = [r[0] for r in touched.where("work_date is not null").select(F.unix_date("work_date")).distinct().collect()]
     if not dates:
         return
-    history = sessions.where(F.col("work_date").isin(dates)).join(touched, ["emp_id", "work_date"], "left_semi")
+    history = sessions.where(F.unix_date("work_date").isin(dates)).join(touched, ["emp_id", "work_date"], "left_semi")
     upsert_days(spark, store_path, day_rows_for_store(history, policy.expected_ms), f"{work}/_upserts/{batch_id}")
 
 

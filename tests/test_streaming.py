@@ -134,3 +134,25 @@ def test_batch_size_does_not_change_results(spark, run):
     assert tables["small"][0] == len(FILES)
     assert tables["large"][0] == 1
     assert tables["small"][1] == tables["large"][1]
+
+
+def test_day_rows_survive_a_stop_between_partitions(spark, run):
+    landing, table, checkpoint = f"{run}/landing", f"{run}/days", f"{run}/checkpoint"
+    land(spark, landing, list(FILES)[:2])
+    sdaily.stream_day_rows(spark, landing, table, checkpoint)
+    land(spark, landing, list(FILES)[2:])
+    sdaily.stream_day_rows(spark, landing, table, checkpoint)
+    before = sorted(map(tuple, sdaily.read_day_table(spark, table).collect()))
+    # As if the last merge had stopped after it removed a date: emp_2 of that date wasn't in the last batch.
+    forget_last_batch(checkpoint)
+    os.rename(f"{table}/work_date=2017-01-18", f"{run}/removed")
+    sdaily.stream_day_rows(spark, landing, table, checkpoint)
+    assert sorted(map(tuple, sdaily.read_day_table(spark, table).collect())) == before
+
+
+def test_tables_without_accepted_lines(spark, run):
+    lines(spark, [("2017-01-18_eventsData.json", 1, "not json")]).write.parquet(f"{run}/landing")
+    sdaily.stream_day_rows(spark, f"{run}/landing", f"{run}/days", f"{run}/c1")
+    sdaily.stream_headcount(spark, f"{run}/landing", f"{run}/headcount", f"{run}/c2")
+    assert sdaily.read_day_table(spark, f"{run}/days").count() == 0
+    assert sdaily.read_headcount_table(spark, f"{run}/headcount").count() == 0
