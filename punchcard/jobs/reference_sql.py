@@ -592,7 +592,45 @@ FROM d FULL OUTER JOIN m ON d.empid = m.empid AND d.period_start = m.period_star
 WHERE d.empid IS NULL OR m.empid IS NULL
 """
 
+TIME_ACCOUNT = _DAYS + """
+, workdays AS (SELECT DISTINCT work_date FROM days WHERE isodow(work_date) < 6),
+entries AS (
+  SELECT emp_no, emp_id, work_date, 30600000 AS owed, 0 AS worked
+  FROM staff JOIN workdays ON work_date >= hired_on AND (left_on IS NULL OR work_date <= left_on)
+  UNION ALL
+  SELECT emp_no, staff.emp_id, work_date, 0, working_ms FROM staff JOIN days ON days.emp_id = staff.emp_id
+),
+months AS (
+  SELECT emp_no, emp_id, CAST(date_trunc('month', work_date) AS DATE) AS period_start,
+         CAST(sum(owed) AS BIGINT) AS owed_ms, CAST(sum(worked) AS BIGINT) AS worked_ms
+  FROM entries GROUP BY ALL
+)
+SELECT *, worked_ms - owed_ms AS balance_ms,
+       CAST(sum(worked_ms - owed_ms) OVER (PARTITION BY emp_no ORDER BY period_start) AS BIGINT) AS carried_ms
+FROM months
+"""
+
+EXPECTED_ARRIVAL_BACKTEST = _DAYS + """
+, pairs AS (
+  SELECT d.emp_id, d.work_date, d.arrival_tod_ms, h.n,
+         CAST(floor(median(p.arrival_tod_ms)) AS BIGINT) AS predicted
+  FROM days d
+  CROSS JOIN (VALUES (30), (60), (90)) h(n)
+  JOIN days p ON p.emp_id = d.emp_id AND p.work_date >= d.work_date - h.n AND p.work_date < d.work_date
+  GROUP BY ALL
+),
+judged AS (
+  SELECT * FROM pairs WHERE (emp_id, work_date) IN (SELECT (emp_id, work_date) FROM pairs WHERE n = 30)
+)
+SELECT CAST(date_trunc('month', work_date) AS DATE) AS period_start, CAST(n AS INTEGER) AS horizon_days,
+       count(*) AS predictions, avg(abs(arrival_tod_ms - predicted)) AS mean_error_ms,
+       CAST(floor(median(abs(arrival_tod_ms - predicted))) AS BIGINT) AS median_error_ms
+FROM judged GROUP BY ALL
+"""
+
 REPORTS = {
+    "time_account": TIME_ACCOUNT,
+    "expected_arrival_backtest": EXPECTED_ARRIVAL_BACKTEST,
     "session_durations": SESSION_DURATIONS,
     "daily_summary": DAILY_SUMMARY,
     "daily_headcount": DAILY_HEADCOUNT,

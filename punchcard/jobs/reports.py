@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from punchcard.functions import calendar as cal
 from punchcard.functions.columns import day_label, month_label, month_start
-from punchcard.operators import compliance, daily, intervals, org, quality, rollup, roster, trailing
+from punchcard.operators import accounts, compliance, daily, intervals, org, quality, rollup, roster, trailing
 from punchcard.plans.store import scan_summary
 from punchcard.sources.archive import session_durations as _durations
 from punchcard.sources.archive import valid_sessions
@@ -311,6 +311,16 @@ def business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cal.business_days(cal.calendar_for(spark, sessions_of(spark, tables_dir)))
 
 
+def time_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rostered employee and month: time owed against time worked, with the balance carried forward."""
+    return accounts.time_account(staged_days_of(spark, tables_dir), read_table(spark, tables_dir, "staff"))
+
+
+def expected_arrival_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: how well the median arrival of the last 30, 60 or 90 days predicts the next arrival."""
+    return accounts.expected_arrival_backtest(days_of(spark, tables_dir))
+
+
 def legacy_month_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy store after loading every archived file in order and reloading the last week,
     beside the stored summary rows."""
