@@ -628,7 +628,31 @@ SELECT CAST(date_trunc('month', work_date) AS DATE) AS period_start, CAST(n AS I
 FROM judged GROUP BY ALL
 """
 
+SITE_OCCUPANCY = _DAYS + """
+, sites AS (
+  SELECT s.emp_id, d.site FROM staff s
+  LEFT JOIN departments d ON d.dept_code = upper(regexp_replace(s.dept_code, '^\\s+|\\s+$', '', 'g'))
+),
+spans AS (
+  SELECT site, work_date, s.emp_id, login_ms,
+         least(logout_ms, (work_date - DATE '1970-01-01' + 1) * 86400000) AS logout_ms
+  FROM sessions s JOIN sites ON sites.emp_id = s.emp_id WHERE logout_ms > login_ms
+),
+-- The most are present at some login, so only these moments are looked at.
+moments AS (SELECT DISTINCT site, work_date, login_ms AS t FROM spans),
+present AS (
+  SELECT m.site, m.work_date, t, count(DISTINCT emp_id) AS n
+  FROM moments m JOIN spans s ON s.site IS NOT DISTINCT FROM m.site AND s.work_date = m.work_date AND login_ms <= t AND t < logout_ms
+  GROUP BY ALL
+),
+people AS (SELECT site, work_date, count(DISTINCT emp_id) AS employees FROM spans GROUP BY ALL)
+SELECT p.site, p.work_date, any_value(employees) AS employees, max(n) AS peak_employees, arg_max(t, (n, -t)) AS peak_start_ms
+FROM present p JOIN people e ON e.site IS NOT DISTINCT FROM p.site AND e.work_date = p.work_date
+GROUP BY ALL
+"""
+
 REPORTS = {
+    "site_occupancy": SITE_OCCUPANCY,
     "time_account": TIME_ACCOUNT,
     "expected_arrival_backtest": EXPECTED_ARRIVAL_BACKTEST,
     "session_durations": SESSION_DURATIONS,

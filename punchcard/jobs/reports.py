@@ -311,6 +311,11 @@ def business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cal.business_days(cal.calendar_for(spark, sessions_of(spark, tables_dir)))
 
 
+def site_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per office site and date: employees present, and the most at one moment."""
+    return intervals.site_occupancy(sessions_of(spark, tables_dir), read_table(spark, tables_dir, "staff"), read_table(spark, tables_dir, "departments"))
+
+
 def time_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rostered employee and month: time owed against time worked, with the balance carried forward."""
     return accounts.time_account(staged_days_of(spark, tables_dir), read_table(spark, tables_dir, "staff"))

@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from punchcard.functions.columns import day_start_ms
+from punchcard.operators.org import normalized_dept
+from punchcard.policy import DAY_MS
+
 SWEEP_BUCKET_MS = 60_000
 _KEYS = ["emp_id", "work_date"]
 
@@ -109,3 +113,30 @@ def presence_time(sessions: DataFrame, bucket_ms: int = SWEEP_BUCKET_MS) -> Data
         (F.col("last_logout") - F.col("first_login") - F.col("covered_ms")).alias("break_ms"),
         (F.col("pieces") - F.lit(1)).alias("breaks"),
     )
+
+
+def site_occupancy(sessions: DataFrame, staff: DataFrame, departments: DataFrame, bucket_ms: int = SWEEP_BUCKET_MS) -> DataFrame:
+    """Per office site and date: employees present, the most at one moment, and when that was first reached.
+
+    Sessions end with their work date at the latest. An employee's sessions are first joined into
+    pieces of presence, so several open at once count once. Employees off the roster are left out;
+    those whose department is unknown make up the site null.
+    """
+    day_end = day_start_ms(F.col("work_date")) + DAY_MS
+    inside = sessions.where("logout_ms > login_ms").withColumn("logout_ms", F.least("logout_ms", day_end))
+    events = sweep_events(inside, starts_first=True, bucket_ms=bucket_ms)
+    comes = (F.col("delta") == 1) & (F.col("open_before") == 0)
+    leaves = (F.col("delta") == -1) & (F.col("open_after") == 0)
+    edges = events.where(comes | leaves).select(*_KEYS, "t", "delta").withColumn(
+        "first", (F.row_number().over(Window.partitionBy(*_KEYS).orderBy("t")) == 1).cast("int"))
+    sites = staff.select("emp_id", normalized_dept(F.col("dept_code")).alias("dept_code")).join(
+        departments.select("dept_code", "site"), "dept_code", "left").select("emp_id", "site")
+    keys = ["site", "work_date"]
+    moments = edges.join(sites, "emp_id").groupBy(*keys, "t").agg(F.sum("delta").alias("net"), F.sum("first").alias("new"))
+    so_far = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peak = F.max(F.struct("present", (-F.col("t")).alias("order")))
+    return (
+        moments.withColumn("present", F.sum("net").over(so_far))
+        .groupBy(*keys).agg(F.sum("new").alias("employees"), peak.alias("peak"))
+        .select(*keys, "employees", F.col("peak.present").alias("peak_employees"), (-F.col("peak.order")).alias("peak_start_ms"))
+    )
