@@ -115,7 +115,10 @@ def link_block(table: pa.Table, percent: int) -> pa.Table:
     nodes, sizes = table.column("node").to_numpy(), np.diff(column.offsets.to_numpy())
     owner = np.repeat(np.arange(len(nodes)), sizes)
     shared = shared_counts(column.flatten().to_numpy(), owner, len(nodes))
-    linked = (100 + percent) * shared >= percent * (sizes[:, None] + sizes[None, :]).astype(np.float32)
+    linked = np.empty(shared.shape, bool)
+    for i, row in enumerate(shared):  # row by row, in exact numbers, without another large matrix
+        linked[i] = (100 + percent) * row.astype(np.int64) >= percent * (sizes[i] + sizes)
+    del shared
     np.fill_diagonal(linked, True)
     order = np.argsort(nodes)
     linked, nodes = linked[np.ix_(order, order)], nodes[order]
