@@ -67,6 +67,24 @@ SELECT emp_id, date_trunc('month', work_date)::DATE AS period_start,
 FROM days GROUP BY 1, 2, 3
 """
 
+LOCAL_TIME_SUMMARY = _DAYS + """
+, clock AS (
+  SELECT *, timezone('Australia/Sydney', timezone('UTC', epoch_ms(login_ms))) AS shown FROM sessions
+), local_days AS (
+  SELECT emp_id, shown::DATE AS d, sum(logout_ms - login_ms) AS working_ms, min(login_ms) AS arrival_ms,
+         arg_min(epoch_ms(shown) - epoch_ms(shown::DATE::TIMESTAMP), login_ms) AS tod
+  FROM clock GROUP BY emp_id, shown::DATE
+)
+SELECT emp_id, 'day' AS grain, d AS period_start, strftime(d, '%Y-%m-%d') AS period, CAST(working_ms AS BIGINT) AS working_ms,
+       CAST(30600000 - working_ms AS BIGINT) AS absent_ms, arrival_ms, tod AS arrival_tod_ms
+FROM local_days
+UNION ALL
+SELECT emp_id, 'month', date_trunc('month', d)::DATE, strftime(d, '%Y') || '-' || CAST(month(d) AS VARCHAR),
+       CAST(sum(working_ms) AS BIGINT), CAST(sum(30600000 - working_ms) AS BIGINT),
+       CAST(floor(quantile_cont(arrival_ms, 0.5)) AS BIGINT), CAST(floor(quantile_cont(tod, 0.5)) AS BIGINT)
+FROM local_days GROUP BY ALL
+"""
+
 MEDIAN_ARRIVAL = _DAYS + """
 SELECT emp_id, count(*) AS days_present,
        CAST(floor(quantile_cont(arrival_ms, 0.5)) AS BIGINT) AS median_arrival_ms,
@@ -652,6 +670,7 @@ GROUP BY ALL
 """
 
 REPORTS = {
+    "local_time_summary": LOCAL_TIME_SUMMARY,
     "site_occupancy": SITE_OCCUPANCY,
     "time_account": TIME_ACCOUNT,
     "expected_arrival_backtest": EXPECTED_ARRIVAL_BACKTEST,
@@ -986,3 +1005,69 @@ FILE_JOBS = {
     "ingest_badge_files": INGEST_BADGE_FILES,
     "synthetic_roster": SYNTHETIC_ROSTER,
 }
+
+# An id without surrounding white space, A-Z lower-cased.
+_BADGE_KEY = (
+    "translate(regexp_replace({}, '^[\\s\\x{{00A0}}]+|[\\s\\x{{00A0}}]+$', '', 'g'), "
+    "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+)
+
+CLEAN_SESSIONS = _DAYS + f"""
+, roster AS (SELECT emp_id AS roster_id, {_BADGE_KEY.format("emp_id")} AS k FROM staff WHERE emp_id IS NOT NULL)
+, matched AS (
+  SELECT s.*, coalesce(
+      (SELECT min(r.roster_id) FROM roster r WHERE r.roster_id = s.emp_id),
+      (SELECT min(r.roster_id) FROM roster r WHERE r.k = {_BADGE_KEY.format("s.emp_id")})) AS roster_id
+  FROM sessions s WHERE logout_ms >= login_ms
+)
+SELECT roster_id AS emp_id, login_ms, logout_ms, work_date, count(*) AS copies, min(source_file) AS first_file
+FROM matched WHERE roster_id IS NOT NULL GROUP BY roster_id, login_ms, logout_ms, work_date
+"""
+
+ERASE_FORMER_EMPLOYEES = _DAYS + f"""
+, people AS (
+  SELECT emp_no, emp_id, left_on, {_BADGE_KEY.format("emp_id")} AS k,
+         coalesce(left_on < (SELECT max(work_date) FROM sessions) - 90, false) AS due
+  FROM staff
+)
+SELECT emp_no, emp_id, left_on,
+       (SELECT count(*) FROM badge_sessions b WHERE {_BADGE_KEY.format("b.emp_id")} = p.k
+          AND p.k NOT IN (SELECT k FROM people WHERE NOT due AND k IS NOT NULL)) AS sessions_erased,
+       (SELECT count(*) FROM summary_store s WHERE {_BADGE_KEY.format("s.empid")} = p.k
+          AND p.k NOT IN (SELECT k FROM people WHERE NOT due AND k IS NOT NULL)) AS summaries_erased
+FROM people p WHERE due
+"""
+
+MERGE_INCOMING_FILES = _LINES + """
+, fresh AS (
+  SELECT emp_id, login_ms, logout_ms, work_date FROM accepted
+  WHERE source_file NOT IN (SELECT source_file FROM badge_sessions)
+), archived AS (
+  SELECT emp_id, try_cast(login_time AS BIGINT) AS login_ms, try_cast(logout_time AS BIGINT) AS logout_ms
+  FROM badge_sessions
+  WHERE emp_id IS NOT NULL AND regexp_full_match(login_time, '-?[0-9]+') AND regexp_full_match(logout_time, '-?[0-9]+')
+), every_day AS (
+  SELECT emp_id, work_date, sum(logout_ms - login_ms) AS working_ms, min(login_ms) AS arrival_ms
+  FROM (
+    SELECT *, DATE '1970-01-01' + CAST((login_ms - (((login_ms % 86400000) + 86400000) % 86400000)) // 86400000 AS INTEGER) AS work_date
+    FROM archived WHERE login_ms IS NOT NULL AND logout_ms IS NOT NULL
+    UNION ALL SELECT * FROM fresh
+  ) GROUP BY emp_id, work_date
+), grains AS (SELECT unnest(['day', 'week', 'month']) AS grain)
+SELECT emp_id, grain, date_trunc(grain, work_date)::DATE AS period_start,
+       CAST(sum(working_ms) AS BIGINT) AS working_ms, CAST(sum(30600000 - working_ms) AS BIGINT) AS absent_ms,
+       CAST(floor(quantile_cont(arrival_ms, 0.5)) AS BIGINT) AS arrival_ms,
+       CAST(floor(quantile_cont(((arrival_ms % 86400000) + 86400000) % 86400000, 0.5)) AS BIGINT) AS arrival_tod_ms,
+       count(*) AS days_present
+FROM every_day, grains
+GROUP BY 1, 2, 3
+HAVING (emp_id, grain, period_start) IN (
+  SELECT (emp_id, g.grain, date_trunc(g.grain, work_date)::DATE) FROM fresh, grains g)
+"""
+
+# Query name -> reference SQL for the jobs that clean, extend or cut down the archive.
+ARCHIVE_JOBS = {
+    "clean_sessions": CLEAN_SESSIONS,
+    "erase_former_employees": ERASE_FORMER_EMPLOYEES,
+    "merge_incoming_files": MERGE_INCOMING_FILES,
+}

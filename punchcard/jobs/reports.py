@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from punchcard.functions import calendar as cal
 from punchcard.functions.columns import day_label, month_label, month_start
-from punchcard.operators import accounts, compliance, daily, intervals, org, quality, rollup, roster, trailing
+from punchcard.operators import accounts, compliance, daily, intervals, local_time, org, quality, rollup, roster, trailing
 from punchcard.plans.store import scan_summary
 from punchcard.sources.archive import session_durations as _durations
 from punchcard.sources.archive import valid_sessions
@@ -38,6 +38,11 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_summary(sessions_of(spark, tables_dir))
 
 
+def local_time_summary(spark: SparkSession, tables_dir: str, zone: str = "Australia/Sydney") -> DataFrame:
+    """Day and month summaries by the calendar and clock of an IANA time zone."""
+    return local_time.day_and_month_rows(local_time.local_day_rows(sessions_of(spark, tables_dir), zone))
+
+
 def daily_working_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per employee and work date: the sum of session durations."""
     return days_of(spark, tables_dir).select("emp_id", "work_date", "working_ms")

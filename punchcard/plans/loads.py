@@ -21,8 +21,17 @@ from pyspark.sql import functions as F
 
 from punchcard.functions.columns import date_literal, latest_date
 from punchcard.plans.ingest import stage_classified
-from punchcard.plans.store import apply_staged, day_rows_for_store, store_rows, upsert_days
+from punchcard.plans.partitions import create_table
+from punchcard.plans.store import (
+    PARTITIONED_BY,
+    STORE_SCHEMA,
+    apply_staged,
+    day_rows_for_store,
+    store_rows,
+    upsert_days,
+)
 from punchcard.policy import DEFAULT_POLICY, Policy
+from punchcard.sources.files import read_event_files
 from punchcard.sources.lines import accepted_sessions, classify_lines, rejected_lines
 from punchcard.workspace import list_names, list_subfolders, path_exists, write_marker
 
@@ -91,6 +100,27 @@ def backfill_range(
     return store_rows(spark, store_path)
 
 
+def summarize_event_files(
+    spark: SparkSession,
+    folder: str,
+    store_path: str,
+    work: str,
+    quarantine: str,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Summarise the daily event files of a date range into a store, from files to day and month rows.
+
+    ``folder`` holds text files named ``<date>_eventsData.json``. The dates choose files,
+    not sessions: a file's sessions count on the day of their login. The store is created
+    if there is none; returns it.
+    """
+    create_table(spark, store_path, STORE_SCHEMA, PARTITIONED_BY)
+    lines = read_event_files(spark, folder, start, end)
+    return backfill_range(spark, lines, store_path, None, None, work, quarantine, policy)
+
+
 def _finish_open_runs(spark: SparkSession, store_path: str, state: str) -> None:
     """Re-apply any run that staged its partitions but did not finish replacing them."""
     for name in sorted(list_subfolders(spark, f"{state}/runs")):

@@ -6,10 +6,11 @@ rewrites only the folders it touches, by dynamic partition overwrite.
 
 Crash safety: an upsert first writes the complete new content of every touched
 partition to a staging folder and drops a ``_STAGED`` marker there; only then are the
-store's partitions replaced from that copy, followed by a ``_DONE`` marker. A run that
-stops before ``_STAGED`` left the store untouched and simply starts over; a run that
-stops after it re-applies the staged copy. Either way no row is lost or counted twice,
-and re-running a finished upsert changes nothing.
+store's partitions replaced from that copy, followed by a ``_DONE`` marker. Readers take
+partitions that are being replaced from the copy (``plans.partitions``). A run that
+stops before ``_STAGED`` left the store untouched and simply starts over; a run that stops
+after it re-applies the staged copy. Either way no row is lost or counted twice, and
+re-running a finished upsert changes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punchcard.functions.columns import median_floor
+from punchcard.plans.partitions import finish_pending, read_partitions, replace_partitions
 from punchcard.workspace import path_exists, write_marker
 
 STORE_COLUMNS = ["empid", "workingtime", "absenttime", "arrivaltime", "period"]
@@ -35,6 +37,8 @@ STORE_SCHEMA = T.StructType([
     T.StructField("period", T.StringType()),
 ])
 
+PARTITIONED_BY = ["grain", "period"]
+
 # Labels: a padded date; a month as yyyy-M (the store's own form) or yyyy-MM.
 DAY_LABEL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MONTH_LABEL = r"^[0-9]{4}-(?:0?[1-9]|1[0-2])\z"
@@ -100,7 +104,7 @@ def import_store(legacy: DataFrame, path: str) -> None:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """All store rows, with the partition columns grain and period (read as text)."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+    return read_partitions(spark, path, STORE_SCHEMA, PARTITIONED_BY)
 
 
 def store_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -154,6 +158,7 @@ def stage_day_upsert(
     employees concerned are recomputed from the day rows of their month as they will be
     after the upsert. Writes the staged partitions and the ``_STAGED`` marker.
     """
+    finish_pending(spark, store_path, STORE_SCHEMA, PARTITIONED_BY)
     new_days = new_days.select(*STORE_COLUMNS)
     touched = sorted(r.period for r in new_days.select("period").distinct().collect())
     store = read_store(spark, store_path)
@@ -187,14 +192,7 @@ def stage_day_upsert(
 
 def apply_staged(spark: SparkSession, store_path: str, staging: str) -> None:
     """Replace the store partitions present in the staging copy, then mark the upsert done."""
-    staged = read_store(spark, f"{staging}/partitions")
-    (
-        staged.hint("rebalance", "grain", "period")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("grain", "period")
-        .parquet(store_path)
-    )
+    replace_partitions(spark, store_path, f"{staging}/partitions", STORE_SCHEMA, PARTITIONED_BY)
     write_marker(spark, f"{staging}/_DONE")
 
 
@@ -221,6 +219,7 @@ def refresh_all_months(spark: SparkSession, store_path: str, staging: str) -> No
     if path_exists(spark, f"{staging}/_DONE"):
         return
     if not path_exists(spark, f"{staging}/_STAGED"):
+        finish_pending(spark, store_path, STORE_SCHEMA, PARTITIONED_BY)
         store = read_store(spark, store_path)
         days = store.where(F.col("grain") == "day").select(*STORE_COLUMNS)
         new_months = month_rows_from_days(days)

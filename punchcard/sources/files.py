@@ -1,4 +1,4 @@
-"""JSON-lines session files, one folder per work date, written once.
+"""JSON-lines session files: reading the delivered ones, writing one folder per work date.
 
 Records are written the way the badge readers deliver them: one object per line with
 ``empId``, ``loginTime`` and ``logoutTime``, every value a JSON string and the times in
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from punchcard.functions.columns import date_literal
 from punchcard.workspace import list_subfolders
 
 # What a session file holds, read back with a declared schema.
@@ -24,6 +25,28 @@ SESSION_FILE_RECORD = T.StructType([
     T.StructField("work_date", T.DateType()),
 ])
 
+EVENT_FILE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_eventsData\.json\z"
+
+
+def read_event_files(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Lines (source_file, line_no, line) of the files ``<date>_eventsData.json`` from start to end inclusive.
+
+    Missing dates are skipped; a missing bound leaves that side open. Spark leaves out the
+    other files by their names, without reading them. Large files are split between tasks,
+    so lines carry no number (``line_no`` is null).
+    """
+    name = F.col("_metadata.file_name")
+    day = F.try_to_date(F.substring(name, 1, 10), "yyyy-MM-dd")
+    wanted = name.rlike(EVENT_FILE) & day.isNotNull()
+    if start is not None:
+        wanted = wanted & (day >= date_literal(start))
+    if end is not None:
+        wanted = wanted & (day <= date_literal(end))
+    return spark.read.text(folder).where(wanted).select(
+        name.alias("source_file"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line")
+    )
+
+
 _PARTITION_PREFIX = "work_date="
 
 
@@ -68,7 +91,7 @@ def stored_file_dates(archive: DataFrame) -> DataFrame:
     return (
         archive.select(name)
         .distinct()
-        .where(name.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_eventsData\.json\z"))
+        .where(name.rlike(EVENT_FILE))
         .select(F.try_to_date(F.substring(name, 1, 10), "yyyy-MM-dd").alias("work_date"))
         .where(F.col("work_date").isNotNull())
         .distinct()

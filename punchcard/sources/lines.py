@@ -12,7 +12,8 @@ reason that applies, in this order:
 * ``bad_time``    - a time absent, null, or not an integer / integer string in 64 bits
 
 Parsing runs entirely in the JVM: ``try_parse_json`` builds a Variant, the Variant's
-value types decide the reasons, and two regular expressions plus a bracket-depth scan
+value types decide the reasons (an object with a repeated key is read a second way, its
+last value counting), and two regular expressions plus a bracket-depth scan
 confirm that nothing follows the first JSON value (the parser alone stops after it).
 """
 
@@ -42,7 +43,6 @@ _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _SCALAR = r'^(?:""|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)\z'
 
 
-
 def _first_close(brackets: Column) -> Column:
     """Index of the bracket that brings the nesting depth back to zero for the first time."""
     init = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("pos"), F.lit(-1).alias("closed_at"))
@@ -67,6 +67,23 @@ def _time_value(v: Column, name: str) -> Column:
     )
 
 
+def _parse(text: Column) -> Column:
+    """The line's JSON value as a Variant, or null if it isn't JSON.
+
+    A Variant can't hold an object that repeats a key, so of such an object only the
+    fields of a session are read, and of an array that holds one nothing.
+    """
+    fields = "empId variant, loginTime variant, logoutTime variant, broken string"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+    session = F.from_json(text, fields, strict)
+    readable = F.startswith(text, F.lit("{")) & session["broken"].isNull()
+    is_array = F.startswith(text, F.lit("[")) & F.from_json(text, "array<string>", strict).isNotNull()
+    return F.coalesce(
+        F.try_parse_json(text),
+        F.when(readable, F.to_variant_object(session)).when(is_array, F.parse_json(F.lit("[]"))),
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its verdict.
 
@@ -75,7 +92,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("line"), _EDGE_WHITESPACE, "")
     staged = lines.select("source_file", "line_no", "line", text.alias("__text"))
-    v = F.try_parse_json(F.col("__text"))
+    v = _parse(F.col("__text"))
     first = F.substring(F.col("__text"), 1, 1)
     last = F.substring(F.col("__text"), -1, 1)
     skeleton = F.regexp_replace(F.col("__text"), _STRING_LITERAL, '""')

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.columns import time_of_day
+from punchcard.plans.partitions import create_table, merge_by_key, read_partitions
 from punchcard.policy import DEFAULT_POLICY, Policy
 from punchcard.sources.lines import accepted_sessions, classify_lines
 from punchcard.streaming.sources import BATCH_BYTES, line_stream, run_available
-from punchcard.workspace import path_exists, write_marker
 
 DAY_TABLE_SCHEMA = (
     "emp_id string, working_ms bigint, absent_ms bigint, arrival_ms bigint, arrival_tod_ms bigint, work_date date"
@@ -28,42 +28,6 @@ DAY_TABLE_SCHEMA = (
 HEADCOUNT_SCHEMA = "headcount bigint, work_date date"
 
 
-def merge_by_key(
-    spark: SparkSession, updates: DataFrame, table: str, keys: list[str], schema: str, staging: str
-) -> None:
-    """Replace the rows of ``table`` whose keys appear in ``updates`` (partitioned by work_date).
-
-    Only the work-date partitions present in ``updates`` are read and rewritten. Their new
-    content is staged in full, and marked so, before the table is touched. A merge that
-    stopped while it replaced partitions, and so may have left some missing, is repeated
-    from the staged copy. Rows without a work date are left out.
-    """
-    # Written on a repeat too: the stream's state needs the whole batch to be read.
-    updates.where(F.col("work_date").isNotNull()).write.mode("overwrite").parquet(f"{staging}/updates")
-    if not path_exists(spark, f"{staging}/_STAGED"):
-        updates = spark.read.schema(schema).parquet(f"{staging}/updates")
-        # Day numbers, as dates beyond the year 9999 don't fit Python's.
-        dates = [r[0] for r in updates.select(F.unix_date("work_date")).distinct().collect()]
-        old = spark.read.schema(schema).parquet(table).where(F.unix_date("work_date").isin(dates))
-        kept = old.join(updates.select(*keys), keys, "left_anti")
-        kept.unionByName(updates).write.mode("overwrite").parquet(f"{staging}/merged")
-        write_marker(spark, f"{staging}/_STAGED")
-    (
-        spark.read.schema(schema).parquet(f"{staging}/merged")
-        .hint("rebalance", "work_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("work_date")
-        .parquet(table)
-    )
-
-
-def _create_table(spark: SparkSession, table: str, schema: str) -> None:
-    """Create an empty table where there is none, so that it can be read before any line is accepted."""
-    if not path_exists(spark, table):
-        spark.createDataFrame([], schema).write.partitionBy("work_date").parquet(table)
-
-
 def _accepted_stream(spark: SparkSession, landing: str, batch_bytes: int) -> DataFrame:
     return accepted_sessions(classify_lines(line_stream(spark, landing, batch_bytes)))
 
@@ -77,7 +41,7 @@ def stream_day_rows(
     batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep ``table`` (emp_id, work_date, working_ms, absent_ms, arrival_ms, arrival_tod_ms) current."""
-    _create_table(spark, table, DAY_TABLE_SCHEMA)
+    create_table(spark, table, DAY_TABLE_SCHEMA, ["work_date"])
     totals = _accepted_stream(spark, landing, batch_bytes).groupBy("emp_id", "work_date").agg(
         F.sum(F.col("logout_ms") - F.col("login_ms")).alias("working_ms"),
         F.min("login_ms").alias("arrival_ms"),
@@ -93,14 +57,14 @@ def stream_day_rows(
             "work_date",
         )
         merge_by_key(batch.sparkSession, updates, table, ["emp_id", "work_date"], DAY_TABLE_SCHEMA,
-                     f"{checkpoint}/_staging/{batch_id}")
+                     "work_date", f"{checkpoint}/_staging/{batch_id}")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_available(writer)
 
 
 def read_day_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(DAY_TABLE_SCHEMA).parquet(table).select(
+    return read_partitions(spark, table, DAY_TABLE_SCHEMA, ["work_date"]).select(
         "emp_id", "work_date", "working_ms", "absent_ms", "arrival_ms", "arrival_tod_ms"
     )
 
@@ -109,7 +73,7 @@ def stream_headcount(
     spark: SparkSession, landing: str, table: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Keep ``table`` (work_date, headcount) current: distinct employees per date, late lines included."""
-    _create_table(spark, table, HEADCOUNT_SCHEMA)
+    create_table(spark, table, HEADCOUNT_SCHEMA, ["work_date"])
     counts = (
         _accepted_stream(spark, landing, batch_bytes)
         .select("work_date", "emp_id")
@@ -120,11 +84,11 @@ def stream_headcount(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(batch.sparkSession, batch, table, ["work_date"], HEADCOUNT_SCHEMA,
-                     f"{checkpoint}/_staging/{batch_id}")
+                     "work_date", f"{checkpoint}/_staging/{batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_available(writer)
 
 
 def read_headcount_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(HEADCOUNT_SCHEMA).parquet(table).select("work_date", "headcount")
+    return read_partitions(spark, table, HEADCOUNT_SCHEMA, ["work_date"]).select("work_date", "headcount")

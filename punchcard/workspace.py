@@ -79,6 +79,25 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, replacing its earlier content."""
+    fs, hpath = _fs_and_path(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a file written by ``write_note``; empty if there is none."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return ""
+    source = fs.open(hpath)
+    text = bytes(source.readAllBytes()).decode("utf-8")
+    source.close()
+    return text
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the calling job created in the same run."""
     fs, hpath = _fs_and_path(spark, path)

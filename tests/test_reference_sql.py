@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from punchcard.jobs import files, reports, store
-from punchcard.jobs.reference_sql import FILE_JOBS, REPORTS, STORE_JOBS
+from punchcard.jobs import archive, files, reports, store
+from punchcard.jobs.reference_sql import ARCHIVE_JOBS, FILE_JOBS, REPORTS, STORE_JOBS
 from tests.compare import assert_same
 
 JOBS = {
     **{name: getattr(reports, name) for name in REPORTS},
     **{name: getattr(store, name) for name in STORE_JOBS},
     **{name: getattr(files, name) for name in FILE_JOBS},
+    **{name: getattr(archive, name) for name in ARCHIVE_JOBS},
 }
-SQL = {**REPORTS, **STORE_JOBS, **FILE_JOBS}
+SQL = {**REPORTS, **STORE_JOBS, **FILE_JOBS, **ARCHIVE_JOBS}
 
 
-@pytest.mark.parametrize("name", sorted(REPORTS))
+@pytest.mark.parametrize("name", sorted({**REPORTS, **ARCHIVE_JOBS}))
 def test_report_on_odd_tables(spark, odd, name):
     assert_same(JOBS[name](spark, odd), odd, SQL[name])
 
