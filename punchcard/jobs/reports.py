@@ -115,44 +115,44 @@ def week_over_week_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.week_over_week_change(days_of(spark, tables_dir))
 
 
-def trailing_avg_working(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trailing_avg_working(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Average daily working time over the last 7, 30, 60 and 90 days."""
-    return trailing.trailing_avg_working(days_of(spark, tables_dir))
+    return trailing.trailing_avg_working(days_of(spark, tables_dir), as_of)
 
 
-def trailing_avg_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trailing_avg_absent(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Average daily absent time over the last 7, 30, 60 and 90 days."""
-    return trailing.trailing_avg_absent(days_of(spark, tables_dir))
+    return trailing.trailing_avg_absent(days_of(spark, tables_dir), as_of)
 
 
-def expected_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+def expected_arrival(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Median arrival time of day over the last 30, 60 and 90 days."""
-    return trailing.expected_arrival(days_of(spark, tables_dir))
+    return trailing.expected_arrival(days_of(spark, tables_dir), as_of)
 
 
-def trailing_employee_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trailing_employee_report(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Per employee and horizon: averages and expected arrival as of the latest date."""
-    return trailing.trailing_employee_report(days_of(spark, tables_dir))
+    return trailing.trailing_employee_report(days_of(spark, tables_dir), as_of)
 
 
-def trailing_avg_fixed_divisor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trailing_avg_fixed_divisor(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Trailing totals divided by calendar days and by business days of each horizon."""
-    return trailing.trailing_fixed_divisor(days_of(spark, tables_dir))
+    return trailing.trailing_fixed_divisor(days_of(spark, tables_dir), as_of)
 
 
-def org_avg_working(spark: SparkSession, tables_dir: str) -> DataFrame:
+def org_avg_working(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """All employees' working time per attended date and per employee-day, 7 and 30 days."""
-    return trailing.org_avg_working(days_of(spark, tables_dir))
+    return trailing.org_avg_working(days_of(spark, tables_dir), as_of)
 
 
-def org_avg_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+def org_avg_absent(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """All employees' absent time per attended date and per employee-day, 7 and 30 days."""
-    return trailing.org_avg_absent(days_of(spark, tables_dir))
+    return trailing.org_avg_absent(days_of(spark, tables_dir), as_of)
 
 
-def org_trailing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def org_trailing_report(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Organisation-wide as-of report for the last 7 and 30 days."""
-    return trailing.org_trailing(days_of(spark, tables_dir))
+    return trailing.org_trailing(days_of(spark, tables_dir), as_of)
 
 
 def rolling_trailing_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,9 +160,9 @@ def rolling_trailing_averages(spark: SparkSession, tables_dir: str) -> DataFrame
     return trailing.rolling_trailing_averages(days_of(spark, tables_dir))
 
 
-def top_working_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_working_employees(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """The ten employees with the most working time over the last 30 days."""
-    return trailing.top_working_employees(days_of(spark, tables_dir))
+    return trailing.top_working_employees(days_of(spark, tables_dir), as_of)
 
 
 def shift_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,9 +231,9 @@ def dept_absence_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def absence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def absence_alerts(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Employees averaging more than an hour of absence a day over the last 30 days."""
-    return trailing.absence_alerts(days_of(spark, tables_dir))
+    return trailing.absence_alerts(days_of(spark, tables_dir), as_of)
 
 
 def approx_arrival_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,19 +301,25 @@ def stale_month_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.stale_month_rows(read_table(spark, tables_dir, "summary_store"))
 
 
-def calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calendar_days(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Every date from the first to the last work date of the archive."""
-    return cal.calendar_for(spark, sessions_of(spark, tables_dir))
+    return cal.calendar_for(spark, sessions_of(spark, tables_dir), start, end)
 
 
-def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calendar_columns(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """The archive's calendar with weekday, business-day flag, shift boundaries and labels."""
-    return cal.calendar_columns(cal.calendar_for(spark, sessions_of(spark, tables_dir)))
+    return cal.calendar_columns(cal.calendar_for(spark, sessions_of(spark, tables_dir), start, end))
 
 
-def business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def business_days(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """The Monday-to-Friday dates of the archive's calendar."""
-    return cal.business_days(cal.calendar_for(spark, sessions_of(spark, tables_dir)))
+    return cal.business_days(cal.calendar_for(spark, sessions_of(spark, tables_dir), start, end))
 
 
 def site_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,27 +59,31 @@ def upsert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.store_rows(spark, path)
 
 
-def load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the latest work date found in the incoming lines, then refresh its month rows."""
+def load_day(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Load one work date of the incoming lines (by default the latest), then refresh its month rows."""
     run = run_folder(spark, "load-day")
     path = _new_store(spark, tables_dir, run)
-    return loads.load_day(spark, _lines(spark, tables_dir), path, None, f"{run}/work", quarantine=f"{run}/quarantine")
+    return loads.load_day(spark, _lines(spark, tables_dir), path, day, f"{run}/work", quarantine=f"{run}/quarantine")
 
 
-def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill every work date of the incoming lines in one pass."""
+def backfill_range(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Backfill the work dates of the incoming lines from start to end (by default all) in one pass."""
     run = run_folder(spark, "backfill")
     path = _new_store(spark, tables_dir, run)
     return loads.backfill_range(
-        spark, _lines(spark, tables_dir), path, None, None, f"{run}/work", quarantine=f"{run}/quarantine"
+        spark, _lines(spark, tables_dir), path, start, end, f"{run}/work", quarantine=f"{run}/quarantine"
     )
 
 
-def resume_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill every work date of the incoming lines in bounded, restartable runs."""
+def resume_backfill(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Backfill the work dates from start to end (by default all) in bounded, restartable runs."""
     run = run_folder(spark, "resume-backfill")
     path = _new_store(spark, tables_dir, run)
-    return loads.resume_backfill(spark, _lines(spark, tables_dir), path, None, None, f"{run}/state")
+    return loads.resume_backfill(spark, _lines(spark, tables_dir), path, start, end, f"{run}/state")
 
 
 def refresh_months(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,12 +62,12 @@ def daily_headcount(sessions: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_headcount(sessions: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct employees per work date.
+def approx_daily_headcount(sessions: DataFrame, size_bits: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct employees per work date.
 
-    Each date keeps one fixed-size sketch (about 64 KiB at the default error), whatever
-    the number of employees, so it suits dashboards over very large histories.
+    A date's sketch grows with its employees up to 2^size_bits counters (64 KiB, with a
+    standard error of 0.4 %) and no further, so it suits dashboards over very large histories.
     """
     return sessions.groupBy("work_date").agg(
-        F.approx_count_distinct("emp_id", rsd).cast("double").alias("headcount_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("emp_id", size_bits)).cast("double").alias("headcount_estimate")
     )

@@ -13,7 +13,7 @@ grouping bounded by the calendar, so no group grows with the number of employees
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.functions.columns import (
@@ -54,10 +54,13 @@ def rows_of_period(scanned: DataFrame, grain: str, period_start) -> DataFrame:
     """Stored rows of one period, matched on grain and period start.
 
     Matching on the decoded start rather than the label text treats 2017-1 and 2017-01
-    as the same month. ``period_start`` is a date, its text or a column; None selects nothing.
+    as the same month; a filter on both labels also reaches the scan. ``period_start`` is a
+    date, its text or a column; None selects nothing.
     """
     start = period_start if isinstance(period_start, Column) else date_literal(period_start)
-    return scanned.where((F.col("grain") == F.lit(grain)) & (F.col("period_start") == start)).select(*SCANNED)
+    labels = [day_label(start)] if grain == "day" else [month_label(start), F.date_format(start, "yyyy-MM")]
+    chosen = F.col("period").isin(labels) & (F.col("grain") == F.lit(grain)) & (F.col("period_start") == start)
+    return scanned.where(chosen).select(*SCANNED)
 
 
 def summaries_of_employees(scanned: DataFrame, batch: DataFrame) -> DataFrame:
@@ -114,8 +117,8 @@ def with_history_median(batch: DataFrame, scanned: DataFrame) -> DataFrame:
     the history is bounded by the calendar.
 
     Stored and batch days are unioned and partitioned by employee once; the choice of
-    row per (employee, day) and the per-employee window then run without another
-    shuffle, and the batch is read a single time.
+    row per (employee, day) and the medians then need no other shuffle, and the batch is
+    read a single time. Each employee's arrivals are gathered and sorted once.
     """
     batch_days = _batch_dates(batch).select(
         "empid", "work_date", "period", "arrivaltime", F.lit(1).alias("from_batch")
@@ -135,12 +138,16 @@ def with_history_median(batch: DataFrame, scanned: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("period", "arrivaltime", "from_batch"), F.col("from_batch")).alias("h"))
         .select("empid", "h.*")
     )
-    per_employee = Window.partitionBy("empid")
-    return (
-        history.withColumn("history_days", F.count(F.lit(1)).over(per_employee))
-        .withColumn("median_arrival", median_of_values(F.collect_list("arrivaltime").over(per_employee)))
-        .where(F.col("from_batch") == 1)
-        .select("empid", "period", "arrivaltime", "history_days", "median_arrival")
+    employees = history.groupBy("empid").agg(
+        F.count(F.lit(1)).alias("history_days"),
+        F.collect_list("arrivaltime").alias("arrivals"),
+        F.collect_list(F.when(F.col("from_batch") == 1, F.struct("period", "arrivaltime"))).alias("loaded"),
+    )
+    medians = employees.where(F.size("loaded") > 0).select(
+        "empid", "history_days", median_of_values(F.col("arrivals")).alias("median_arrival"), "loaded"
+    )
+    return medians.select("empid", "history_days", "median_arrival", F.inline("loaded")).select(
+        "empid", "period", "arrivaltime", "history_days", "median_arrival"
     )
 
 
