@@ -2,19 +2,19 @@
 
 The legacy loader processed one daily file at a time and kept state only in its table:
 
-* a load of file D groups the file's valid rows by employee alone (the file defines the
-  day, whatever the login dates) and stores (working, absent, first arrival) under D;
-* if the month of D has no stored row at all, the day rows are copied as month rows;
+* a load of file D groups the file's valid rows by employee alone and stores (working,
+  absent, first arrival) under the date of the arrival, replacing what that date had;
+* if the month of D has no stored row at all, the day rows are copied as month rows,
+  each under the month of its own date;
 * otherwise each employee's month row is incremented by the day's sums, so reloading a
   file counts it again, and its arrival becomes the median of all of that employee's
   stored day rows, across every month.
 
 Replaying loads one by one would reread the whole table per day. The final state has a
-closed form instead: month sums are sums over all loads of the month (reloads
-included); the month arrival is the value after the employee's last load of the month,
-which is the day arrival when that load created the month, else the running median of
-the employee's day rows in load order (one expanding window per employee, bounded by
-the number of days loaded).
+closed form instead: a month row holds the sums of all loads since it was last copied,
+and the median of the day rows as stored at its last load. Files must first be loaded in
+order of their dates, as the legacy schedule did, and hold no logins of later months;
+reloads may follow in any order.
 """
 
 from __future__ import annotations
@@ -22,17 +22,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.columns import median_of_values, month_label
+from punchcard.functions.columns import day_label, median_of_values, month_label, utc_date
 from punchcard.policy import DEFAULT_POLICY, Policy
 from punchcard.sources.archive import file_date
 
 
 def file_day_rows(sessions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """What one legacy load stores per employee: (emp_id, work_date, working, arrival, absent).
+    """What one legacy load computes per employee: (emp_id, work_date, working, arrival, absent, login_date).
 
-    ``sessions`` are valid archived sessions with source_file. The file defines the day
-    (``work_date`` is the file date, whatever the login dates). This is the only step
-    that reads the sessions; callers that replay several series may write it once.
+    ``sessions`` are valid archived sessions with source_file. ``work_date`` is the file's
+    date and ``login_date`` that of the first arrival, under which the row is stored. This
+    is the only step that reads the sessions; callers that replay several series may write
+    it once.
     """
     return (
         sessions.withColumn("work_date", file_date(F.col("source_file")))
@@ -42,6 +43,8 @@ def file_day_rows(sessions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
             F.min("login_ms").alias("arrival"),
         )
         .withColumn("absent", F.lit(policy.expected_ms).cast("bigint") - F.col("working"))
+        .withColumn("login_date", utc_date(F.col("arrival")))
+        .where(F.col("login_date").isNotNull())
     )
 
 
@@ -73,49 +76,57 @@ def legacy_replay(sessions: DataFrame, loads: DataFrame, policy: Policy = DEFAUL
 
 def replay_file_days(per_file: DataFrame, loads: DataFrame) -> DataFrame:
     """``legacy_replay`` from the output of ``file_day_rows``."""
-    batches = per_file.join(loads, "work_date").withColumn("month", month_label(F.col("work_date")))
-    month_first = loads.groupBy(month_label(F.col("work_date")).alias("month")).agg(F.min("seq").alias("first_seq"))
-    days = batches.groupBy("emp_id", "work_date").agg(
-        F.first("working").alias("working"),
-        F.first("absent").alias("absent"),
-        F.first("arrival").alias("arrival"),
-        F.min("seq").alias("first_seq"),
+    batches = per_file.join(loads, "work_date").withColumn("file_month", month_label(F.col("work_date")))
+    # Loads copy their day rows until one of them leaves a row for the file's own month.
+    own_month = month_label(F.col("login_date")) == F.col("file_month")
+    month_first = batches.where(own_month).groupBy("file_month").agg(F.min("seq").alias("first_seq"))
+    batches = batches.join(month_first, "file_month", "left")
+
+    # Each stored day row, and the load that replaced it.
+    same_day = Window.partitionBy("emp_id", "login_date").orderBy("seq")
+    stored = batches.withColumn("replaced_by", F.lead("seq").over(same_day))
+
+    creates = F.col("first_seq").isNull() | (F.col("seq") <= F.col("first_seq"))
+    changes = batches.select(
+        "emp_id", "seq", "working", "absent", "arrival",
+        F.when(creates, month_label(F.col("login_date"))).otherwise(F.col("file_month")).alias("month"),
+        F.when(creates, F.col("seq")).alias("copied"),
     )
-    sums = batches.groupBy("emp_id", "month").agg(
-        F.sum("working").alias("working"),
-        F.sum("absent").alias("absent"),
-        F.max("seq").alias("last_seq"),
-    )
-    adds = days.select("emp_id", F.col("first_seq").alias("seq"), F.lit(0).alias("kind"), "arrival")
-    asks = sums.select("emp_id", F.col("last_seq").alias("seq"), F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("arrival"))
-    running = Window.partitionBy("emp_id").orderBy("seq", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    medians = (
-        adds.unionByName(asks)
-        .withColumn("median", median_of_values(F.collect_list("arrival").over(running)))
-        .where(F.col("kind") == 1)
-        .select("emp_id", F.col("seq").alias("last_seq"), "median")
-    )
-    created = batches.select("emp_id", F.col("seq").alias("last_seq"), F.col("arrival").alias("day_arrival"))
     months = (
-        sums.join(month_first, "month")
-        .join(medians, ["emp_id", "last_seq"])
-        .join(created, ["emp_id", "last_seq"])
-        .select(
-            F.col("emp_id").alias("empid"),
-            F.col("working").alias("workingtime"),
-            F.col("absent").alias("absenttime"),
-            F.when(F.col("last_seq") == F.col("first_seq"), F.col("day_arrival")).otherwise(F.col("median")).alias("arrivaltime"),
-            F.col("month").alias("period"),
+        changes.withColumn("since", F.max("copied").over(Window.partitionBy("emp_id", "month")))
+        .where(F.col("since").isNull() | (F.col("seq") >= F.col("since")))
+        .groupBy("emp_id", "month", "since")
+        .agg(
+            F.sum("working").alias("working"),
+            F.sum("absent").alias("absent"),
+            F.max("seq").alias("last_seq"),
+            F.max_by("arrival", "seq").alias("last_arrival"),
         )
     )
-    day_rows = days.select(
+    # One array an employee, bounded by the days loaded; a median only for each month row.
+    histories = stored.groupBy("emp_id").agg(F.collect_list(F.struct("seq", "replaced_by", "arrival")).alias("days"))
+
+    def is_stored(day):
+        return (day["seq"] <= F.col("last_seq")) & (day["replaced_by"].isNull() | (day["replaced_by"] > F.col("last_seq")))
+
+    arrivals = F.transform(F.filter("days", is_stored), lambda day: day["arrival"])
+    month_rows = months.join(histories, "emp_id").select(
+        F.col("emp_id").alias("empid"),
+        F.col("working").alias("workingtime"),
+        F.col("absent").alias("absenttime"),
+        F.when(F.col("last_seq") == F.col("since"), F.col("last_arrival"))
+        .otherwise(median_of_values(arrivals))
+        .alias("arrivaltime"),
+        F.col("month").alias("period"),
+    )
+    day_rows = stored.where(F.col("replaced_by").isNull()).select(
         F.col("emp_id").alias("empid"),
         F.col("working").alias("workingtime"),
         F.col("absent").alias("absenttime"),
         F.col("arrival").alias("arrivaltime"),
-        F.date_format(F.col("work_date"), "yyyy-MM-dd").alias("period"),
+        day_label(F.col("login_date")).alias("period"),
     )
-    return day_rows.unionByName(months)
+    return day_rows.unionByName(month_rows)
 
 
 def compare_with_store(replayed: DataFrame, store: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from punchcard.operators import load_steps, quality
 from punchcard.plans.store import scan_summary
 from punchcard.sources.lines import classify_lines
+from punchcard.sources.tables import read_table
 from tests.helpers import as_set, lines
 
 FIVE = "empid string, workingtime bigint, absenttime bigint, arrivaltime bigint, period string"
@@ -138,3 +139,22 @@ def test_file_backlog_counts_stored_and_new_days(spark, scanned):
     )
     got = as_set(load_steps.file_backlog(accepted, scanned))
     assert got == {("f1", 3, 2, 1, 1), ("f2", 3, 3, 3, 0)}
+
+
+def test_jobs_take_dates(spark, sf0001):
+    from punchcard.jobs import reports, store
+
+    assert reports.business_days(spark, sf0001, "2017-01-01", "2017-01-31").count() == 22
+    assert reports.calendar_days(spark, sf0001, "2017-01-31", "2017-01-01").count() == 0
+    assert reports.trailing_avg_working(spark, sf0001, "1999-12-31").count() == 0
+    unchanged = store.load_day(spark, sf0001, "1999-12-31").exceptAll(
+        read_table(spark, sf0001, "summary_store").select("empid", "workingtime", "absenttime", "arrivaltime", "period")
+    )
+    assert unchanged.count() == 0
+
+
+def test_period_filter_reaches_the_scan(spark, sf0001):
+    from punchcard.jobs import store
+
+    plan = store.filter_period(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(period, [" in plan
