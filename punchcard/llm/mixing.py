@@ -42,6 +42,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most:
     )
 
 
+def _drawn(docs: DataFrame, id: str, source: str, text: str, seed: int, *carried: Column) -> DataFrame:
+    """What the plan needs of every document, and the `carried` columns. Without an id, the text draws the place."""
+    return docs.select(
+        F.col(id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+        F.xxhash64(F.lit(seed), F.col(id), F.when(F.col(id).isNull(), F.col(text))).alias("draw"), *carried)
+
+
+def _taken(rows: DataFrame, sizes: DataFrame, weights: Sequence[int], share: float, most: float) -> DataFrame:
+    """Add source_size, target and taken to each of the drawn `rows`; `sizes` is a stored table of the same documents."""
+    named = lambda df: df.withColumn("group", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
+    ordered = running_before(named(rows), "group", "size", "draw", [F.col("doc_id"), F.col("size")], sizes.count())
+    targets = named(source_targets(sizes, weights, share, most))
+    budget = F.round("target").cast("long")
+    rounds = F.coalesce(F.floor(budget / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
+    rest = budget - rounds * F.col("source_size") - F.col("before")
+    taken = F.col("size") * rounds + F.greatest(F.lit(0), F.least("size", rest))
+    return ordered.join(F.broadcast(targets), "group").withColumn("taken", taken.cast("long"))  # a row for each source
+
+
 def mix_plan(
     docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
     id: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0,
@@ -54,18 +73,8 @@ def mix_plan(
     Null texts have size 0 and are taken 0 times; null is a source of its own. Rows that repeat an id
     count as documents of their own. An empty table gives no rows.
     """
-    sizes = staged(docs.select(
-        F.col(id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id)).alias("draw"),
-    ), "mix-sizes")
-    named = lambda df: df.withColumn("group", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
-    ordered = running_before(named(sizes), "group", "size", "draw", [F.col("doc_id"), F.col("size")], sizes.count())
-    targets = named(source_targets(sizes, weights, share, most))
-    budget = F.round("target").cast("long")
-    rounds = F.coalesce(F.floor(budget / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
-    rest = budget - rounds * F.col("source_size") - F.col("before")
-    taken = F.col("size") * rounds + F.greatest(F.lit(0), F.least("size", rest))
-    return ordered.join(targets, "group").select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    sizes = staged(_drawn(docs, id, source, text, seed), "mix-sizes")
+    return _taken(sizes, sizes, weights, share, most).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def leading_words(text: Column, count: Column) -> Column:
@@ -73,15 +82,20 @@ def leading_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), 1, count.cast("int")), " ")
 
 
-def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+    id: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0,
+) -> DataFrame:
     """The mixed documents: each as often as the mix takes it, with the columns of `docs`.
 
     A document taken in part contributes its first words. Documents taken 0 times are left out.
-    Options are those of mix_plan. Ids must be unique and not null for this join.
+    Options are those of mix_plan. Every row carries its columns through the plan, so ids may be null or repeat.
     """
-    plan = mix_plan(docs, id=id, text=text, **options).filter("taken > 0").select(
-        F.col("doc_id").alias("mixed_id"), F.expr("taken div size").alias("whole"), F.expr("taken % size").alias("part"))
-    parts = F.concat(F.array_repeat(F.lit(0).cast("long"), F.col("whole").cast("int")), F.when(F.col("part") > 0, F.array("part")).otherwise(F.array().cast("array<bigint>")))
-    mixed = docs.join(plan.select("mixed_id", F.explode(parts).alias("mixed_words")), docs[id] == F.col("mixed_id"))
-    cut = F.when(F.col("mixed_words") > 0, leading_words(F.col(text), F.col("mixed_words"))).otherwise(F.col(text))
-    return mixed.withColumn(text, cut).select(docs.columns)
+    sizes = staged(_drawn(docs, id, source, text, seed), "mix-sizes")
+    rows = _drawn(docs, id, source, text, seed, F.struct(*docs.columns).alias("document"))
+    whole, part = F.expr("taken div size"), F.expr("taken % size")
+    parts = F.concat(F.array_repeat(F.lit(0).cast("long"), whole.cast("int")), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")))
+    mixed = _taken(rows, sizes, weights, share, most).filter("taken > 0").select("document", F.explode(parts).alias("mixed_words"))
+    full = F.col("document")[text]
+    cut = F.when(F.col("mixed_words") > 0, leading_words(full, F.col("mixed_words"))).otherwise(full)
+    return mixed.select(*[(cut if c == text else F.col("document")[c]).alias(c) for c in docs.columns])

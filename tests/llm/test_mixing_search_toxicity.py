@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -57,6 +58,16 @@ def test_mix_of_odd_tables(docs_of):
     assert [r.taken for r in mix_plan(docs_of([None, ""])).collect()] == [0, 0]
 
 
+def test_mix_keeps_rows_with_null_and_repeated_ids(docs_of):
+    rows = [(None, f"n{i} b c", "a") for i in range(20)] + [(7, "d e f g", "a")] * 6 + [(8, f"r{i} h", "b") for i in range(9)] + [(None, "i j", None)] * 3
+    docs = docs_of(rows)
+    mixed = mix_sources(docs, share=2.0).collect()
+    assert Counter((r.doc_id, r.text, r.source) for r in mixed) == Counter(rows + rows)
+    plan, mixed = mix_plan(docs).collect(), mix_sources(docs).collect()
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in plan)
+    assert all(n <= 2 * Counter(rows)[row] for row, n in Counter((r.doc_id, r.text, r.source) for r in mixed if (r.doc_id, r.text, r.source) in rows).items())
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(search, "QUERY_ROWS", 8)
     monkeypatch.setattr(search, "BLOCK_ROWS", 64)
