@@ -30,7 +30,7 @@ OTHER, SAME = 1, 2
 #: Stands for a null id.
 _NO_ID = -(1 << 63)
 
-_PLACES = "key long, context int, doc long, version int, mark int"
+_PLACES = "key long, context long, doc long, version int, mark int"
 
 
 def period_for(window: int) -> int:
@@ -56,7 +56,7 @@ def _places(part: pa.RecordBatch, owner: np.ndarray, at: np.ndarray, keys: np.nd
     k = np.where(new_key, k, np.where(new_context, both, mix(both + np.arange(len(k), dtype=np.uint64) + owner[order].astype(np.uint64), 5)))
     owner, mark = owner[order], at[order] * 4 + known
     ids, versions = part.column("doc").to_numpy(zero_copy_only=False), part.column("version").to_numpy(zero_copy_only=False)
-    columns = (k.view(np.int64), (c >> np.uint64(32)).astype(np.uint32).view(np.int32), ids[owner], versions[owner], mark.astype(np.int32))
+    columns = (k.view(np.int64), c.view(np.int64), ids[owner], versions[owner], mark.astype(np.int32))
     return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "context", "doc", "version", "mark"])
 
 

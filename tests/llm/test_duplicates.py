@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from punchcard.llm import near_dedup
 from punchcard.llm.exact_dedup import directory, drop_exact_duplicates, exact_duplicates
 from punchcard.llm.near_dedup import drop_near_duplicates, near_duplicates
 from punchcard.llm.passages import COVERS, remove_repeated_passages
+from punchcard.llm.words import mix, words_of
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -117,6 +120,17 @@ def test_repeated_passages_of_odd_tables(docs_of):
     assert sorted((r.doc_id or 0, r.kept_text) for r in rows) == [(0, "e f g h"), (1, ""), (1, ""), (1, "x y z")]
 
 
+def test_passages_with_similar_context_hashes_stay(docs_of):
+    """Of many texts around one run of words, take two whose hashes of the words around it start with the same 32 bits."""
+    texts = [f"w{i} w{i} w{i} a b c d e f w{i} w{i}" for i in range(300_000)]
+    found = words_of(pa.array(texts))
+    around = found.whole(found.first[:-1] + 1, found.first[:-1] + 11) + mix(np.array([2 * 8 + 2], np.uint64))
+    order = np.argsort(around)
+    alike = np.flatnonzero(np.diff(around[order] >> np.uint64(32)) == 0)[0]
+    one, other = (docs_of([(int(i), texts[i])]) for i in order[alike : alike + 2])
+    assert [r.n_removed for r in remove_repeated_passages(one.union(other), 8).collect()] == [0, 0]
+
+
 def test_covers_hold_every_difference():
     for period, places in COVERS.items():
         assert {(a - b) % period for a in places for b in places} == set(range(period))
