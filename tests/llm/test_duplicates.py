@@ -51,6 +51,13 @@ def test_exact_duplicates(docs_of, odd_texts):
     assert exact_duplicates(docs_of([])).count() == 0
 
 
+def test_one_row_of_each_text_stays(docs_of):
+    rows = [(5, "a b")] * 3 + [(4, "A b"), (None, "a b"), (5, "c")] + [(None, "d")] * 3 + [(None, "D"), (None, "e"), (6, None), (None, ""), (None, "c")]
+    kept = drop_exact_duplicates(docs_of(rows))
+    assert kept.columns == docs_of(rows).columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "d"), (0, "e"), (5, "a b"), (5, "c"), (6, "")]
+
+
 def test_directory_splits_until_buckets_fit(spark):
     keys = spark.range(4000).select(F.xxhash64("id").alias("key")).union(spark.createDataFrame([(7,)] * 300, "key long"))
     slots = directory(keys, 100)
