@@ -3,7 +3,8 @@
 Known forms are assignments to names like `password`, cloud access keys and long hexadecimal strings.
 Other candidates are long runs of key characters. A window slides over each, and the Shannon entropy of
 its characters is kept up to date from counts as one character leaves and one enters. A candidate whose
-window gets as random as its character class asks for is reported, unless an allow-list knows it.
+window gets as random as its character class asks for is reported. Parts that an allow-list knows are left
+out of this, so a secret after a path or a placeholder still counts.
 """
 
 from __future__ import annotations
@@ -19,14 +20,19 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
+#: Characters a candidate has at least.
+SHORTEST = 24
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 
 #: Characters in the sliding window.
 WINDOW = 20
 #: Bits a character that some window must reach, by the characters a candidate consists of.
 CLASSES = ((r"^[0-9a-fA-F-]+$", 3.2), (r"^[A-Za-z_-]+$", 4.0), (r"^", 3.8))
-#: Candidates that hold one of these are placeholders, numbered names or paths.
-ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|test|x{5,}|0{6,}|12345|abcdef|(/[a-z._-]+){3,}"
+#: Parts between slashes and equals signs that are placeholders or numbered names, and paths of three words or more.
+#: A word as long as a candidate is none. Nothing here is tried twice, so long texts take linear time.
+ALLOWED = (
+    r"(?i)(?<![^/=])[^/=]*?(?:example|sample|dummy|placeholder|changeme|your[_-]|test|x{5,}|0{6,}|12345|abcdef)[^/=]*+"
+    rf"|(?:/[a-z._-]{{1,{SHORTEST - 1}}}+(?![^/=])){{3,}}+")
 
 _MARK, _STAND_IN = "\x01", "\x02"
 
@@ -85,9 +91,11 @@ def peak_entropy(candidate: Column) -> Column:
 
 
 def is_random(candidate: Column) -> Column:
-    """Whether a candidate is as random as its class asks for, and not on the allow-list."""
-    least = F.coalesce(*[F.when(F.regexp_like(candidate, F.lit(p)), F.lit(bits)) for p, bits in CLASSES])
-    return F.when(F.regexp_like(candidate, F.lit(ALLOWED)), F.lit(False)).otherwise(peak_entropy(candidate) >= least)
+    """Whether a candidate is as random as its class asks for; with allowed parts, whether a long rest beside them is."""
+    least = lambda rest: F.coalesce(*[F.when(F.regexp_like(rest, F.lit(p)), F.lit(bits)) for p, bits in CLASSES])
+    beside = F.transform(F.split(F.regexp_replace(candidate, ALLOWED, _MARK), _MARK), lambda rest: F.btrim(rest, F.lit("/=")))
+    rests = F.when(F.regexp_like(candidate, F.lit(ALLOWED)), F.filter(beside, lambda rest: F.char_length(rest) >= SHORTEST)).otherwise(F.array(candidate))
+    return F.exists(rests, lambda rest: peak_entropy(rest) >= least(rest))
 
 
 def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
