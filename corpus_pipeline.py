@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from punchcard.llm import exact_dedup, jobs, mixing, near_dedup, packing, toxicity
 from punchcard.workspace import staged
 
-#: Score from which a document is rejected as toxic; higher than for reports, to spare clean ones.
-REJECTED = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that a model fitted to the labels doesn't find toxic."""
     model = toxicity.train(docs, jobs.read(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).filter(F.col("toxicity") < REJECTED).select(docs.columns)
+    return toxicity.score_toxicity(docs, model).filter(F.col("toxicity") < jobs.TOXIC).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

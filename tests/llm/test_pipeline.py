@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from punchcard.llm import jobs, toxicity
 from punchcard.llm.jobs import read
 
 
@@ -15,3 +18,12 @@ def test_stages(spark, sf0001, tokenizer):
         docs = kept
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_every_document_that_counts_as_toxic_goes(spark, docs_of, monkeypatch):
+    """The scores are made up for the test: 0.0, 0.1 and so on."""
+    monkeypatch.setattr(jobs, "read", lambda *_: None)
+    monkeypatch.setattr(toxicity, "train", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, _: docs.withColumn("toxicity", F.col("doc_id") / 10))
+    kept = corpus_pipeline.drop_toxic(spark, docs_of(["text"] * 10), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
