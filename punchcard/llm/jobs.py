@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.llm import exact_dedup, mixing, near_dedup, packing, passages, private_data, search, secrets, tokens, toxicity
+from punchcard.llm import exact_dedup, infilling, mixing, near_dedup, packing, passages, private_data, search, secrets, tokens, toxicity
 from punchcard.workspace import staged
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -97,3 +97,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, read(spark, tables_dir, "labels"))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"), "toxic_spans")
+
+
+def infilled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for learning to fill in its middle, with digests of the new and the restored text."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    done = infilling.restore(infilling.rearrange(docs))
+    digest = lambda text: F.sha2(F.col(text).cast("binary"), 256).alias(f"{text}_sha256")
+    return done.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars", digest("rearranged"), digest("restored")).withColumnRenamed("rearranged_sha256", "output_sha256")
