@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,6 +107,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+#: Lets Spark delete the shuffle files of a query when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_end_with_their_query(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet to a new run folder and read it back.
 
@@ -113,8 +129,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     table, with column pruning, instead of recomputing the whole lineage (a scan and
     aggregation of the raw sessions) once per branch, and a lost executor re-reads the
     table rather than rerunning the upstream stages.
+
+    Nothing else reads the shuffle files behind the table, so they go once it is written. Jobs of many
+    steps thus need disk for their largest step, not for all of them together.
     """
     spark = df.sparkSession
     path = f"{run_folder(spark, name)}/data"
-    df.write.parquet(path)
+    with _shuffles_end_with_their_query(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
