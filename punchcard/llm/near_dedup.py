@@ -196,6 +196,15 @@ def _links_across(members: DataFrame, gathered: DataFrame, sets: DataFrame, perc
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay: of each group of near duplicates the one with the smallest id, and all others."""
-    gone = near_duplicates(docs, width, percent, id, text).filter(~F.col("kept")).select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs[id] == F.col("gone_id"), "left_anti")
+    """One document of each group of near duplicates, and all documents without any; columns stay as they are.
+
+    Documents are told apart by id and text together, so texts that share an id, or have none, are judged each on their
+    own. Which one of a group stays depends on a hash of both, and reruns agree. Of rows that repeat both, one stays.
+    """
+    key = F.xxhash64(F.col(id), F.col(text))
+    judged = near_duplicates(docs.select(key.alias("doc_id"), F.col(text).alias("text")), width, percent)
+    verdicts = judged.groupBy(F.col("doc_id").alias("key")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    special = staged(verdicts.filter("not kept or rows > 1"), "near-verdicts")
+    again = special.filter("kept")
+    repeated = docs.join(again, F.xxhash64(docs[id], docs[text]) == again["key"], "left_semi").dropDuplicates([id, text])
+    return docs.join(special, F.xxhash64(docs[id], docs[text]) == special["key"], "left_anti").union(repeated)

@@ -91,7 +91,16 @@ def test_near_duplicates_of_odd_tables(docs_of):
     rows = near_duplicates(docs_of([(None, "a b c"), (5, "a b c"), (5, "a b c"), (6, "A B C")]), 5).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in rows) == [(0, 0, True), (5, 5, True), (5, 5, True), (6, 5, False)]
     assert near_duplicates(docs_of([])).count() == 0
-    assert [r.doc_id for r in drop_near_duplicates(docs_of(["a b", "a b", None, ""])).orderBy("doc_id").collect()] == [0, 2, 3]
+    kept = [r.doc_id for r in drop_near_duplicates(docs_of(["a b", "a b", None, ""])).orderBy("doc_id").collect()]
+    assert kept in ([0, 2, 3], [1, 2, 3])
+
+
+def test_texts_that_share_an_id_are_judged_on_their_own(docs_of):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(3, long), (5, long + " more"), (5, "unrelated text of its own"), (None, long + " too"), (None, "another one"), (7, "twice"), (7, "twice"), (8, None), (8, None)]
+    kept = [r.text for r in drop_near_duplicates(docs_of(rows)).collect()]
+    assert sorted(t or "" for t in kept if not (t or "").startswith("w0")) == ["", "another one", "twice", "unrelated text of its own"]
+    assert len(kept) == 5
 
 
 def without_repeats(texts: list, window: int) -> list:
