@@ -71,10 +71,10 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", ca
 def drop_exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each text: of equal texts the one with the largest id.
 
-    Rows that repeat both text and id, or have no id, are copies too: the one with the largest values stays.
+    Rows that repeat both text and id, or have no id, are copies too; any one of them stays.
     """
     named = lambda doc_id, digest: F.struct(doc_id.alias("doc_id"), digest.alias("text_sha256")).alias("copy")
     kept = exact_duplicates(docs, id, text).filter("kept").select(named(F.col("doc_id"), F.col("text_sha256"))).distinct()
     rows = docs.select(named(F.col(id), F.sha2(folded(F.col(text)), 256)), F.struct(*docs.columns).alias("document"))
-    single = rows.groupBy("copy").agg(F.max("document").alias("document"))
+    single = rows.groupBy("copy").agg(F.first("document").alias("document"))
     return single.join(kept, "copy", "left_semi").select("document.*")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.llm.words import Words, slices, words_of
@@ -223,7 +223,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     Null and empty texts get the score of a text without toxic words. Rows keep their other columns; older
     columns of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    scored = docs.select(F.struct(*docs.columns).alias("document"), toxicity_of(docs.sparkSession, model, F.col(text)).alias("tagged"))
+    kept = [F.col("document")[c].alias(c) for c in docs.columns if c not in ("toxicity", "toxic_spans")]
+    return scored.select(*kept, "tagged.toxicity", "tagged.toxic_spans")
+
+
+def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
+    """The struct (toxicity, toxic_spans) of a text."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<toxicity:double,toxic_spans:array<struct<start:int,end:int>>>")
     def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -231,7 +238,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             parts = [_tagged(part, shared.value) for part in slices(texts)]
             yield pa.concat_arrays(parts) if parts else pa.array([], _TAGGED)
 
-    return docs.withColumn("tagged", tag(F.col(text))).withColumns({"toxicity": F.col("tagged.toxicity"), "toxic_spans": F.col("tagged.toxic_spans")}).drop("tagged")
+    return tag(text)
 
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
