@@ -17,7 +17,7 @@ from punchcard.llm.words import slices
 def add_columns(docs: DataFrame, columns: str, text: str, compute: Callable[..., list[pa.Array]], *inputs) -> DataFrame:
     """Add `columns`, a schema such as "form string", to every row of `docs`.
 
-    `compute` gets the texts of about a megabyte at a time and the values of the column expressions `inputs`
+    `compute` gets the texts of some hundred kilobytes at a time and the values of the column expressions `inputs`
     beside them, all as Arrow arrays, and returns an array for each new column. Rows keep their other
     columns, whatever their names and types; older columns with the new names are replaced.
     """

@@ -49,11 +49,15 @@ def _drawn(docs: DataFrame, id: str, source: str, text: str, seed: int, *carried
         F.xxhash64(F.lit(seed), F.col(id), F.when(F.col(id).isNull(), F.col(text))).alias("draw"), *carried)
 
 
-def _taken(rows: DataFrame, sizes: DataFrame, weights: Sequence[int], share: float, most: float) -> DataFrame:
-    """Add source_size, target and taken to each of the drawn `rows`; `sizes` is a stored table of the same documents."""
-    named = lambda df: df.withColumn("group", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
-    ordered = running_before(named(rows), "group", "size", "draw", [F.col("doc_id"), F.col("size")], sizes.count())
-    targets = named(source_targets(sizes, weights, share, most))
+def _grouped(rows: DataFrame) -> DataFrame:
+    """Replace `source` by `group`, which is never null."""
+    return rows.withColumn("group", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
+
+
+def _taken(sizes: DataFrame, weights: Sequence[int], share: float, most: float) -> DataFrame:
+    """Add source_size, target and taken to `sizes`, the stored table of drawn documents."""
+    ordered = running_before(_grouped(sizes), "group", "size", "draw", [F.col("doc_id"), F.col("size")], sizes.count())
+    targets = _grouped(source_targets(sizes, weights, share, most))
     budget = F.round("target").cast("long")
     rounds = F.coalesce(F.floor(budget / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
     rest = budget - rounds * F.col("source_size") - F.col("before")
@@ -74,7 +78,31 @@ def mix_plan(
     count as documents of their own. An empty table gives no rows.
     """
     sizes = staged(_drawn(docs, id, source, text, seed), "mix-sizes")
-    return _taken(sizes, sizes, weights, share, most).select("doc_id", "size", "source_size", "target", "taken")
+    return _taken(sizes, weights, share, most).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def source_cuts(sizes: DataFrame, weights: Sequence[int], share: float, most: float) -> DataFrame:
+    """Where each source's budget ends in its random order: group, rounds, last, rest, tied.
+
+    The mix takes the source whole `rounds` times, then once more the documents drawn before `last`. `rest` words
+    are left for those drawn at `last`, which have `tied` words; they are several only if they repeat an id.
+    """
+    placed = _grouped(sizes).withColumn("draw", _place(F.col("draw")))
+    ordered = running_before(placed, "group", "size", "draw", [F.col("doc_id"), F.col("size")], sizes.count())
+    targets = _grouped(source_targets(sizes, weights, share, most))
+    budget = F.round("target").cast("long")
+    rounds = F.coalesce(F.floor(budget / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
+    budgets = targets.select("group", rounds.alias("rounds"), (budget - rounds * F.col("source_size")).alias("left"))
+    lasts = ordered.join(budgets, "group").filter(F.col("before") + F.col("size") > F.col("left")).groupBy("group", "rounds", "left").agg(F.min("draw").alias("last"))
+    total = lambda some: F.coalesce(F.sum(F.when(some, F.col("size"))), F.lit(0))
+    return placed.join(staged(lasts, "mix-lasts"), "group").groupBy("group", "rounds", "left", "last").agg(
+        total(F.col("draw") < F.col("last")).alias("before"), total(F.col("draw") == F.col("last")).alias("tied")
+    ).select("group", "rounds", "last", (F.col("left") - F.col("before")).alias("rest"), "tied")
+
+
+def _place(draw: Column) -> Column:
+    """A draw without its sign, so that slots and numbers have one order."""
+    return F.shiftrightunsigned(draw, 1)
 
 
 def leading_words(text: Column, count: Column) -> Column:
@@ -88,14 +116,17 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed documents: each as often as the mix takes it, with the columns of `docs`.
 
-    A document taken in part contributes its first words. Documents taken 0 times are left out.
-    Options are those of mix_plan. Every row carries its columns through the plan, so ids may be null or repeat.
+    A document taken in part contributes its first words. Documents taken 0 times are left out. Options are those of
+    mix_plan, and every source contributes as many words as there; of rows that repeat an id where its budget ends, each
+    takes a part by size. Ids may be null or repeat. The texts aren't shuffled: the plan is made from small rows,
+    and every document is compared with the place where its source's budget ends.
     """
-    sizes = staged(_drawn(docs, id, source, text, seed), "mix-sizes")
-    rows = _drawn(docs, id, source, text, seed, F.struct(*docs.columns).alias("document"))
-    whole, part = F.expr("taken div size"), F.expr("taken % size")
-    parts = F.concat(F.array_repeat(F.lit(0).cast("long"), whole.cast("int")), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")))
-    mixed = _taken(rows, sizes, weights, share, most).filter("taken > 0").select("document", F.explode(parts).alias("mixed_words"))
+    cuts = staged(source_cuts(staged(_drawn(docs, id, source, text, seed), "mix-sizes"), weights, share, most), "mix-cuts")
+    rows = _grouped(_drawn(docs, id, source, text, seed, F.struct(*docs.columns).alias("document"))).withColumn("draw", _place(F.col("draw"))).join(cuts, "group")
+    part = F.when(F.col("draw") < F.col("last"), F.col("size")).when(F.col("draw") == F.col("last"), F.expr("rest * size div tied")).otherwise(F.lit(0).cast("long"))
+    # A whole document is written as 0 words.
+    parts = F.concat(F.array_repeat(F.lit(0).cast("long"), F.col("rounds").cast("int")), F.when(part > 0, F.array(F.when(part < F.col("size"), part).otherwise(F.lit(0)))).otherwise(F.array().cast("array<bigint>")))
+    mixed = rows.filter("size > 0").select("document", F.explode(parts).alias("mixed_words"))
     full = F.col("document")[text]
     cut = F.when(F.col("mixed_words") > 0, leading_words(full, F.col("mixed_words"))).otherwise(full)
     return mixed.select(*[(cut if c == text else F.col("document")[c]).alias(c) for c in docs.columns])

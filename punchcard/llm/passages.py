@@ -30,6 +30,9 @@ OTHER, SAME = 1, 2
 #: Stands for a null id.
 _NO_ID = -(1 << 63)
 
+#: Bytes of text whose anchors are compared before any is sent on.
+PART_BYTES = 1 << 20
+
 _PLACES = "key long, context long, doc long, version int, mark int"
 
 
@@ -65,7 +68,7 @@ def _anchors(window: int):
     size, covered = window - period + 1, np.isin(np.arange(period), COVERS[period])
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", PART_BYTES)):
             words = words_of(part.column("text"))
             counts = np.diff(words.first)
             owner = np.repeat(np.arange(len(counts)), counts)
@@ -127,7 +130,7 @@ def _window_starts(words: Words, marks: pa.Array, window: int) -> tuple[np.ndarr
 
 def _open_windows(window: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", PART_BYTES)):
             words = words_of(part.column("text"))
             chosen = np.flatnonzero(_window_starts(words, part.column("marks"), window)[1])
             owner = np.searchsorted(words.first, chosen, "right") - 1

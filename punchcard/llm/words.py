@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: The bytes of text hashed together; bounds the temporary arrays to some tens of MB.
-CHUNK_BYTES = 1 << 20
+#: The bytes of text hashed together; bounds the temporary arrays to some megabytes.
+CHUNK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

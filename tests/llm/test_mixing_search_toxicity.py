@@ -53,6 +53,17 @@ def test_mix_takes_each_budget(docs_of, monkeypatch):
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(r.taken for r in plan)
 
 
+def test_mixed_sources_reach_their_budgets(docs_of):
+    """Also with ids that repeat or are null."""
+    draw = random.Random(6)
+    rows = [(draw.choice([None, i, i // 5]), "w " * draw.randint(0, 9), draw.choice("aab")) for i in range(300)]
+    plan = mix_plan(docs_of(rows)).groupBy("source_size", "target").count().collect()
+    mixed = Counter()
+    for r in mix_sources(docs_of(rows)).collect():
+        mixed[r.source] += len(r.text.split())
+    assert all(abs(a - b) < 6 for a, b in zip(sorted(mixed.values()), sorted(r.target for r in plan), strict=True))
+
+
 def test_mix_of_odd_tables(docs_of):
     assert mix_plan(docs_of([])).count() == 0
     assert [r.taken for r in mix_plan(docs_of([None, ""])).collect()] == [0, 0]
