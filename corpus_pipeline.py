@@ -19,7 +19,8 @@ from punchcard.workspace import staged
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that a model fitted to the labels doesn't find toxic."""
     model = toxicity.train(docs, jobs.read(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).filter(F.col("toxicity") < jobs.TOXIC).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return toxicity.score_toxicity(rows, model).filter(F.col("toxicity") < jobs.TOXIC).select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
