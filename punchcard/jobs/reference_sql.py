@@ -669,7 +669,33 @@ FROM present p JOIN people e ON e.site IS NOT DISTINCT FROM p.site AND e.work_da
 GROUP BY ALL
 """
 
+TRAILING_HEADCOUNT = _DAYS + """
+SELECT CAST(d AS DATE) AS work_date, n AS horizon_days, count(DISTINCT emp_id) AS headcount
+FROM (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY)) AS d FROM days)
+CROSS JOIN (SELECT unnest([7, 30, 60, 90]) AS n)
+LEFT JOIN days ON days.work_date BETWEEN CAST(d AS DATE) - (n - 1) AND CAST(d AS DATE)
+GROUP BY ALL
+"""
+
+PAYROLL_MONTHS = _DAYS + """
+, once AS (
+  SELECT emp_id, login_ms, logout_ms, work_date, min(CAST(substr(source_file, 1, 10) AS DATE)) AS delivered
+  FROM sessions GROUP BY ALL
+), paid AS (
+  SELECT *, CAST(date_trunc('month', greatest(delivered, work_date)) AS DATE) AS pay_month,
+         date_trunc('month', work_date) = date_trunc('month', greatest(delivered, work_date)) AS current
+  FROM once
+)
+SELECT emp_id, pay_month,
+       CAST(coalesce(sum(logout_ms - login_ms) FILTER (current), 0) AS BIGINT) AS current_ms,
+       CAST(coalesce(sum(logout_ms - login_ms) FILTER (NOT current), 0) AS BIGINT) AS late_ms,
+       count(DISTINCT work_date) FILTER (NOT current) AS late_days
+FROM paid GROUP BY emp_id, pay_month
+"""
+
 REPORTS = {
+    "trailing_headcount": TRAILING_HEADCOUNT,
+    "payroll_months": PAYROLL_MONTHS,
     "local_time_summary": LOCAL_TIME_SUMMARY,
     "site_occupancy": SITE_OCCUPANCY,
     "time_account": TIME_ACCOUNT,

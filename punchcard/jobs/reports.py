@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from punchcard.functions import calendar as cal
 from punchcard.functions.columns import day_label, month_label, month_start
-from punchcard.operators import accounts, compliance, daily, intervals, local_time, org, quality, rollup, roster, trailing
+from punchcard.operators import accounts, compliance, daily, intervals, local_time, org, presence, quality, rollup, roster, trailing
 from punchcard.plans.store import scan_summary
 from punchcard.sources.archive import session_durations as _durations
 from punchcard.sources.archive import valid_sessions
@@ -347,3 +347,14 @@ def legacy_month_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_file = staged(legacy.file_day_rows(sessions_of(spark, tables_dir)), "legacy-file-days")
     replayed = legacy.replay_file_days(per_file, legacy.load_series(per_file, reload_last=7))
     return legacy.compare_with_store(replayed, read_table(spark, tables_dir, "summary_store"))
+
+
+def trailing_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct employees present in the 7, 30, 60 and 90 days up to each date."""
+    days = staged(sessions_of(spark, tables_dir).select("emp_id", "work_date").distinct(), "days-present")
+    return presence.trailing_headcount(staged(presence.daily_bitmaps(days, presence.number_employees(days)), "bitmaps"))
+
+
+def payroll_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working time to pay per employee and payroll month, late deliveries apart."""
+    return accounts.payroll_months(sessions_of(spark, tables_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from punchcard.functions.columns import day_number_literal, month_start
 from punchcard.functions.quantiles import grouped_median_floor
 from punchcard.policy import DEFAULT_POLICY, Policy
+from punchcard.sources.archive import file_date
 from punchcard.workspace import staged
 
 
@@ -52,3 +53,19 @@ def expected_arrival_backtest(days: DataFrame, horizons: Sequence[int] = (30, 60
     keys = ["period_start", "horizon_days"]
     means = each.groupBy(*keys).agg(F.count("*").alias("predictions"), F.avg("error_ms").alias("mean_error_ms"))
     return means.join(grouped_median_floor(each, keys, "error_ms", "median_error_ms"), keys)
+
+
+def payroll_months(sessions: DataFrame) -> DataFrame:
+    """Working time to pay per employee and payroll month: emp_id, pay_month, current_ms, late_ms, late_days.
+
+    A session is paid in the month of its work date or of the first file that delivered it, whichever is later, and
+    only once, however often it was delivered. ``late_ms`` and ``late_days`` are those of earlier months' sessions.
+    """
+    once = sessions.groupBy("emp_id", "login_ms", "logout_ms", "work_date").agg(F.min(file_date(F.col("source_file"))).alias("delivered"))
+    paid = once.withColumn("pay_month", month_start(F.greatest("delivered", "work_date")))
+    days = paid.groupBy("emp_id", "pay_month", "work_date").agg(F.sum(F.col("logout_ms") - F.col("login_ms")).alias("working_ms"))
+    current = F.coalesce(month_start(F.col("work_date")) == F.col("pay_month"), F.lit(False))
+    total = lambda some: F.coalesce(F.sum(F.when(some, F.col("working_ms"))), F.lit(0))
+    return days.groupBy("emp_id", "pay_month").agg(
+        total(current).alias("current_ms"), total(~current).alias("late_ms"), F.count(F.when(~current, F.col("work_date"))).alias("late_days")
+    )

@@ -248,3 +248,23 @@ def day_rows_for_store(accepted: DataFrame, expected_ms: int) -> DataFrame:
         "arrivaltime",
         F.date_format(F.col("work_date"), "yyyy-MM-dd").alias("period"),
     )
+
+
+def add_to_days(spark: SparkSession, store_path: str, more: DataFrame, staging: str, expected_ms: int) -> None:
+    """Add the times of day rows to those stored for the same employee and day, and refresh their month rows.
+
+    Working times add up, and the earlier arrival stays. ``more`` holds five-column day rows, one for an employee and
+    day, and should be a stored table. ``staging`` is reserved for this one addition: calling again with the same
+    folder adds nothing twice.
+    """
+    if path_exists(spark, f"{staging}/_DONE"):
+        return
+    finish_pending(spark, store_path, STORE_SCHEMA, PARTITIONED_BY)
+    periods = [r.period for r in more.select("period").distinct().collect()]
+    stored = read_store(spark, store_path).where((F.col("grain") == "day") & F.col("period").isin(periods))
+    known = stored.select(*STORE_COLUMNS).join(more.select("empid", "period"), ["empid", "period"], "left_semi")
+    totals = known.select(*STORE_COLUMNS).unionByName(more.select(*STORE_COLUMNS)).groupBy("empid", "period").agg(
+        F.sum("workingtime").alias("workingtime"), F.min("arrivaltime").alias("arrivaltime")
+    )
+    absent = F.lit(expected_ms).cast("bigint") - F.col("workingtime")
+    upsert_days(spark, store_path, totals.withColumn("absenttime", absent), staging)

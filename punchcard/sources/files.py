@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,12 +28,13 @@ SESSION_FILE_RECORD = T.StructType([
 EVENT_FILE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_eventsData\.json\z"
 
 
-def read_event_files(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def read_event_files(spark: SparkSession, folder: str, start=None, end=None, numbered: bool = False) -> DataFrame:
     """Lines (source_file, line_no, line) of the files ``<date>_eventsData.json`` from start to end inclusive.
 
     Missing dates are skipped; a missing bound leaves that side open. Spark leaves out the
     other files by their names, without reading them. Large files are split between tasks,
-    so lines carry no number (``line_no`` is null).
+    so lines carry no number (``line_no`` is null) unless they are ``numbered``, which reads the
+    files twice.
     """
     name = F.col("_metadata.file_name")
     day = F.try_to_date(F.substring(name, 1, 10), "yyyy-MM-dd")
@@ -42,9 +43,28 @@ def read_event_files(spark: SparkSession, folder: str, start=None, end=None) ->
         wanted = wanted & (day >= date_literal(start))
     if end is not None:
         wanted = wanted & (day <= date_literal(end))
-    return spark.read.text(folder).where(wanted).select(
-        name.alias("source_file"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line")
+    files = spark.read.text(folder).where(wanted)
+    if numbered:
+        return _numbered(files).select("source_file", "line_no", "line")
+    return files.select(name.alias("source_file"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+
+
+def _numbered(files: DataFrame) -> DataFrame:
+    """Text lines with their numbers in their files, counted from 1.
+
+    Spark splits a file into blocks. The lines of a block lie in one task, in order, so each knows its place in
+    the block; the lines of the file's earlier blocks are added. There is a row for each block, not for each line,
+    in the join.
+    """
+    placed = files.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("at"),
+    )
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines")).select(
+        "path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("offset")
     )
+    return placed.join(blocks, ["path", "block"]).withColumn("line_no", F.col("at") + F.col("offset"))
 
 
 _PARTITION_PREFIX = "work_date="

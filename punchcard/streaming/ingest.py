@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.sources.lines import classify_lines
-from punchcard.streaming.sources import BATCH_BYTES, line_stream, run_available
+from punchcard.streaming.sources import BATCH_BYTES, LineSource, line_stream, run_available
 
 SESSIONS_SCHEMA = (
     "source_file string, line_no int, emp_id string, login_ms bigint, logout_ms bigint, "
@@ -51,10 +51,15 @@ def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     staged.unpersist()
 
 
-def ingest_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
-    """Process every landed file not yet in the checkpoint, in byte-bounded micro-batches."""
+def ingest_stream(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, batch_bytes: int = BATCH_BYTES, source: LineSource = line_stream
+) -> None:
+    """Process every landed file not yet in the checkpoint, in byte-bounded micro-batches.
+
+    ``source`` is ``event_file_stream`` for text files and ``line_stream`` for Parquet files of lines.
+    """
     writer = (
-        line_stream(spark, landing, batch_bytes)
+        source(spark, landing, batch_bytes)
         .writeStream.foreachBatch(lambda df, i: write_batch(df, i, out))
         .option("checkpointLocation", checkpoint)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from punchcard.plans.store import day_rows_for_store, upsert_days
 from punchcard.policy import DEFAULT_POLICY, Policy
 from punchcard.streaming.ingest import SESSIONS_SCHEMA, write_batch
-from punchcard.streaming.sources import BATCH_BYTES, line_stream, run_available
+from punchcard.streaming.sources import BATCH_BYTES, LineSource, line_stream, run_available
 
 
 def upsert_batch(
@@ -34,11 +34,12 @@ def upsert_batch(
 
 
 def stream_upsert_store(
-    spark: SparkSession, landing: str, store_path: str, work: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, landing: str, store_path: str, work: str, checkpoint: str, batch_bytes: int = BATCH_BYTES,
+    source: LineSource = line_stream,
 ) -> None:
     """Apply every landed file not yet in the checkpoint to the store, in byte-bounded micro-batches."""
     writer = (
-        line_stream(spark, landing, batch_bytes)
+        source(spark, landing, batch_bytes)
         .writeStream.foreachBatch(lambda df, i: upsert_batch(df, i, store_path, work))
         .option("checkpointLocation", checkpoint)
     )
