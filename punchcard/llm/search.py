@@ -54,12 +54,14 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     """Add to `best` every vector of the block that belongs there."""
     wanted, sums = queries.astype(np.float64), np.zeros((len(queries), len(vectors)))
     norms, left = np.sqrt((wanted**2).sum(1)), vectors.astype(np.float64)
+    # Sums are floating-point numbers; their error stays below this.
+    error = 1 + 2.0**-50 * len(IMPACTS) * queries.shape[1] * norms[:, None] * np.sqrt((left**2).sum(1))[None, :]
     for impact in IMPACTS:
         segment = np.where(np.abs(left) >= impact, left, 0)
         left = left - segment
         sums += wanted @ segment.T
-        # Cauchy and Schwarz bound what the remaining segments add; 1 covers rounding.
-        possible = sums + norms[:, None] * np.sqrt((left**2).sum(1))[None, :] + 1 >= best.least[:, None]
+        # Cauchy and Schwarz bound what the remaining segments add.
+        possible = sums + norms[:, None] * np.sqrt((left**2).sum(1))[None, :] + error >= best.least[:, None]
         if np.count_nonzero(possible) <= FEW * possible.size:
             break
     query, row = np.nonzero(possible)
@@ -76,10 +78,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 10, id: str = "
     Components x count as floor(1024 * x); a score is the inner product of two such vectors and must fit
     64 bits. Ties go to the smaller id. A query doesn't match rows with its own id. Vectors that are null,
     empty, or hold null or non-finite components take no part, and only vectors of one length meet.
+    Queries that repeat an id are searched once, with one of their vectors; of the searched vectors, every row counts.
     Queries are sent to the tasks in blocks of bounded size, each of which searches all vectors.
     """
     named = lambda df: df.select(F.col(id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
-    spark, rows, asked = vectors.sparkSession, named(vectors).filter("vec_id is not null and vector is not null"), named(queries)
+    spark, rows, asked = vectors.sparkSession, named(vectors).filter("vec_id is not null and vector is not null"), named(queries).filter("vec_id is not null and vector is not null").dropDuplicates(["vec_id"])
     blocks = -(-asked.count() // (QUERY_ROWS // 2)) or 1
     found = spark.createDataFrame([], "query_id long, vec_id long, score long")
     for block in range(blocks):

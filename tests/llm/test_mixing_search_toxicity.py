@@ -31,6 +31,20 @@ def shared_out(sizes: dict, weights, share, most):
     return target
 
 
+def test_search_of_repeated_rows_and_large_components(spark):
+    draw = np.random.default_rng(9)
+    vectors = draw.normal(size=(200, 16)) * 100_000
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = [[int(np.floor(1024 * x)) for x in v] for v in vectors]
+    score = lambda a, b: sum(x * y for x, y in zip(whole[a], whole[b], strict=True))
+    expected = sorted((q, rank + 1, i, -s) for q in range(0, 200, 20) for rank, (s, i) in enumerate(sorted((-score(q, i), i) for i in range(200) if i != q)[:5]))
+    queries = table.filter("vec_id % 20 = 0")
+    assert sorted(map(tuple, top_matches(table, queries.union(queries), 5).collect())) == expected
+    twice = top_matches(table.union(table), queries, 4).filter("query_id = 20").orderBy("rank").collect()
+    assert [r.vec_id for r in twice] == [i for q, rank, i, _ in expected if q == 20 and rank < 3 for _ in (0, 1)]
+
+
 def test_mix_takes_each_budget(docs_of, monkeypatch):
     monkeypatch.setattr(running, "ROWS_PER_SLOT", 20)
     draw = random.Random(5)
