@@ -693,7 +693,18 @@ SELECT emp_id, pay_month,
 FROM paid GROUP BY emp_id, pay_month
 """
 
+TRAILING_HISTORY = _DAYS + """
+SELECT CAST(d AS DATE) AS as_of, emp_id, n AS horizon_days, count(*) AS days_present,
+       avg(working_ms) AS avg_working_ms, avg(absent_ms) AS avg_absent_ms
+FROM (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY)) AS d FROM days)
+CROSS JOIN (SELECT unnest([7, 30, 60, 90]) AS n)
+JOIN days ON days.work_date BETWEEN CAST(d AS DATE) - (n - 1) AND CAST(d AS DATE)
+WHERE isodow(d) = 7
+GROUP BY d, emp_id, n
+"""
+
 REPORTS = {
+    "trailing_history": TRAILING_HISTORY,
     "trailing_headcount": TRAILING_HEADCOUNT,
     "payroll_months": PAYROLL_MONTHS,
     "local_time_summary": LOCAL_TIME_SUMMARY,

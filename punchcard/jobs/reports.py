@@ -358,3 +358,11 @@ def trailing_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payroll_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Working time to pay per employee and payroll month, late deliveries apart."""
     return accounts.payroll_months(sessions_of(spark, tables_dir))
+
+
+def trailing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's trailing averages as of every Sunday of the archive, from running totals stored once."""
+    totals = staged(trailing.running_totals(days_of(spark, tables_dir)), "running-totals")
+    sundays = totals.select("work_date").distinct().agg(F.min("work_date"), F.max("work_date")).select(
+        F.explode(F.sequence("min(work_date)", "max(work_date)")).alias("day")).where("weekday(day) = 6")
+    return trailing.averages_as_of(totals, [r.day for r in sundays.collect()])

@@ -232,3 +232,44 @@ def top_working_employees(days: DataFrame, as_of=None, n: int = TOP_N, window_da
     top = totals.orderBy(F.col("total_working_ms").desc(), F.col("emp_id").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("total_working_ms").desc(), F.col("emp_id").asc()))
     return top.select(rank.alias("rank"), "emp_id", "total_working_ms", "days_present")
+
+
+def running_totals(days: DataFrame) -> DataFrame:
+    """Each employee's totals from their first day on: emp_id, work_date, days_so_far, working_so_far, absent_so_far, next_date.
+
+    The totals hold from ``work_date`` until the day before ``next_date`` (null after the last day). Stored once, they
+    answer reports for any date and horizon: a period's totals are the difference of two rows.
+    """
+    in_order = Window.partitionBy("emp_id").orderBy("work_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return days.select(
+        "emp_id",
+        "work_date",
+        F.count(F.lit(1)).over(so_far).alias("days_so_far"),
+        F.sum("working_ms").over(so_far).alias("working_so_far"),
+        F.sum("absent_ms").over(so_far).alias("absent_so_far"),
+        F.lead("work_date").over(in_order).alias("next_date"),
+    )
+
+
+def averages_as_of(totals: DataFrame, dates: Sequence[dt.date], horizons: Sequence[int] = (7, 30, 60, 90)) -> DataFrame:
+    """Trailing averages for many as-of dates at once: as_of, emp_id, horizon_days, days_present, avg_working_ms, avg_absent_ms.
+
+    ``totals`` are running totals, read once however many dates are asked for. A horizon of N days covers the N days up to
+    the as-of date; employees without a day in it have no row.
+    """
+    # A period ends with the totals of its last date (+1) and begins after those of the date before it (-1).
+    ends = [(as_of, as_of, n, 1) for as_of in dates for n in horizons]
+    begins = [(as_of - dt.timedelta(n), as_of, n, -1) for as_of in dates for n in horizons]
+    wanted = totals.sparkSession.createDataFrame(ends + begins, "at date, as_of date, horizon_days int, sign int")
+    last = F.coalesce(F.date_sub("next_date", 1), date_literal(max(dates, default=None)))
+    held = totals.where(F.col("work_date") <= last).withColumn("at", F.explode(F.sequence("work_date", last)))
+    uses = held.join(F.broadcast(wanted), "at")  # two rows for each date and horizon asked for
+    total = lambda name: F.sum(F.col(name) * F.col("sign"))
+    sums = uses.groupBy("as_of", "emp_id", "horizon_days").agg(
+        total("days_so_far").alias("days_present"), total("working_so_far").alias("working_ms"), total("absent_so_far").alias("absent_ms")
+    )
+    return sums.where("days_present > 0").select(
+        "as_of", "emp_id", "horizon_days", "days_present",
+        (F.col("working_ms") / F.col("days_present")).alias("avg_working_ms"), (F.col("absent_ms") / F.col("days_present")).alias("avg_absent_ms"),
+    )
