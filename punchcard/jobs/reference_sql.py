@@ -703,7 +703,49 @@ WHERE isodow(d) = 7
 GROUP BY d, emp_id, n
 """
 
+ATTENDANCE_BOARD = _DAYS + """
+, moment AS (SELECT max(work_date) AS d, (max(work_date) - DATE '1970-01-01') * 86400000 + 36000000 AS at_ms FROM sessions),
+seen AS (SELECT sessions.*, d, at_ms FROM sessions, moment WHERE login_ms <= at_ms),
+inside AS (SELECT emp_id, min(login_ms) AS since_ms FROM seen WHERE logout_ms > at_ms GROUP BY emp_id),
+gone AS (SELECT emp_id, max(logout_ms) AS since_ms FROM seen WHERE work_date = d GROUP BY emp_id),
+usual AS (
+  SELECT emp_id, CAST(floor(quantile_cont(arrival_tod_ms, 0.5)) AS BIGINT) AS tod
+  FROM days, moment WHERE work_date BETWEEN d - 30 AND d - 1 GROUP BY emp_id
+),
+due AS (
+  SELECT DISTINCT emp_id FROM staff, moment
+  WHERE isodow(d) < 6 AND hired_on <= d AND (left_on IS NULL OR left_on >= d)
+),
+everyone AS (SELECT emp_id FROM inside UNION SELECT emp_id FROM gone UNION SELECT emp_id FROM due)
+SELECT emp_id,
+       CASE WHEN inside.since_ms IS NOT NULL THEN 'on_site' WHEN gone.since_ms IS NOT NULL THEN 'left'
+            WHEN tod IS NULL THEN 'unknown' WHEN tod <= 36000000 THEN 'overdue' ELSE 'expected' END AS status,
+       coalesce(inside.since_ms, gone.since_ms) AS since_ms, tod AS usual_arrival_tod_ms
+FROM everyone LEFT JOIN inside USING (emp_id) LEFT JOIN gone USING (emp_id) LEFT JOIN usual USING (emp_id)
+"""
+
+OFFICE_TIME_REPORT = _DAYS + """
+, zones AS (
+  SELECT emp_id, CASE max(site) WHEN 'Harbour Office' THEN 'Asia/Kolkata' WHEN 'Riverside' THEN 'America/New_York' END AS zone
+  FROM staff JOIN departments ON upper(trim(staff.dept_code)) = upper(trim(departments.dept_code)) GROUP BY emp_id
+), clock AS (
+  SELECT s.*, coalesce(zone, 'UTC') AS zone, timezone(coalesce(zone, 'UTC'), timezone('UTC', epoch_ms(login_ms))) AS shown
+  FROM sessions s LEFT JOIN zones USING (emp_id)
+), local_days AS (
+  SELECT emp_id, zone, shown::DATE AS d, sum(logout_ms - login_ms) AS working_ms,
+         arg_min(epoch_ms(shown) - epoch_ms(shown::DATE::TIMESTAMP), login_ms) AS tod
+  FROM clock GROUP BY ALL
+)
+SELECT emp_id, CAST(n AS INTEGER) AS horizon_days, zone, count(*) AS days_present, avg(working_ms) AS avg_working_ms,
+       avg(30600000 - working_ms) AS avg_absent_ms,
+       CASE WHEN n >= 30 THEN CAST(floor(quantile_cont(tod, 0.5)) AS BIGINT) END AS expected_arrival_tod_ms
+FROM local_days, (SELECT unnest([7, 30, 60, 90]) AS n), (SELECT max(d) AS latest FROM local_days)
+WHERE d BETWEEN latest - CAST(n - 1 AS INTEGER) AND latest GROUP BY emp_id, n, zone
+"""
+
 REPORTS = {
+    "attendance_board": ATTENDANCE_BOARD,
+    "office_time_report": OFFICE_TIME_REPORT,
     "trailing_history": TRAILING_HISTORY,
     "trailing_headcount": TRAILING_HEADCOUNT,
     "payroll_months": PAYROLL_MONTHS,

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from punchcard.functions import calendar as cal
 from punchcard.functions.columns import day_label, month_label, month_start
-from punchcard.operators import accounts, compliance, daily, intervals, local_time, org, presence, quality, rollup, roster, trailing
+from punchcard.operators import accounts, compliance, daily, intervals, local_time, offices, org, presence, quality, rollup, roster, trailing
 from punchcard.plans.store import scan_summary
 from punchcard.sources.archive import session_durations as _durations
 from punchcard.sources.archive import valid_sessions
+from punchcard.sources.lines import scan_lines
 from punchcard.sources.tables import read_table
 from punchcard.workspace import staged
 
+#: Time zones of the sites outside UTC.
+OFFICE_ZONES = {"Harbour Office": "Asia/Kolkata", "Riverside": "America/New_York"}
+
 
 def sessions_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_sessions(read_table(spark, tables_dir, "badge_sessions"))
@@ -366,3 +370,21 @@ def trailing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     sundays = totals.select("work_date").distinct().agg(F.min("work_date"), F.max("work_date")).select(
         F.explode(F.sequence("min(work_date)", "max(work_date)")).alias("day")).where("weekday(day) = 6")
     return trailing.averages_as_of(totals, [r.day for r in sundays.collect()])
+
+
+def attendance_board(spark: SparkSession, tables_dir: str, at_ms: int | None = None) -> DataFrame:
+    """Who is on site, has left, is expected or overdue at a moment; by default 10:00 on the latest work date."""
+    return offices.attendance_board(sessions_of(spark, tables_dir), read_table(spark, tables_dir, "staff"), at_ms)
+
+
+def office_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing averages and expected arrival by the calendar and clock of each employee's own office."""
+    roster = [read_table(spark, tables_dir, name) for name in ("staff", "departments")]
+    return offices.office_time_report(sessions_of(spark, tables_dir), *roster, OFFICE_ZONES)
+
+
+def site_headcount_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees expected at each site on the 14 dates after the archive, beside those in the incoming lines."""
+    roster = [read_table(spark, tables_dir, name) for name in ("staff", "departments")]
+    forecast = offices.forecast_headcount(sessions_of(spark, tables_dir), *roster)
+    return offices.judge_forecast(forecast, scan_lines(read_table(spark, tables_dir, "badge_lines")), *roster)

@@ -14,7 +14,7 @@ _CYCLE_MS = 146_097 * DAY_MS
 _EARLY_MS = -_CYCLE_MS
 
 
-def zone_offset(ms: Column, zone: str) -> Column:
+def zone_offset(ms: Column, zone: str | Column) -> Column:
     """How far the zone's clock is ahead of UTC at an instant, in ms.
 
     Instants beyond Spark's timestamps take the offset of the same moment in another
@@ -28,12 +28,12 @@ def zone_offset(ms: Column, zone: str) -> Column:
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(near), zone)) - near
 
 
-def local_date(ms: Column, zone: str) -> Column:
+def local_date(ms: Column, zone: str | Column) -> Column:
     """Calendar date in the zone; null where no date can hold it."""
     return utc_date(F.try_add(ms, zone_offset(ms, zone)))
 
 
-def local_time_of_day(ms: Column, zone: str) -> Column:
+def local_time_of_day(ms: Column, zone: str | Column) -> Column:
     """What the zone's clock shows, in ms after 00:00."""
     return time_of_day(time_of_day(ms) + zone_offset(ms, zone))
 
