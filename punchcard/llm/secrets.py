@@ -42,16 +42,20 @@ def let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def running_starts(lengths: Column) -> Column:
-    """Sum of the elements before each element; blocks keep the work near n * sqrt(n)."""
+def merged_before(values: Column, merge) -> Column:
+    """What `merge` makes of 0 and all elements before each element; blocks keep the work near n * sqrt(n)."""
     block = 128
-    add = lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b)
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / block).cast("int")), lambda k: F.slice(lengths, k * block + 1, block))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")), lambda k: F.slice(values, k * block + 1, block))
     before = F.aggregate(
         blocks, F.struct(F.array().cast("array<int>").alias("starts"), F.lit(0).alias("total")),
-        lambda a, part: F.struct(F.concat(a["starts"], F.array(a["total"])).alias("starts"), (a["total"] + add(part)).alias("total")),
+        lambda a, part: F.struct(F.concat(a["starts"], F.array(a["total"])).alias("starts"), F.aggregate(part, a["total"], merge).alias("total")),
         lambda a: a["starts"])
-    return F.flatten(F.zip_with(blocks, before, lambda part, start: F.transform(part, lambda _, i: start + add(F.slice(part, 1, i)))))
+    return F.flatten(F.zip_with(blocks, before, lambda part, start: F.transform(part, lambda _, i: F.aggregate(F.slice(part, 1, i), start, merge))))
+
+
+def running_starts(lengths: Column) -> Column:
+    """Sum of the elements before each element."""
+    return merged_before(lengths, lambda a, b: a + b)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -106,10 +110,17 @@ def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     Random candidates that share characters with a known form are not listed again. Null and empty texts
     have no spans. Rows keep their other columns; an older `secrets` is replaced.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    tagged = lambda spans, kind: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end")))
+    whole, random = F.coalesce(F.col(text), F.lit("")), KINDS.index("random")
+    tagged = lambda spans, kind: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end"), s["found"].alias("found")))
     assigned = F.filter(matches(whole, ASSIGN), lambda s: F.char_length(F.regexp_extract(s["found"], ASSIGN, 1)) >= 6)
-    known = F.concat(tagged(assigned, "assign"), tagged(matches(whole, ACCESS), "access"), tagged(matches(whole, HEX), "hex"))
-    apart = lambda s, spans: ~F.exists(spans, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    others = lambda spans: F.filter(matches(whole, CANDIDATE), lambda s: apart(s, spans) & is_random(s["found"]))
-    return docs.withColumn("secrets", let(known, lambda spans: F.array_sort(F.concat(spans, tagged(others(spans), "random")))))
+    every = F.array_sort(F.concat(
+        tagged(assigned, "assign"), tagged(matches(whole, ACCESS), "access"), tagged(matches(whole, HEX), "hex"), tagged(matches(whole, CANDIDATE), "random")))
+
+    def listed(spans: Column, reached: Column) -> Column:
+        """Known forms, and the random candidates that start after all earlier ones end, and end before the next starts."""
+        apart = lambda s, i: (F.get(reached, i) <= s["start"]) & F.coalesce(F.get(spans, i + 1)["start"] >= s["end"], F.lit(True))
+        return F.filter(spans, lambda s, i: (s["kind"] != random) | (apart(s, i) & is_random(s["found"])))
+
+    known_end = lambda s: F.when(s["kind"] != random, s["end"]).otherwise(0)
+    found = let(every, lambda spans: let(merged_before(F.transform(spans, known_end), lambda a, b: F.greatest(a, b)), lambda reached: listed(spans, reached)))
+    return docs.withColumn("secrets", F.transform(found, lambda s: F.struct(s["start"], s["kind"], s["end"])))
