@@ -20,7 +20,7 @@ from punchcard.policy import DEFAULT_POLICY
 from punchcard.sources.archive import valid_sessions
 from punchcard.sources.lines import accepted_sessions, classify_lines, rejected_lines
 from punchcard.sources.tables import read_table
-from punchcard.workspace import run_folder, staged
+from punchcard.workspace import copies_removed, run_folder, staged
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +97,9 @@ def refresh_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute day, week and month summaries from the archive into one partitioned table."""
     run = run_folder(spark, "rebuild")
-    days = staged(day_rows(valid_sessions(read_table(spark, tables_dir, "badge_sessions"))), "rebuild-days")
-    return _rebuild(spark, days, f"{run}/summary")
+    with copies_removed(spark):
+        days = staged(day_rows(valid_sessions(read_table(spark, tables_dir, "badge_sessions"))), "rebuild-days")
+        return _rebuild(spark, days, f"{run}/summary")
 
 
 # The steps of a day load, each on its own, with every accepted incoming line as the

@@ -71,12 +71,15 @@ def _parse(text: Column) -> Column:
     """The line's JSON value as a Variant, or null if it isn't JSON.
 
     A Variant can't hold an object that repeats a key, so of such an object only the
-    fields of a session are read, and of an array that holds one nothing.
+    fields of a session are read, and of an array that holds one nothing. A field whose
+    own value is such an object is null, as no object names an employee or a time.
     """
-    fields = "empId variant, loginTime variant, logoutTime variant, broken string"
+    names = ("empId", "loginTime", "logoutTime")
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-    session = F.from_json(text, fields, strict)
-    readable = F.startswith(text, F.lit("{")) & session["broken"].isNull()
+    alone = {name: F.from_json(text, f"{name} variant, broken string", strict) for name in names}
+    session = F.struct(*[F.when(field["broken"].isNull(), field[name]).alias(name) for name, field in alone.items()])
+    as_text = F.from_json(text, ", ".join(f"{name} string" for name in names) + ", broken string", strict)
+    readable = F.startswith(text, F.lit("{")) & as_text["broken"].isNull()
     is_array = F.startswith(text, F.lit("[")) & F.from_json(text, "array<string>", strict).isNotNull()
     return F.coalesce(
         F.try_parse_json(text),

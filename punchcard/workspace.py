@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -121,6 +122,35 @@ def _shuffles_end_with_their_query(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
 
 
+#: Folders of the copies that the innermost `copies_removed` block has made so far.
+_COPIES: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
+@contextmanager
+def copies_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete the copies that ``staged`` makes inside the block when it ends.
+
+    Only for blocks that also write their result: a DataFrame that still reads a copy is of no use afterwards.
+    """
+    made: list[str] = []
+    outer = _COPIES.set(made)
+    try:
+        yield
+    finally:
+        _COPIES.reset(outer)
+        for folder in made:
+            remove_own_folder(spark, folder)
+
+
+def staged_result(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``build`` returns, staged; the copies made on the way to it are deleted once it is written."""
+    folder = run_folder(spark, name)
+    with copies_removed(spark):
+        result = _written(build(), folder)
+    _note_copy(folder)
+    return result
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet to a new run folder and read it back.
 
@@ -133,8 +163,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Nothing else reads the shuffle files behind the table, so they go once it is written. Jobs of many
     steps thus need disk for their largest step, not for all of them together.
     """
-    spark = df.sparkSession
-    path = f"{run_folder(spark, name)}/data"
+    folder = run_folder(df.sparkSession, name)
+    _note_copy(folder)
+    return _written(df, folder)
+
+
+def _note_copy(folder: str) -> None:
+    if (made := _COPIES.get()) is not None:
+        made.append(folder)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    spark, path = df.sparkSession, f"{folder}/data"
     with _shuffles_end_with_their_query(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

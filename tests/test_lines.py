@@ -41,6 +41,12 @@ DIRTY = [
     ('{"empId":"big","loginTime":"9223372036854775808","logoutTime":"3000"}', "bad_time"),
     ('{"empId":"bool","loginTime":true,"logoutTime":"3000"}', "bad_time"),
     ('{"empId":"nul","loginTime":"1","logoutTime":null}', "bad_time"),
+    ('{"empId":"first","empId":"last","loginTime":"1","logoutTime":2,"note":{"a":1,"a":2}}', None),
+    ('{"empId":{"a":1,"a":2},"loginTime":"1","logoutTime":"2"}', "missing_emp"),
+    ('{"empId":"inside","loginTime":{"a":1,"a":2},"logoutTime":"2"}', "bad_time"),
+    ('{"empId":"inside","loginTime":"1","logoutTime":[{"a":1,"a":2}]}', "bad_time"),
+    ('{"empId":{"a":1,"a":2},"loginTime":"1","logoutTime":"2"} junk', "malformed"),
+    ('{"empId":{"a":1,"a":2},"loginTime":"1"', "malformed"),
 ]
 
 
