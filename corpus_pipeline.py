@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.llm import exact_dedup, jobs, mixing, near_dedup, packing, toxicity
-from punchcard.workspace import staged
+from punchcard.workspace import staged_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of `tables_dir`; returns the pieces of the packed sequences."""
-    docs = jobs.read(spark, tables_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, tables_dir)
+    """Apply all stages to the documents of `tables_dir`; returns the pieces of the packed sequences.
+
+    Once a stage's result is written, its own copies and the result before it are deleted.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return jobs.read(spark, tables_dir, "documents")
+        *before, (name, stage) = stages
+        return staged_result(spark, lambda: stage(spark, after(before), tables_dir), name.replace(" ", "-"))
+
+    return STAGES[-1][1](spark, after(STAGES[:-1]), tables_dir)
