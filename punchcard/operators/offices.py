@@ -94,11 +94,15 @@ def forecast_headcount(sessions: DataFrame, staff: DataFrame, departments: DataF
     """
     latest, sites = latest_date(sessions), employee_sites(staff, departments)
     first = F.date_sub(latest, 7 * FORECAST_WEEKS - 1)
-    dates = F.sequence(first, F.date_add(latest, FORECAST_DAYS))
-    employed = lambda d: ((d >= F.col("hired_on")) & (F.col("left_on").isNull() | (d <= F.col("left_on")))).cast("int")
-    # Every site has a row for every date, also where nobody is employed.
-    each = F.transform(dates, lambda d: F.struct(d.alias("work_date"), employed(d).alias("employed")))
-    roster = staff.select("emp_id", F.inline(each)).join(sites, "emp_id").groupBy("site", "work_date").agg(F.sum("employed").alias("employed"))
+    last = F.date_add(latest, FORECAST_DAYS)
+    # Employees are counted by site and time of employment before any date is written out. Every site has a row for
+    # every date, also where nobody is employed.
+    start = F.when(F.col("hired_on").isNotNull(), F.least(F.greatest("hired_on", first), F.date_add(last, 1)))
+    end = F.greatest(F.least("left_on", last), F.date_sub(first, 1))
+    tenures = staff.select("emp_id", start.alias("start"), end.alias("end")).join(sites, "emp_id").groupBy("site", "start", "end").agg(F.count("*").alias("people"))
+    employed = lambda d: F.when(d.between(F.col("start"), F.col("end")), F.col("people")).otherwise(0)
+    each = F.transform(F.sequence(first, last), lambda d: F.struct(d.alias("work_date"), employed(d).alias("employed")))
+    roster = tenures.select("site", F.inline(each)).groupBy("site", "work_date").agg(F.sum("employed").alias("employed"))
     came = site_headcounts(sessions.where(F.col("work_date") >= first), sites).select(F.col("site").alias("at"), F.col("work_date").alias("on"), "present")
     counted = roster.join(came, F.col("site").eqNullSafe(F.col("at")) & (F.col("work_date") == F.col("on")), "left").drop("at", "on")
     past = F.col("work_date") <= latest

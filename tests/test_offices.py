@@ -59,6 +59,25 @@ def test_forecast_follows_the_roster(spark):
     assert {k: v for k, v in rows.items() if v} == {("East", next_week): 2.5, ("East", next_week + dt.timedelta(7)): 2.0}
 
 
+def rows_written_out(plan) -> int:
+    """Rows that leave the plan's generators, such as one row for each date."""
+    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName().startswith("Generate") else 0
+    return own + sum(rows_written_out(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_forecast_writes_out_dates_by_site_not_by_employee(spark):
+    people = [(f"e{i}", "A", dt.date(2010, 1, 1), None) for i in range(300)]
+    departments = spark.createDataFrame([("A", "", "East")], DEPARTMENTS)
+    visits = sessions(spark, [("e1", at(MONDAY, 9), at(MONDAY, 17))])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        forecast = offices.forecast_headcount(visits, roster(spark, people), departments)
+        assert len(forecast.collect()) == 14
+        assert 70 <= rows_written_out(forecast._jdf.queryExecution().executedPlan()) < 300
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_forecast_beats_repeating_last_week(spark, sf001):
     rows = reports.site_headcount_forecast(spark, sf001).collect()
     past = reports.sessions_of(spark, sf001)
