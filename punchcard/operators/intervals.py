@@ -1,11 +1,13 @@
 """Overlaps and covered time of an employee's sessions within a day.
 
-Both are sweeps over login (+1) and logout (-1) events in time order. A group that is a
-single busy account can hold a large share of all sessions, so the sweep is done in two
-levels instead of sorting a whole (employee, day) group in one task: events are cut into
-fixed time buckets, a small per-bucket table gives the number of sessions open when
-each bucket begins (a running sum over at most one row per bucket), and each bucket is
-then swept on its own. The result is exact; only the partitioning changes.
+Both are sweeps over login (+1) and logout (-1) events in time order. Sessions are
+shuffled once, by employee and day, and each day is sorted and swept where it lies; the
+sort spills, so a busy account's day needs no more memory than others.
+
+For accounts whose single day is too long for one task, the sweep can be cut into time
+buckets: a per-bucket table gives the number of sessions open when each bucket begins,
+and each bucket is then swept on its own. The result is the same, but everything is
+shuffled several times.
 
 Only sessions with logout after login count, as half-open intervals [login, logout).
 """
@@ -19,7 +21,6 @@ from punchcard.functions.columns import day_start_ms
 from punchcard.operators.org import normalized_dept
 from punchcard.policy import DAY_MS
 
-SWEEP_BUCKET_MS = 60_000
 _KEYS = ["emp_id", "work_date"]
 
 
@@ -27,19 +28,30 @@ def _positive_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("logout_ms") > F.col("login_ms")).select(*_KEYS, "login_ms", "logout_ms")
 
 
-def sweep_events(sessions: DataFrame, starts_first: bool, bucket_ms: int = SWEEP_BUCKET_MS) -> DataFrame:
+def sweep_events(sessions: DataFrame, starts_first: bool, bucket_ms: int | None = None) -> DataFrame:
     """Login and logout events with the number of open sessions just before and after each.
 
     At equal instants logouts are taken first when ``starts_first`` is false (touching
     sessions do not overlap), and logins first when it is true (touching sessions form
     one covered piece). Also returns ``next_t``, the instant of the following event.
+    Sessions without a work date are left out. ``bucket_ms`` cuts days into buckets of that length.
     """
-    # Both events of a session come from one row, so the sessions are read once per use.
     both = F.array(
         F.struct(F.col("login_ms").alias("t"), F.lit(1).alias("delta")),
         F.struct(F.col("logout_ms").alias("t"), F.lit(-1).alias("delta")),
     )
-    events = _positive_sessions(sessions).select(*_KEYS, F.inline(both)).withColumn(
+    tie = -F.col("delta") if starts_first else F.col("delta")
+    dated = _positive_sessions(sessions).where(F.col("work_date").isNotNull())
+    if bucket_ms is None:
+        # Shuffled before each session becomes two events.
+        in_order = Window.partitionBy(*_KEYS).orderBy("t", tie)
+        return (
+            dated.repartition(*_KEYS).select(*_KEYS, F.inline(both))
+            .withColumn("open_after", F.sum("delta").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("next_t", F.lead("t").over(in_order))
+            .withColumn("open_before", F.col("open_after") - F.col("delta"))
+        )
+    events = dated.select(*_KEYS, F.inline(both)).withColumn(
         "b", F.call_function("div", F.col("t") - F.pmod(F.col("t"), F.lit(bucket_ms)), F.lit(bucket_ms))
     )
     by_bucket = Window.partitionBy(*_KEYS).orderBy("b")
@@ -55,7 +67,6 @@ def sweep_events(sessions: DataFrame, starts_first: bool, bucket_ms: int = SWEEP
             F.lead("first_t").over(by_bucket).alias("next_bucket_t"),
         )
     )
-    tie = -F.col("delta") if starts_first else F.col("delta")
     within = Window.partitionBy(*_KEYS, "b").orderBy(F.col("t"), tie)
     return (
         events.join(buckets, [*_KEYS, "b"])
@@ -68,7 +79,7 @@ def sweep_events(sessions: DataFrame, starts_first: bool, bucket_ms: int = SWEEP
     )
 
 
-def session_overlaps(sessions: DataFrame, bucket_ms: int = SWEEP_BUCKET_MS) -> DataFrame:
+def session_overlaps(sessions: DataFrame, bucket_ms: int | None = None) -> DataFrame:
     """Per employee-day with overlapping sessions: overlapping pairs and most sessions open at once.
 
     Each login overlaps exactly the sessions already open when it happens, so the pair
@@ -85,7 +96,7 @@ def session_overlaps(sessions: DataFrame, bucket_ms: int = SWEEP_BUCKET_MS) -> D
     )
 
 
-def presence_time(sessions: DataFrame, bucket_ms: int = SWEEP_BUCKET_MS) -> DataFrame:
+def presence_time(sessions: DataFrame, bucket_ms: int | None = None) -> DataFrame:
     """Per employee-day: time covered by the union of sessions and the breaks between pieces.
 
     Session count, first login and last logout come from the same aggregation over the
@@ -115,7 +126,7 @@ def presence_time(sessions: DataFrame, bucket_ms: int = SWEEP_BUCKET_MS) -> Data
     )
 
 
-def site_occupancy(sessions: DataFrame, staff: DataFrame, departments: DataFrame, bucket_ms: int = SWEEP_BUCKET_MS) -> DataFrame:
+def site_occupancy(sessions: DataFrame, staff: DataFrame, departments: DataFrame, bucket_ms: int | None = None) -> DataFrame:
     """Per office site and date: employees present, the most at one moment, and when that was first reached.
 
     Sessions end with their work date at the latest. An employee's sessions are first joined into

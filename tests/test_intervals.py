@@ -59,7 +59,7 @@ def random_day(seed: int, n: int):
 
 
 @pytest.mark.parametrize("rows", [EDGE_CASES, random_day(1, 60), random_day(2, 200)])
-@pytest.mark.parametrize("bucket_ms", [60_000, 7, 10_000_000])
+@pytest.mark.parametrize("bucket_ms", [None, 60_000, 7, 10_000_000])
 def test_against_brute_force(spark, rows, bucket_ms):
     df = sessions(spark, rows)
     want_overlaps, want_presence = brute_force(rows)

@@ -41,6 +41,20 @@ def test_day_rows_aggregate_partially_before_the_shuffle(spark, sf0001):
     assert "partial_sum" in text and "partial_min" in text
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans that are fixed before the query runs."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("name, most", [("presence_time", 1), ("session_overlaps", 1)])
+def test_sweeps_shuffle_sessions_once(spark, sf0001, fixed_plans, name, most):
+    """Once, by employee and day."""
+    assert plan_text(getattr(reports, name)(spark, sf0001)).count("Exchange hashpartitioning") == most
+
+
 def test_store_lookups_prune_partitions(spark, sf0001):
     path = os.path.join(tempfile.mkdtemp(prefix="plan-"), "store")
     st.import_store(read_table(spark, sf0001, "summary_store"), path)
