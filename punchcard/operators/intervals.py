@@ -143,11 +143,11 @@ def site_occupancy(sessions: DataFrame, staff: DataFrame, departments: DataFrame
     sites = staff.select("emp_id", normalized_dept(F.col("dept_code")).alias("dept_code")).join(
         departments.select("dept_code", "site"), "dept_code", "left").select("emp_id", "site")
     keys = ["site", "work_date"]
-    moments = edges.join(sites, "emp_id").groupBy(*keys, "t").agg(F.sum("delta").alias("net"), F.sum("first").alias("new"))
-    so_far = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The range up to a moment takes in all that happens at it, so people who come and go at once cancel out.
+    so_far = Window.partitionBy(*keys).orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     peak = F.max(F.struct("present", (-F.col("t")).alias("order")))
     return (
-        moments.withColumn("present", F.sum("net").over(so_far))
-        .groupBy(*keys).agg(F.sum("new").alias("employees"), peak.alias("peak"))
+        edges.join(sites, "emp_id").withColumn("present", F.sum("delta").over(so_far))
+        .groupBy(*keys).agg(F.sum("first").alias("employees"), peak.alias("peak"))
         .select(*keys, "employees", F.col("peak.present").alias("peak_employees"), (-F.col("peak.order")).alias("peak_start_ms"))
     )

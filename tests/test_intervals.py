@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from punchcard.operators.intervals import presence_time, session_overlaps
+from punchcard.operators.intervals import presence_time, session_overlaps, site_occupancy
+from punchcard.sources.tables import DEPARTMENTS, STAFF
 from tests.helpers import sessions
 
 DAY = 1483228800000  # 2017-01-01 00:00 UTC
@@ -70,3 +71,11 @@ def test_against_brute_force(spark, rows, bucket_ms):
         for r in presence_time(df, bucket_ms).collect()
     }
     assert got_presence == want_presence
+
+
+def test_who_comes_as_another_leaves_does_not_raise_the_peak(spark):
+    staff = spark.createDataFrame([(i, e, "", "A", None, None) for i, e in enumerate("abc")], STAFF)
+    departments = spark.createDataFrame([("A", "", "East")], DEPARTMENTS)
+    rows = [("a", DAY + 10, DAY + 20), ("b", DAY + 20, DAY + 40), ("b", DAY + 25, DAY + 30), ("c", DAY + 30, DAY + 50), ("a", DAY + 40, DAY + 60)]
+    (peak,) = site_occupancy(sessions(spark, rows), staff, departments).collect()
+    assert (peak.site, peak.employees, peak.peak_employees, peak.peak_start_ms) == ("East", 3, 2, DAY + 30)

@@ -49,9 +49,9 @@ def fixed_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-@pytest.mark.parametrize("name, most", [("presence_time", 1), ("session_overlaps", 1)])
+@pytest.mark.parametrize("name, most", [("presence_time", 1), ("session_overlaps", 1), ("site_occupancy", 2)])
 def test_sweeps_shuffle_sessions_once(spark, sf0001, fixed_plans, name, most):
-    """Once, by employee and day."""
+    """Once by employee and day; occupancy also brings the days of a site together."""
     assert plan_text(getattr(reports, name)(spark, sf0001)).count("Exchange hashpartitioning") == most
 
 
