@@ -55,6 +55,12 @@ def test_sweeps_shuffle_sessions_once(spark, sf0001, fixed_plans, name, most):
     assert plan_text(getattr(reports, name)(spark, sf0001)).count("Exchange hashpartitioning") == most
 
 
+def test_file_quality_deals_rows_out_before_grouping(spark, sf0001, fixed_plans):
+    """Below the last shuffle there is only the scan, so no task groups a whole part of the archive."""
+    below = plan_text(reports.session_quality_by_file(spark, sf0001)).rsplit("Exchange hashpartitioning", 1)[1]
+    assert "FileScan" in below and "HashAggregate" not in below
+
+
 def test_store_lookups_prune_partitions(spark, sf0001):
     path = os.path.join(tempfile.mkdtemp(prefix="plan-"), "store")
     st.import_store(read_table(spark, sf0001, "summary_store"), path)
