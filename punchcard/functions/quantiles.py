@@ -6,15 +6,19 @@ the data. ``grouped_median_floor`` finds the exact median through two histogram
 instead: value counts are aggregated map-side, a coarse histogram locates the bucket(s)
 holding the middle rank(s), and only those buckets are scanned value by value. No task
 ever holds more than one coarse histogram of a group or one bucket's distinct values.
+
+``with_trailing_medians`` is for windows that slide over one employee's days.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from punchcard.functions.columns import median_of_sorted
+
 
 def grouped_median_floor(
     df: DataFrame, keys: Sequence[str], value: str, out: str, bucket_bits: int = 20
@@ -75,3 +79,19 @@ def grouped_median_floor(
     )
     half_gap = F.call_function("div", F.col("__m2") - F.col("__m1"), F.lit(2))
     return picks.select(*keys, (F.col("__m1") + half_gap).cast("bigint").alias(out))
+
+
+def with_trailing_medians(df: DataFrame, value: str, frames: Mapping[str, WindowSpec]) -> DataFrame:
+    """Add the floor of the exact median of ``value`` over each frame, under the frame's name.
+
+    The frames go from narrow to wide, and all end at the same row of the same order. So the widest frame's values
+    are gathered once for each row, and a narrower frame holds the last of them. Frames without a value give null.
+    """
+    *_, widest = frames.values()
+    counts = {f"__count_{name}": F.count(value).over(frame) for name, frame in frames.items()}
+    gathered = df.withColumns({"__values": F.collect_list(value).over(widest), **counts})
+    last = lambda n: F.slice("__values", F.size("__values") - n + 1, n)
+    # Sorted in a step of its own, as the median uses the sorted values several times.
+    ordered = {f"__sorted_{name}": F.sort_array(last(F.col(f"__count_{name}").cast("int"))) for name in frames}
+    medians = {name: median_of_sorted(F.col(f"__sorted_{name}")) for name in frames}
+    return gathered.withColumns(ordered).withColumns(medians).drop("__values", *counts, *ordered)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.columns import day_number_literal, month_start
-from punchcard.functions.quantiles import grouped_median_floor
+from punchcard.functions.quantiles import grouped_median_floor, with_trailing_medians
 from punchcard.policy import DEFAULT_POLICY, Policy
 from punchcard.sources.archive import file_date
 from punchcard.workspace import staged
@@ -42,11 +42,9 @@ def expected_arrival_backtest(days: DataFrame, horizons: Sequence[int] = (30, 60
     all horizons face the same days.
     """
     ordered = Window.partitionBy("emp_id").orderBy(F.unix_date("work_date"))
-    before = {n: ordered.rangeBetween(-n, -1) for n in horizons}
-    # Exact: times of day are far below 2**52.
-    predicted = {f"median_{n}": F.floor(F.percentile("arrival_tod_ms", F.lit(0.5)).over(w)) for n, w in before.items()}
-    judged = days.select(
-        month_start(F.col("work_date")).cast("date").alias("period_start"), "arrival_tod_ms", *[c.alias(n) for n, c in predicted.items()]
+    before = {f"median_{n}": ordered.rangeBetween(-n, -1) for n in sorted(horizons)}
+    judged = with_trailing_medians(days, "arrival_tod_ms", before).select(
+        month_start(F.col("work_date")).cast("date").alias("period_start"), "arrival_tod_ms", *before
     ).where(F.col(f"median_{min(horizons)}").isNotNull())
     errors = F.array(*[F.struct(F.lit(n).alias("horizon_days"), F.abs(F.col("arrival_tod_ms") - F.col(f"median_{n}")).alias("error_ms")) for n in horizons])
     each = staged(judged.select("period_start", F.inline(errors)), "arrival-errors")

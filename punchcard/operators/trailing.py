@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.columns import business_day_index, date_literal, latest_date, median_floor
+from punchcard.functions.quantiles import with_trailing_medians
 
 EMPLOYEE_HORIZONS = (7, 30, 60, 90)
 ARRIVAL_HORIZONS = (30, 60, 90)
@@ -190,32 +191,22 @@ def rolling_trailing_averages(days: DataFrame, horizons: Sequence[int] = EMPLOYE
     holds at most one row per date.
     """
     ordered = Window.partitionBy("emp_id").orderBy(F.unix_date(F.col("work_date")))
-    windowed = []
-    stats = []
-    for n in sorted(horizons):
-        frame = ordered.rangeBetween(-(int(n) - 1), 0)
-        windowed += [
-            F.count(F.lit(1)).over(frame).alias(f"__n{n}"),
-            F.sum("working_ms").over(frame).alias(f"__w{n}"),
-            F.sum("absent_ms").over(frame).alias(f"__a{n}"),
-            # Sliding frames: percentile updates one buffer per frame instead of sorting a
-            # copy per row; exact here since times of day are far below 2**52.
-            F.percentile(F.col("arrival_tod_ms"), F.lit(0.5)).over(frame).alias(f"__m{n}"),
-        ]
-        stats.append(
-            F.struct(
-                F.lit(int(n)).alias("horizon_days"),
-                F.col(f"__n{n}").alias("days_present"),
-                (F.col(f"__w{n}") / F.col(f"__n{n}")).alias("avg_working_ms"),
-                (F.col(f"__a{n}") / F.col(f"__n{n}")).alias("avg_absent_ms"),
-                F.floor(F.col(f"__m{n}")).cast("bigint").alias("median_arrival_tod_ms"),
-            )
+    frames = {n: ordered.rangeBetween(-(int(n) - 1), 0) for n in sorted(horizons)}
+    sums = {}
+    for n, frame in frames.items():
+        sums |= {f"__n{n}": F.count(F.lit(1)).over(frame), f"__w{n}": F.sum("working_ms").over(frame), f"__a{n}": F.sum("absent_ms").over(frame)}
+    windowed = with_trailing_medians(days.withColumns(sums), "arrival_tod_ms", {f"__m{n}": frame for n, frame in frames.items()})
+    stats = [
+        F.struct(
+            F.lit(int(n)).alias("horizon_days"),
+            F.col(f"__n{n}").alias("days_present"),
+            (F.col(f"__w{n}") / F.col(f"__n{n}")).alias("avg_working_ms"),
+            (F.col(f"__a{n}") / F.col(f"__n{n}")).alias("avg_absent_ms"),
+            F.col(f"__m{n}").alias("median_arrival_tod_ms"),
         )
-    return (
-        days.select("emp_id", "work_date", *windowed)
-        .select("emp_id", "work_date", F.explode(F.array(*stats)).alias("h"))
-        .select("emp_id", "work_date", "h.*")
-    )
+        for n in frames
+    ]
+    return windowed.select("emp_id", "work_date", F.inline(F.array(*stats)))
 
 
 def top_working_employees(days: DataFrame, as_of=None, n: int = TOP_N, window_days: int = TOP_WINDOW_DAYS) -> DataFrame:
