@@ -41,7 +41,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: int, size: int) -> np.ndarray:
     """The first powers of a base, from a table that grows when more are needed."""
-    if len(_POWERS.get(base, ())) < size:
+    if base not in _POWERS or len(_POWERS[base]) < size:
         table = np.full(1 << max(10, int(size).bit_length()), base, np.uint64)
         table[0] = 1
         _POWERS[base] = np.multiply.accumulate(table)

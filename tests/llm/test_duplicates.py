@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchcard.llm import near_dedup
+from punchcard.llm import words as word_hashes
 from punchcard.llm.exact_dedup import directory, drop_exact_duplicates, exact_duplicates
 from punchcard.llm.near_dedup import drop_near_duplicates, near_duplicates
 from punchcard.llm.passages import COVERS, remove_repeated_passages
@@ -150,3 +151,9 @@ def test_passages_with_similar_context_hashes_stay(docs_of):
 def test_covers_hold_every_difference():
     for period, places in COVERS.items():
         assert {(a - b) % period for a in places for b in places} == set(range(period))
+
+
+def test_blank_texts_have_no_windows(monkeypatch):
+    """Also when they are the first texts that a process hashes."""
+    monkeypatch.setattr(word_hashes, "_POWERS", {})
+    assert len(words_of(pa.array([" ", None])).windows(5)) == 0
