@@ -1,37 +1,35 @@
 """Event files delivered again: only what their corrections change is worked out anew.
 
-Three tables lie beside the archive of session rows:
+The archive keeps, with the session rows of a file, what the file adds to each employee's days: the first session of an
+employee's day in a file carries the day's working time in that file. Comparing those of a corrected file with the earlier ones
+gives the employees and days it changes. A day is the sum over its files. Two tables lie beside the archive:
 
 * ``files``: the number of rows and a checksum of every file. The checksum adds up hashes of the rows, so it doesn't
   depend on their order. A file delivered unchanged is recognised by it and left alone.
-* ``contributions``: what each file adds to each employee's days. Comparing those of a corrected file with the earlier
-  ones gives the employees and days it changes. A day is the sum over its files, so no session is read again.
-* ``summaries``: day and month rows. Those that change are replaced.
+* ``summaries``: day and month rows. Those that change are replaced. Rows that no longer exist stay with a null time until
+  they are written again, so that every update replaces rows by key.
 
-Rows that no longer exist stay in these tables with a null time until they are written again, so that every update
-replaces rows by key. ``staging`` is a folder reserved for one delivery: after a stop, the same call with the same folder
-finishes the update.
+A delivery's sessions are shuffled once, by file and employee; that serves the archive's layout and the working times.
+
+``staging`` is a folder reserved for one delivery: after a stop, the same call with the same folder finishes the update.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.columns import median_floor, month_start
-from punchcard.plans.partitions import create_table, merge_by_key, read_partitions, replace_partitions
-from punchcard.sources.archive import file_date, valid_sessions
+from punchcard.functions.columns import epoch_ms, median_floor, month_start, utc_date
+from punchcard.plans.partitions import COMPRESSION, create_table, merge_by_key, read_partitions, replace_partitions
+from punchcard.sources.archive import file_date
 from punchcard.workspace import path_exists, write_marker
 
 ROWS = ["emp_id", "login_time", "logout_time", "door"]
 ARCHIVE_SCHEMA = "emp_id string, login_time string, logout_time string, door string, source_file string"
 FILES_SCHEMA = "source_file string, rows bigint, checksum decimal(38,0), file_date date"
-CONTRIBUTIONS_SCHEMA = "source_file string, emp_id string, working_ms bigint, arrival_ms bigint, work_date date"
+#: The archive with the working time that each file adds to an employee's day, in the first session of that day.
+STORED_SCHEMA = "emp_id string, login_time string, logout_time string, door string, working_ms bigint, source_file string"
 SUMMARY_SCHEMA = "emp_id string, grain string, working_ms bigint, arrival_ms bigint, period_start date"
-CHANGES_SCHEMA = (
-    "emp_id string, grain string, period_start date, old_working_ms bigint, new_working_ms bigint, "
-    "old_arrival_ms bigint, new_arrival_ms bigint"
-)
 
 #: Stands for the date of a file whose name has none.
 _UNDATED = "1970-01-01"
@@ -46,29 +44,77 @@ def file_checksums(rows: DataFrame) -> DataFrame:
     )
 
 
-def _differences(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys whose times differ between two tables: the keys, old_ and new_working_ms, old_ and new_arrival_ms."""
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    of = lambda name, new: F.max(F.when(F.col("is_new") == new, F.col(name))).alias(f"{'new' if new else 'old'}_{name}")
-    both = sides.groupBy(*keys).agg(*[of(name, new) for name in ("working_ms", "arrival_ms") for new in (False, True)])
-    same = F.col("old_working_ms").eqNullSafe(F.col("new_working_ms")) & F.col("old_arrival_ms").eqNullSafe(F.col("new_arrival_ms"))
-    return both.where(~same)
-
-
-def _times(group: list[str | Column], rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*group).agg(F.sum("working_ms").alias("working_ms"), F.min("arrival_ms").alias("arrival_ms"))
+def _together(sessions: DataFrame) -> DataFrame:
+    """The same rows, each file's and in it each employee's in one place.
 
-
-def _summaries(contributions: DataFrame, touched: DataFrame) -> DataFrame:
-    """Day rows of the touched employees and days, and month rows of their months."""
-    months = touched.select("emp_id", month_start(F.col("work_date")).alias("month")).distinct()
-    near = contributions.where("working_ms is not null").withColumn("month", month_start(F.col("work_date"))).join(months, ["emp_id", "month"], "left_semi")
-    days = _times(["emp_id", "month", "work_date"], near)
-    day_rows = days.join(touched, ["emp_id", "work_date"], "left_semi").select(
-        "emp_id", F.lit("day").alias("grain"), F.col("work_date").alias("period_start"), "working_ms", "arrival_ms")
-    month_rows = days.groupBy("emp_id", F.col("month").alias("period_start")).agg(
-        F.sum("working_ms").alias("working_ms"), median_floor(F.col("arrival_ms")).alias("arrival_ms"))
-    return day_rows.unionByName(month_rows.withColumn("grain", F.lit("month")))
+    Times travel as numbers where these give back the same text, which takes less room.
+    """
+    times = ["login_time", "logout_time"]
+    number = lambda c: F.col(c).try_cast("bigint")
+    exact = lambda c: number(c).cast("string").eqNullSafe(F.col(c))
+    slim = sessions.select("source_file", "emp_id", "door", *[part for c in times for part in (
+        F.when(exact(c), number(c)).alias(f"{c}_number"), F.when(~exact(c), F.col(c)).alias(c))])
+    text = lambda c: F.coalesce(F.col(f"{c}_number").cast("string"), F.col(c)).alias(c)
+    return slim.repartitionByRange("source_file", "emp_id").select("source_file", "emp_id", "door", *map(text, times))
+
+
+def _with_working_times(sessions: DataFrame) -> DataFrame:
+    """Session rows in the columns of STORED_SCHEMA."""
+    login, logout = epoch_ms(F.col("login_time")), epoch_ms(F.col("logout_time"))
+    valid = F.col("emp_id").isNotNull() & logout.isNotNull()
+    rows = _together(sessions).withColumn("login_ms", login).withColumn("day", F.when(valid, utc_date(F.col("login_ms")))).withColumn(
+        "length", F.when(F.col("day").isNotNull(), logout - F.col("login_ms")))
+    of_day = Window.partitionBy("source_file", "emp_id", "day").orderBy("login_ms")
+    first = F.col("day").isNotNull() & (F.col("place") == 1)
+    return rows.withColumn("place", F.row_number().over(of_day)).withColumn(
+        "total", F.sum("length").over(of_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ).select(*ROWS, F.when(first, F.col("total")).alias("working_ms"), "source_file")
+
+
+def _contributions(stored: DataFrame) -> DataFrame:
+    """What each file adds to each employee's days."""
+    return stored.where("working_ms is not null").select(
+        "source_file", "emp_id", "working_ms", epoch_ms(F.col("login_time")).alias("arrival_ms")
+    ).withColumn("work_date", utc_date(F.col("arrival_ms")))
+
+
+def _touched(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Employees and days to which a file adds something else than before."""
+    sides = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    # Each side has one row at most for a file, employee and day.
+    changed = (F.sum("sign") != 0) | (F.min("working_ms") != F.max("working_ms")) | (F.min("arrival_ms") != F.max("arrival_ms"))
+    return sides.groupBy("source_file", "emp_id", "work_date").agg(changed.alias("changed")).where("changed").select("emp_id", "work_date")
+
+
+def _changes(contributions: DataFrame, summaries: DataFrame, touched: DataFrame) -> DataFrame:
+    """Day and month rows that differ from ``summaries``, of the months of touched days; working_ms and arrival_ms are the new times.
+
+    ``contributions`` has a column ``touched`` too. All rows of an employee's month are brought together once.
+    """
+    columns = ["emp_id", "grain", "period_start", "working_ms", "arrival_ms", "is_new", "touched"]
+    day = contributions.withColumnRenamed("work_date", "period_start").withColumns({"grain": F.lit("day"), "is_new": F.lit(True)})
+    mark = touched.select("emp_id", F.lit("day").alias("grain"), F.col("work_date").alias("period_start"), F.lit(None).cast("bigint").alias("working_ms"),
+                          F.lit(None).cast("bigint").alias("arrival_ms"), F.lit(True).alias("is_new"), F.lit(True).alias("touched"))
+    before = summaries.where("working_ms is not null").withColumns({"is_new": F.lit(False), "touched": F.lit(False)})
+    with_month = lambda rows: rows.select(*columns, month_start(F.col("period_start")).alias("month"))
+    day, mark, before = map(with_month, (day, mark, before))
+    # There are few months, so rows of others needn't be moved to be left out.
+    months = day.where("touched").select("month").unionByName(mark.select("month")).distinct()
+    rows = day.unionByName(before).join(F.broadcast(months), "month", "left_semi").unionByName(mark)
+    side = lambda of, name, new: of(F.when(F.col("is_new") == new, F.col(name)))
+    periods = rows.repartition("emp_id", "month").groupBy("emp_id", "month", "grain", "period_start").agg(
+        side(F.sum, "working_ms", True).alias("working_ms"), side(F.min, "arrival_ms", True).alias("arrival_ms"),
+        side(F.max, "working_ms", False).alias("old_working_ms"), side(F.max, "arrival_ms", False).alias("old_arrival_ms"),
+        F.max("touched").alias("touched"))
+    times = ["working_ms", "arrival_ms", "old_working_ms", "old_arrival_ms"]
+    is_month = F.col("grain") == "month"
+    months = periods.groupBy("emp_id", "month").agg(
+        F.collect_list(F.when(~is_month, F.struct("grain", "period_start", *times))).alias("days"),
+        F.sum("working_ms").alias("working_ms"), median_floor(F.col("arrival_ms")).alias("arrival_ms"),
+        *[F.max(F.when(is_month, F.col(c))).alias(c) for c in times[2:]], F.max("touched").alias("touched")).where("touched")
+    month = F.struct(F.lit("month").alias("grain"), F.col("month").alias("period_start"), *times)
+    same = F.col("old_working_ms").eqNullSafe(F.col("working_ms")) & F.col("old_arrival_ms").eqNullSafe(F.col("arrival_ms"))
+    return months.select("emp_id", F.inline(F.concat("days", F.array(month)))).where(~same)
 
 
 def replace_event_files(spark: SparkSession, delivery: DataFrame, out: str, staging: str) -> DataFrame:
@@ -78,41 +124,45 @@ def replace_event_files(spark: SparkSession, delivery: DataFrame, out: str, stag
     month row added, removed or changed, with the times before and after (null where there is none). Only valid sessions
     with a work date count. Delivering the same files again returns nothing.
     """
-    tables = {"sessions": (ARCHIVE_SCHEMA, "source_file"), "files": (FILES_SCHEMA, "file_date"),
-              "contributions": (CONTRIBUTIONS_SCHEMA, "work_date"), "summaries": (SUMMARY_SCHEMA, "period_start")}
+    tables = {"sessions": (STORED_SCHEMA, "source_file"), "files": (FILES_SCHEMA, "file_date"), "summaries": (SUMMARY_SCHEMA, "period_start")}
     for name, (schema, by) in tables.items():
         create_table(spark, f"{out}/{name}", schema, [by])
     table = lambda name: read_partitions(spark, f"{out}/{name}", tables[name][0], [tables[name][1]])
     merge = lambda name, rows, keys: merge_by_key(spark, rows, f"{out}/{name}", keys, tables[name][0], tables[name][1], f"{staging}/{name}")
-    keys = ["source_file", "emp_id", "work_date"]
+    write = lambda rows, name: rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{staging}/{name}")
+    files = lambda name: spark.read.schema(FILES_SCHEMA).parquet(f"{staging}/{name}")
 
     if not path_exists(spark, f"{staging}/_NEW"):
-        sums = file_checksums(delivery)
-        sums.join(table("files"), ["source_file", "rows", "checksum"], "left_anti").write.mode("overwrite").parquet(f"{staging}/new-files")
-        changed = spark.read.schema(FILES_SCHEMA).parquet(f"{staging}/new-files").select("source_file")
-        delivery.select(*ROWS, "source_file").join(changed, "source_file", "left_semi").write.mode("overwrite").parquet(f"{staging}/new-sessions")
-        sessions = valid_sessions(spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{staging}/new-sessions")).where("work_date is not null")
-        new = _times(keys, sessions.select(*keys, (F.col("logout_ms") - F.col("login_ms")).alias("working_ms"), F.col("login_ms").alias("arrival_ms")))
-        old = table("contributions").join(changed, "source_file", "left_semi")
-        _differences(old, new, keys).write.mode("overwrite").parquet(f"{staging}/differences")
+        write(file_checksums(delivery).join(table("files"), ["source_file", "rows", "checksum"], "left_anti"), "new-files")
+        changed = files("new-files").select("source_file")
+        write(changed.join(table("files"), "source_file", "left_anti"), "first-files")
+        write(_with_working_times(delivery.select(*ROWS, "source_file").join(changed, "source_file", "left_semi")), "new-sessions")
+        # All days of a file that comes for the first time are touched; there is nothing to compare.
+        again = changed.join(files("first-files"), "source_file", "left_anti")
+        new = _contributions(spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/new-sessions"))
+        old = _contributions(table("sessions"))
+        write(_touched(*[side.join(again, "source_file", "left_semi") for side in (old, new)]), "touched")
         write_marker(spark, f"{staging}/_NEW")
-    replace_partitions(spark, f"{out}/sessions", f"{staging}/new-sessions", ARCHIVE_SCHEMA, ["source_file"])
-    differences = spark.read.parquet(f"{staging}/differences")
-    merge("contributions", differences.select(*keys, F.col("new_working_ms").alias("working_ms"), F.col("new_arrival_ms").alias("arrival_ms")), keys)
+    replace_partitions(spark, f"{out}/sessions", f"{staging}/new-sessions", STORED_SCHEMA, ["source_file"], True)
 
-    keys = ["emp_id", "grain", "period_start"]
     if not path_exists(spark, f"{staging}/_CHANGES"):
-        touched = differences.select("emp_id", "work_date").distinct()
-        periods = touched.select("emp_id", F.inline(F.array(*[
-            F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-            for grain, start in (("day", F.col("work_date")), ("month", month_start(F.col("work_date"))))]))).distinct()
-        old = table("summaries").join(periods, keys, "left_semi")
-        _differences(old, _summaries(table("contributions"), touched), keys).write.mode("overwrite").parquet(f"{staging}/changes")
+        touched = spark.read.schema("emp_id string, work_date date").parquet(f"{staging}/touched")
+        first = files("first-files").select("source_file", F.lit(True).alias("first"))
+        contributions = _contributions(table("sessions")).join(first, "source_file", "left").withColumn("touched", F.col("first").isNotNull())
+        sides = [contributions, table("summaries")]
+        if files("first-files").isEmpty():
+            # Corrections alone touch few employees.
+            sides = [side.join(touched.select("emp_id").distinct(), "emp_id", "left_semi") for side in sides]
+        write(_changes(*sides, touched), "changes")
         write_marker(spark, f"{staging}/_CHANGES")
-    changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{staging}/changes")
-    merge("summaries", changes.select(*keys, F.col("new_working_ms").alias("working_ms"), F.col("new_arrival_ms").alias("arrival_ms")), keys)
-    merge("files", spark.read.schema(FILES_SCHEMA).parquet(f"{staging}/new-files"), ["source_file"])
-    return changes
+    changes = spark.read.schema(f"{SUMMARY_SCHEMA}, old_working_ms bigint, old_arrival_ms bigint").parquet(f"{staging}/changes")
+    if table("summaries").isEmpty():
+        replace_partitions(spark, f"{out}/summaries", f"{staging}/changes", SUMMARY_SCHEMA, ["period_start"])
+    else:
+        merge("summaries", changes.select("emp_id", "grain", "working_ms", "arrival_ms", "period_start"), ["emp_id", "grain", "period_start"])
+    merge("files", files("new-files"), ["source_file"])
+    return changes.select("emp_id", "grain", "period_start", "old_working_ms", F.col("working_ms").alias("new_working_ms"),
+                          "old_arrival_ms", F.col("arrival_ms").alias("new_arrival_ms"))
 
 
 def read_summaries(spark: SparkSession, out: str) -> DataFrame:

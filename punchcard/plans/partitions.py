@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from punchcard.workspace import path_exists, read_note, write_marker, write_note
 
+#: Every row of an update is written more than once, so its files are packed tighter than by default.
+COMPRESSION = "zstd"
+
 
 def _pending(spark: SparkSession, table: str) -> str:
     return read_note(spark, f"{table}/_PENDING")
@@ -29,18 +32,20 @@ def read_partitions(spark: SparkSession, table: str, schema, by: list[str]) -> D
     return rows.join(new.select(*by).distinct(), by, "left_anti").select(rows.columns).unionByName(new)
 
 
-def replace_partitions(spark: SparkSession, table: str, copy: str, schema, by: list[str]) -> None:
+def replace_partitions(spark: SparkSession, table: str, copy: str, schema, by: list[str], grouped: bool = False) -> None:
     """Replace the partitions of ``table`` that occur in the rows written at ``copy``.
 
-    Does nothing if a later update has already finished this replacement.
+    Does nothing if a later update has already finished this replacement. The rows are shuffled by partition, unless
+    they lie ``grouped`` by it in the copy.
     """
     if path_exists(spark, f"{copy}/_APPLIED"):
         return
     write_note(spark, f"{table}/_PENDING", copy)
+    rows = spark.read.schema(schema).parquet(copy)
     (
-        spark.read.schema(schema).parquet(copy)
-        .hint("rebalance", *by)
+        (rows if grouped else rows.hint("rebalance", *by))
         .write.mode("overwrite")
+        .option("compression", COMPRESSION)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(table)
@@ -72,7 +77,7 @@ def merge_by_key(
     Rows without a date are left out.
     """
     # Written on a repeat too: a stream's state needs the whole batch to be read.
-    updates.where(F.col(day).isNotNull()).write.mode("overwrite").parquet(f"{staging}/updates")
+    updates.where(F.col(day).isNotNull()).write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{staging}/updates")
     if not path_exists(spark, f"{staging}/_STAGED"):
         finish_pending(spark, table, schema, [day])
         updates = spark.read.schema(schema).parquet(f"{staging}/updates")
@@ -80,6 +85,6 @@ def merge_by_key(
         dates = [r[0] for r in updates.select(F.unix_date(day)).distinct().collect()]
         old = spark.read.schema(schema).parquet(table).where(F.unix_date(day).isin(dates))
         kept = old.join(updates.select(*keys), keys, "left_anti")
-        kept.unionByName(updates).write.mode("overwrite").parquet(f"{staging}/merged")
+        kept.unionByName(updates).write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{staging}/merged")
         write_marker(spark, f"{staging}/_STAGED")
     replace_partitions(spark, table, f"{staging}/merged", schema, [day])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,29 @@ def test_checksums_ignore_order_and_count_repeats(spark):
     a, b = ("a", None, "1", None, FIRST), ("a", "1", None, None, FIRST)
     assert sums([a, b]) == sums([b, a])
     assert len(sums([a, a]) | sums([b, b]) | sums([a, b]) | sums([a]) | sums([a, a, a])) == 5
+
+
+def test_sessions_and_summaries_are_written_twice(spark, tmp_path):
+    """Once to the copy that readers use during the update, once to the table."""
+    changes = replace_event_files(spark, archive(spark, OLD), f"{tmp_path}/out", f"{tmp_path}/1")
+    written = [pq.read_metadata(f).num_rows for f in tmp_path.rglob("*.parquet") if "files" not in str(f.relative_to(tmp_path).parent).split("_eventsData")[0]]
+    assert sum(written) == 2 * (len(OLD) + changes.count())
+
+
+def test_the_archive_keeps_texts_as_delivered(spark, tmp_path):
+    # Made up for the test: times that are numbers, but not as a number is written, and others that can't be read.
+    odd = [("a", time, other, door, FIRST) for time, other, door in
+           [("007", "9", None), ("-0", "+5", "A"), (" 5", "5 ", ""), ("1e3", "5.0", "B"), (None, "", "C"), ("9" * 19, "-" + "9" * 18, "D")]]
+    replace_event_files(spark, archive(spark, odd), f"{tmp_path}/out", f"{tmp_path}/1")
+    stored = spark.read.schema(corrections.ARCHIVE_SCHEMA).parquet(f"{tmp_path}/out/sessions")
+    assert as_set(stored) == set(odd)
+
+
+def test_a_corrected_file_without_valid_sessions_takes_its_days_back(spark, tmp_path):
+    out = f"{tmp_path}/out"
+    replace_event_files(spark, archive(spark, OLD), out, f"{tmp_path}/1")
+    # Made up for the test: the corrected file holds nothing that can be read.
+    gone = replace_event_files(spark, archive(spark, [(None, "soon", "1", None, SECOND)]), out, f"{tmp_path}/2")
+    assert as_set(gone) == {
+        ("a", *day(0), 7, 5, 1, 10), ("a", *day(1), 7, None, DAY + 30, None), ("a", *day(0, "month"), 14, 5, (1 + DAY + 30) // 2, 10),
+    }
